@@ -249,7 +249,7 @@ def _vault_checks() -> list[DeclaredCheck]:
 
 VAULT_CHECKS = _vault_checks()
 
-_DIM_ORDER_REQUIRED = [
+DIM_ORDER_REQUIRED = [
     "hk_order", "order_id", "hk_user", "user_id", "eval_set", "order_number", "order_dow", "order_dow_name",
     "order_hour_of_day", "is_first_order",
 ]
@@ -271,7 +271,7 @@ CORE_CHECKS: list[DeclaredCheck] = [
     *_un("dim_products", "hk_product", "product_id"),
     DeclaredCheck("dim_products", "hk_aisle", "relationships", parent=("dim_aisles", "hk_aisle")),
     DeclaredCheck("dim_products", "hk_department", "relationships", parent=("dim_departments", "hk_department")),
-    *_nn("dim_orders", *_DIM_ORDER_REQUIRED, "record_source", "hub_load_timestamp", "sat_load_timestamp"),
+    *_nn("dim_orders", *DIM_ORDER_REQUIRED, "record_source", "hub_load_timestamp", "sat_load_timestamp"),
     *_un("dim_orders", "hk_order", "order_id"),
     DeclaredCheck("dim_orders", "eval_set", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["eval_set"])),
     DeclaredCheck("dim_orders", "order_dow", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["order_dow"])),

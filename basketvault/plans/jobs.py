@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketvault.operators import quality
 from basketvault.operators.staging import stage
-from basketvault.plans import build
+from basketvault.plans import build, deliveries
 from basketvault.plans.model import STAGES, VAULT
 from basketvault.plans.store import Warehouse, root_lock
 from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse
@@ -181,3 +182,150 @@ def rpt_product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rpt_product_reorder_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(spark, source_dir, "rpt_product_reorder_ranking")
+
+
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each reported basket's unordered product pairs, from the stored fact."""
+    from basketvault.operators.reports import basket_pairs as pairs
+
+    return pairs(core_table(spark, source_dir, "fct_order_products"))
+
+
+# -- checks ----------------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the order dimension's mandatory columns that hold any NULL."""
+    return quality.check_not_null(dim_orders(spark, source_dir), quality.DIM_ORDER_REQUIRED)
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-dimension key values held by more than one row."""
+    return quality.check_unique(dim_orders(spark, source_dir), ["hk_order", "order_id"])
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-dimension values outside the allowed eval sets, weekdays and hours."""
+    allowed = {k: quality.ORDER_ACCEPTED_VALUES[k] for k in ("eval_set", "order_dow", "order_hour_of_day")}
+    return quality.check_accepted_values(dim_orders(spark, source_dir), allowed)
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact hash keys with no row in the dimension they point to."""
+    core = core_warehouse(spark, source_dir)[1]
+    refs = [
+        ("hk_order", core["dim_orders"], "hk_order"),
+        ("hk_product", core["dim_products"], "hk_product"),
+        ("hk_user", core["dim_users"], "hk_user"),
+        ("hk_aisle", core["dim_aisles"], "hk_aisle"),
+        ("hk_department", core["dim_departments"], "hk_department"),
+    ]
+    return quality.check_relationships(core["fct_order_products"], refs)
+
+
+def check_fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_fact_grain(fct_order_products(spark, source_dir))
+
+
+def check_fact_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_fact_metrics(fct_order_products(spark, source_dir))
+
+
+def check_dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_dim_orders(dim_orders(spark, source_dir))
+
+
+def check_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_dim_users(dim_users(spark, source_dir))
+
+
+def check_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_order_overview(rpt_order_overview(spark, source_dir))
+
+
+def check_customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_customer_behavior(rpt_customer_behavior(spark, source_dir))
+
+
+def check_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_cohort(rpt_department_reorder_cohort(spark, source_dir))
+
+
+def check_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_affinity(rpt_product_affinity(spark, source_dir))
+
+
+def check_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_ranking(rpt_product_reorder_ranking(spark, source_dir))
+
+
+# -- later deliveries ------------------------------------------------------------------------
+
+def product_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product name satellite after the base delivery and every later product delivery."""
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    return warehouse.vault_table_or_empty("sat_product_details", VAULT["sat_product_details"].schema())
+
+
+def order_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order attribute satellite after the base delivery and every later order delivery."""
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    return warehouse.vault_table_or_empty("sat_order_details", VAULT["sat_order_details"].schema())
+
+
+def delivered_core(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    with root_lock(warehouse.root):
+        return build.current_core(warehouse)
+
+
+def current_products_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after every product delivery."""
+    return delivered_core(spark, source_dir)["dim_products"]
+
+
+def current_orders_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order dimension after every order delivery."""
+    return delivered_core(spark, source_dir)["dim_orders"]
+
+
+def fct_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The line fact rebuilt after every product and order delivery."""
+    return delivered_core(spark, source_dir)["fct_order_products"]
+
+
+def vault_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the base delivery, load the same tables again a day later, and report each vault
+    table's rows and how many of them the first load wrote. A replay appends nothing."""
+    from pyspark.sql import functions as F
+
+    from basketvault.operators.staging import LoadContext
+    from basketvault.plans.loading import load_base
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "replay")
+    load_base(warehouse, source_dir, BASE_CONTEXT)
+    load_base(warehouse, source_dir, LoadContext("20240102", "2024-01-02 00:00:00", "raw"))
+    first = F.to_timestamp(F.lit(BASE_CONTEXT.load_timestamp))
+    parts = [
+        warehouse.vault_table_or_empty(name, spec.schema())
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("load_timestamp") == first).alias("first_load_rows"))
+        .select(F.lit(name).alias("table_name"), "row_count", "first_load_rows")
+        for name, spec in VAULT.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def vault_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the product deliveries, cancel the load's Spark jobs part-way (mid-write), start
+    it again with the same inputs, and return the product name satellite at the end."""
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "restart")
+    updates = read_source(spark, source_dir, "product_updates")
+    per_pass = max(1, len(deliveries.delivery_times(updates)) // 3)
+    deliveries.load_with_cancellation(warehouse, source_dir, "product_updates", per_pass)
+    deliveries.load_all_deliveries(warehouse, source_dir, kinds=("product_updates",))
+    return warehouse.vault_table_or_empty("sat_product_details", VAULT["sat_product_details"].schema())

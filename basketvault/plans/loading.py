@@ -11,7 +11,7 @@ anti-join of a restarted table runs against exactly the parts committed before i
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from typing import Iterable, Mapping
+from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,17 +42,33 @@ def load_table(warehouse: Warehouse, table: str, stages: Mapping[str, DataFrame]
     return warehouse.append_part(table, batch, spec.new_rows(stages, existing))
 
 
-def load_batch(warehouse: Warehouse, stages: Mapping[str, DataFrame], batch: str, tables: Iterable[str] | None = None) -> bool:
-    """Load one batch into the named vault tables (all fourteen by default).
+def load_batch(
+    warehouse: Warehouse,
+    stages: Mapping[str, DataFrame],
+    batch: str,
+    tables: Iterable[str] | None = None,
+    covers: Sequence[str] | None = None,
+    on_part: Callable[[str], None] | None = None,
+) -> bool:
+    """Load staged rows into the named vault tables (all fourteen by default) as part ``batch``.
 
-    Returns False when the batch was loaded before and nothing was done.
+    ``covers`` lists the deliveries the staged rows hold, in arrival order (by default just
+    ``batch``); each is marked loaded, in that order, once every table's part is committed.
+    Returns False when all of them were loaded before and nothing was done.
     """
-    if warehouse.batch_loaded(batch):
+    covered = list(covers or [batch])
+    if all(warehouse.batch_loaded(b) for b in covered):
         return False
     names = [t for t in (tables or VAULT) if all(s in stages for s in VAULT[t].sources)]
+
+    def one(table: str) -> None:
+        if load_table(warehouse, table, stages, batch) and on_part is not None:
+            on_part(table)
+
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        list(pool.map(lambda t: load_table(warehouse, t, stages, batch), names))
-    warehouse.mark_batch(batch, names)
+        list(pool.map(one, names))
+    for b in covered:
+        warehouse.mark_batch(b)
     return True
 
 

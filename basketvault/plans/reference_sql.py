@@ -40,79 +40,122 @@ STG_ORDER_PRODUCTS_TRAIN_SQL = _staged("order_products_train", "order_products_t
 
 _GAP = _num("days_since_prior_order")
 
-# The base-delivery vault and current state as common table expressions.
-_VAULT_CTES = f"""
+# The vault and current state as common table expressions. Every source row carries the
+# business date (ef) and load time (lt) of its delivery; the base delivery has 2024-01-01.
+def _sources(with_updates: bool) -> str:
+    base = f"{_DATE} AS ef, {_LOAD} AS lt"
+    products = f"SELECT product_id, product_name, aisle_id, department_id, {base} FROM products"
+    orders = (
+        "SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day, days_since_prior_order, "
+        f"{base} FROM shop_orders"
+    )
+    if with_updates:
+        products += (
+            " UNION ALL SELECT product_id, product_name, aisle_id, department_id, batch_date AS ef, "
+            "CAST(received_at AS TIMESTAMP) AS lt FROM product_updates"
+        )
+        orders += (
+            " UNION ALL SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day, "
+            "days_since_prior_order, batch_date AS ef, CAST(received_at AS TIMESTAMP) AS lt FROM order_updates"
+        )
+    return f"""
+p_all AS ({products}),
+o_all AS ({orders}),
 lines_src AS (
   SELECT order_id, product_id, add_to_cart_order, reordered, 'raw_order_products_prior' AS rs FROM order_products_prior
   UNION ALL
   SELECT order_id, product_id, add_to_cart_order, reordered, 'raw_order_products_train' AS rs FROM order_products_train
-),
-v_hub_aisle AS (SELECT DISTINCT {_hash('aisle_id')} AS hk_aisle, aisle_id FROM aisles WHERE aisle_id IS NOT NULL),
+),"""
+
+
+def _prelude(with_updates: bool) -> str:
+    return _sources(with_updates) + f"""
+v_hub_aisle AS (
+  SELECT DISTINCT {_hash('aisle_id')} AS hk_aisle, aisle_id, {_LOAD} AS load_timestamp FROM aisles
+  WHERE aisle_id IS NOT NULL),
 v_hub_department AS (
-  SELECT DISTINCT {_hash('department_id')} AS hk_department, department_id FROM departments WHERE department_id IS NOT NULL),
-v_hub_product AS (SELECT DISTINCT {_hash('product_id')} AS hk_product, product_id FROM products WHERE product_id IS NOT NULL),
-v_hub_order AS (SELECT DISTINCT {_hash('order_id')} AS hk_order, order_id FROM shop_orders WHERE order_id IS NOT NULL),
-v_hub_user AS (SELECT DISTINCT {_hash('user_id')} AS hk_user, user_id FROM shop_orders WHERE user_id IS NOT NULL),
+  SELECT DISTINCT {_hash('department_id')} AS hk_department, department_id, {_LOAD} AS load_timestamp FROM departments
+  WHERE department_id IS NOT NULL),
+v_hub_product AS (
+  SELECT {_hash('product_id')} AS hk_product, product_id, min(lt) AS load_timestamp FROM p_all
+  WHERE product_id IS NOT NULL GROUP BY product_id),
+v_hub_order AS (
+  SELECT {_hash('order_id')} AS hk_order, order_id, min(lt) AS load_timestamp FROM o_all
+  WHERE order_id IS NOT NULL GROUP BY order_id),
+v_hub_user AS (
+  SELECT {_hash('user_id')} AS hk_user, user_id, min(lt) AS load_timestamp FROM o_all
+  WHERE user_id IS NOT NULL GROUP BY user_id),
 v_link_order_user AS (
-  SELECT DISTINCT {_hash('order_id', 'user_id')} AS hk_link_order_user, {_hash('order_id')} AS hk_order,
-         {_hash('user_id')} AS hk_user
-  FROM shop_orders WHERE order_id IS NOT NULL AND user_id IS NOT NULL),
+  SELECT {_hash('order_id', 'user_id')} AS hk_link_order_user, {_hash('order_id')} AS hk_order,
+         {_hash('user_id')} AS hk_user, min(lt) AS load_timestamp
+  FROM o_all WHERE order_id IS NOT NULL AND user_id IS NOT NULL GROUP BY order_id, user_id),
 v_link_order_product AS (
   SELECT {_hash('order_id', 'product_id')} AS hk_link_order_product, {_hash('order_id')} AS hk_order,
          {_hash('product_id')} AS hk_product, min(rs) AS record_source
   FROM lines_src WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id, product_id),
 v_link_product_aisle AS (
-  SELECT DISTINCT {_hash('product_id', 'aisle_id')} AS hk_link_product_aisle, {_hash('product_id')} AS hk_product,
-         {_hash('aisle_id')} AS hk_aisle
-  FROM products WHERE product_id IS NOT NULL AND aisle_id IS NOT NULL),
+  SELECT {_hash('product_id', 'aisle_id')} AS hk_link_product_aisle, {_hash('product_id')} AS hk_product,
+         {_hash('aisle_id')} AS hk_aisle, min(lt) AS load_timestamp
+  FROM p_all WHERE product_id IS NOT NULL AND aisle_id IS NOT NULL GROUP BY product_id, aisle_id),
 v_link_product_department AS (
-  SELECT DISTINCT {_hash('product_id', 'department_id')} AS hk_link_product_department,
-         {_hash('product_id')} AS hk_product, {_hash('department_id')} AS hk_department
-  FROM products WHERE product_id IS NOT NULL AND department_id IS NOT NULL),
+  SELECT {_hash('product_id', 'department_id')} AS hk_link_product_department,
+         {_hash('product_id')} AS hk_product, {_hash('department_id')} AS hk_department, min(lt) AS load_timestamp
+  FROM p_all WHERE product_id IS NOT NULL AND department_id IS NOT NULL GROUP BY product_id, department_id),
 v_sat_aisle AS (
-  SELECT {_hash('aisle_id')} AS hk_aisle, {_hash('aisle')} AS hashdiff, min(aisle) AS aisle
+  SELECT {_hash('aisle_id')} AS hk_aisle, {_hash('aisle')} AS hashdiff, min(aisle) AS aisle,
+         {_DATE} AS effective_from, {_LOAD} AS load_timestamp
   FROM aisles WHERE aisle_id IS NOT NULL GROUP BY 1, 2),
 v_sat_department AS (
-  SELECT {_hash('department_id')} AS hk_department, {_hash('department')} AS hashdiff, min(department) AS department
+  SELECT {_hash('department_id')} AS hk_department, {_hash('department')} AS hashdiff, min(department) AS department,
+         {_DATE} AS effective_from, {_LOAD} AS load_timestamp
   FROM departments WHERE department_id IS NOT NULL GROUP BY 1, 2),
 v_sat_product AS (
-  SELECT {_hash('product_id')} AS hk_product, {_hash('product_name')} AS hashdiff, min(product_name) AS product_name
-  FROM products WHERE product_id IS NOT NULL GROUP BY 1, 2),
+  SELECT {_hash('product_id')} AS hk_product, {_hash('product_name')} AS hashdiff,
+         arg_min(product_name, lt) AS product_name, arg_min(ef, lt) AS effective_from, min(lt) AS load_timestamp
+  FROM p_all WHERE product_id IS NOT NULL GROUP BY 1, 2),
 v_sat_order AS (
   SELECT {_hash('order_id')} AS hk_order,
          {_hash('eval_set', 'order_number', 'order_dow', 'order_hour_of_day', _GAP)} AS hashdiff,
-         min(eval_set) AS eval_set, min(order_number) AS order_number, min(order_dow) AS order_dow,
-         min(order_hour_of_day) AS order_hour_of_day, min(days_since_prior_order) AS days_since_prior_order
-  FROM shop_orders WHERE order_id IS NOT NULL GROUP BY 1, 2),
+         arg_min(eval_set, lt) AS eval_set, arg_min(order_number, lt) AS order_number,
+         arg_min(order_dow, lt) AS order_dow, arg_min(order_hour_of_day, lt) AS order_hour_of_day,
+         arg_min(days_since_prior_order, lt) AS days_since_prior_order, arg_min(ef, lt) AS effective_from,
+         min(lt) AS load_timestamp
+  FROM o_all WHERE order_id IS NOT NULL GROUP BY 1, 2),
 v_sat_line AS (
   SELECT {_hash('order_id', 'product_id')} AS hk_link_order_product, {_hash('add_to_cart_order', 'reordered')} AS hashdiff,
-         min(add_to_cart_order) AS add_to_cart_order, min(reordered) AS reordered, min(rs) AS record_source
+         min(add_to_cart_order) AS add_to_cart_order, min(reordered) AS reordered, min(rs) AS record_source,
+         {_DATE} AS effective_from, {_LOAD} AS load_timestamp
   FROM lines_src WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2),
 cur_aisle AS (SELECT * FROM v_sat_aisle QUALIFY row_number() OVER (PARTITION BY hk_aisle ORDER BY hashdiff DESC) = 1),
 cur_department AS (
   SELECT * FROM v_sat_department QUALIFY row_number() OVER (PARTITION BY hk_department ORDER BY hashdiff DESC) = 1),
-cur_product AS (SELECT * FROM v_sat_product QUALIFY row_number() OVER (PARTITION BY hk_product ORDER BY hashdiff DESC) = 1),
-cur_order AS (SELECT * FROM v_sat_order QUALIFY row_number() OVER (PARTITION BY hk_order ORDER BY hashdiff DESC) = 1),
+cur_product AS (
+  SELECT * FROM v_sat_product QUALIFY row_number() OVER (
+    PARTITION BY hk_product ORDER BY effective_from DESC, load_timestamp DESC, hashdiff DESC) = 1),
+cur_order AS (
+  SELECT * FROM v_sat_order QUALIFY row_number() OVER (
+    PARTITION BY hk_order ORDER BY effective_from DESC, load_timestamp DESC, hashdiff DESC) = 1),
 cur_line AS (
   SELECT * FROM v_sat_line QUALIFY row_number() OVER (PARTITION BY hk_link_order_product ORDER BY hashdiff DESC) = 1),
 cur_product_aisle AS (
   SELECT * FROM v_link_product_aisle
-  QUALIFY row_number() OVER (PARTITION BY hk_product ORDER BY hk_link_product_aisle DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY hk_product ORDER BY load_timestamp DESC, hk_link_product_aisle DESC) = 1),
 cur_product_department AS (
   SELECT * FROM v_link_product_department
-  QUALIFY row_number() OVER (PARTITION BY hk_product ORDER BY hk_link_product_department DESC) = 1),
+  QUALIFY row_number() OVER (
+    PARTITION BY hk_product ORDER BY load_timestamp DESC, hk_link_product_department DESC) = 1),
 d_aisles AS (
-  SELECT h.hk_aisle, h.aisle_id, s.aisle, 'raw_aisles' AS record_source, {_LOAD} AS hub_load_timestamp,
-         CASE WHEN s.hk_aisle IS NOT NULL THEN {_LOAD} END AS sat_load_timestamp
+  SELECT h.hk_aisle, h.aisle_id, s.aisle, 'raw_aisles' AS record_source, h.load_timestamp AS hub_load_timestamp,
+         s.load_timestamp AS sat_load_timestamp
   FROM v_hub_aisle h LEFT JOIN cur_aisle s USING (hk_aisle)),
 d_departments AS (
   SELECT h.hk_department, h.department_id, s.department, 'raw_departments' AS record_source,
-         {_LOAD} AS hub_load_timestamp, CASE WHEN s.hk_department IS NOT NULL THEN {_LOAD} END AS sat_load_timestamp
+         h.load_timestamp AS hub_load_timestamp, s.load_timestamp AS sat_load_timestamp
   FROM v_hub_department h LEFT JOIN cur_department s USING (hk_department)),
 d_products AS (
   SELECT h.hk_product, h.product_id, s.product_name, la.hk_aisle, a.aisle_id, a.aisle, ld.hk_department,
-         d.department_id, d.department, 'raw_products' AS record_source, {_LOAD} AS hub_load_timestamp,
-         CASE WHEN s.hk_product IS NOT NULL THEN {_LOAD} END AS sat_load_timestamp
+         d.department_id, d.department, 'raw_products' AS record_source, h.load_timestamp AS hub_load_timestamp,
+         s.load_timestamp AS sat_load_timestamp
   FROM v_hub_product h
   LEFT JOIN cur_product s USING (hk_product)
   LEFT JOIN cur_product_aisle la USING (hk_product)
@@ -124,8 +167,7 @@ d_orders AS (
          CASE s.order_dow WHEN 0 THEN 'Sunday' WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday' WHEN 3 THEN 'Wednesday'
               WHEN 4 THEN 'Thursday' WHEN 5 THEN 'Friday' WHEN 6 THEN 'Saturday' END AS order_dow_name,
          s.order_hour_of_day, s.days_since_prior_order, s.order_number = 1 AS is_first_order,
-         'raw_orders' AS record_source, {_LOAD} AS hub_load_timestamp,
-         CASE WHEN s.hk_order IS NOT NULL THEN {_LOAD} END AS sat_load_timestamp
+         'raw_orders' AS record_source, h.load_timestamp AS hub_load_timestamp, s.load_timestamp AS sat_load_timestamp
   FROM v_hub_order h
   LEFT JOIN cur_order s USING (hk_order)
   LEFT JOIN v_link_order_user l USING (hk_order)
@@ -134,17 +176,17 @@ d_users AS (
   SELECT h.hk_user, h.user_id, coalesce(count(DISTINCT l.hk_order), 0) AS total_orders,
          min(o.order_number) AS first_order_number, max(o.order_number) AS latest_order_number,
          avg(o.days_since_prior_order) AS avg_days_since_prior_order, 'raw_orders' AS record_source,
-         {_LOAD} AS hub_load_timestamp
+         h.load_timestamp AS hub_load_timestamp
   FROM v_hub_user h
   LEFT JOIN v_link_order_user l USING (hk_user)
   LEFT JOIN d_orders o ON o.hk_order = l.hk_order
-  GROUP BY h.hk_user, h.user_id),
+  GROUP BY h.hk_user, h.user_id, h.load_timestamp),
 fact_base AS (
   SELECT l.hk_link_order_product, l.hk_order, l.hk_product, o.hk_user, p.hk_aisle, p.hk_department, o.order_id,
          o.user_id, p.product_id, p.product_name, p.aisle_id, p.aisle, p.department_id, p.department, o.eval_set,
          o.order_number, o.order_dow, o.order_dow_name, o.order_hour_of_day, o.days_since_prior_order,
          s.add_to_cart_order, s.reordered, s.reordered = 1 AS is_reordered, l.record_source,
-         {_LOAD} AS link_load_timestamp, CASE WHEN s.hk_link_order_product IS NOT NULL THEN {_LOAD} END AS sat_load_timestamp
+         {_LOAD} AS link_load_timestamp, s.load_timestamp AS sat_load_timestamp
   FROM v_link_order_product l
   LEFT JOIN cur_line s USING (hk_link_order_product)
   LEFT JOIN d_orders o ON o.hk_order = l.hk_order
@@ -159,12 +201,16 @@ rl AS (SELECT * FROM fact WHERE eval_set IN ('prior', 'train'))
 """
 
 
-def _with(body: str) -> str:
-    return "WITH " + _VAULT_CTES.strip() + "\n" + body
+_VAULT_CTES = _prelude(False)
+_DELIVERED_CTES = _prelude(True)
+
+
+def _with(body: str, delivered: bool = False) -> str:
+    return "WITH " + (_DELIVERED_CTES if delivered else _VAULT_CTES).strip() + "\n" + body
 
 
 def _hub(hk: str, key: str, label: str) -> str:
-    return _with(f"SELECT hk_{hk}, {key}, {_LOAD} AS load_timestamp, 'raw_{label}' AS record_source FROM v_hub_{hk}")
+    return _with(f"SELECT hk_{hk}, {key}, load_timestamp, 'raw_{label}' AS record_source FROM v_hub_{hk}")
 
 
 HUB_AISLE_SQL = _hub("aisle", "aisle_id", "aisles")
@@ -184,10 +230,10 @@ LINK_PRODUCT_AISLE_SQL = _link("link_product_aisle", "hk_product, hk_aisle", "'r
 LINK_PRODUCT_DEPARTMENT_SQL = _link("link_product_department", "hk_product, hk_department", "'raw_products'")
 
 
-def _sat(cte: str, hk: str, payload: str, source: str) -> str:
+def _sat(cte: str, hk: str, payload: str, source: str, delivered: bool = False) -> str:
     return _with(
-        f"SELECT {hk}, hashdiff, {payload}, {_DATE} AS effective_from, {_LOAD} AS load_timestamp, "
-        f"{source} AS record_source FROM {cte}"
+        f"SELECT {hk}, hashdiff, {payload}, effective_from, load_timestamp, {source} AS record_source FROM {cte}",
+        delivered,
     )
 
 
@@ -337,3 +383,121 @@ SELECT product_id, product_name, aisle_id, aisle, department_id, department, pro
          AS demand_rank_overall
 FROM m
 """.replace("\n, g AS", ", g AS", 1))
+
+
+def _over(statement: str, alias: str = "r") -> str:
+    return f"({statement}) {alias}"
+
+
+def _bad(*rules: str) -> str:
+    return " OR ".join(f"coalesce({r}, false)" for r in rules)
+
+
+_DIM_ORDER_REQUIRED = [
+    "hk_order", "order_id", "hk_user", "user_id", "eval_set", "order_number", "order_dow", "order_dow_name",
+    "order_hour_of_day", "is_first_order",
+]
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_row_count FROM {_over(DIM_ORDERS_SQL)}"
+    for c in _DIM_ORDER_REQUIRED
+) + ") WHERE null_row_count > 0"
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count FROM {_over(DIM_ORDERS_SQL)} "
+    f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for c in ("hk_order", "order_id")
+)
+
+CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count FROM {_over(DIM_ORDERS_SQL)} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({allowed}) GROUP BY {c}"
+    for c, allowed in (
+        ("eval_set", "'prior', 'train', 'test'"),
+        ("order_dow", "0, 1, 2, 3, 4, 5, 6"),
+        ("order_hour_of_day", ", ".join(str(h) for h in range(24))),
+    )
+)
+
+CHECK_RELATIONSHIPS_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, f.{c} AS value, count(*) AS row_count FROM fact f "
+    f"WHERE f.{c} IS NOT NULL AND f.{c} NOT IN (SELECT {c} FROM {parent} WHERE {c} IS NOT NULL) GROUP BY f.{c}"
+    for c, parent in (
+        ("hk_order", "d_orders"), ("hk_product", "d_products"), ("hk_user", "d_users"), ("hk_aisle", "d_aisles"),
+        ("hk_department", "d_departments"),
+    )
+))
+
+CHECK_FACT_GRAIN_SQL = _with(
+    "SELECT order_id, product_id, count(*) AS row_count FROM fact GROUP BY order_id, product_id HAVING count(*) > 1"
+)
+
+CHECK_FACT_METRICS_SQL = f"SELECT * FROM {_over(FCT_ORDER_PRODUCTS_SQL)} WHERE " + _bad(
+    "add_to_cart_order < 1", "basket_size < 1", "add_to_cart_order > basket_size", "reordered NOT IN (0, 1)",
+    "is_reordered <> (reordered = 1)",
+)
+
+CHECK_DIM_ORDERS_SQL = f"SELECT * FROM {_over(DIM_ORDERS_SQL)} WHERE " + _bad(
+    "order_number < 1", "order_dow NOT BETWEEN 0 AND 6", "order_hour_of_day NOT BETWEEN 0 AND 23",
+    "days_since_prior_order < 0",
+    "order_dow_name <> CASE order_dow WHEN 0 THEN 'Sunday' WHEN 1 THEN 'Monday' WHEN 2 THEN 'Tuesday' "
+    "WHEN 3 THEN 'Wednesday' WHEN 4 THEN 'Thursday' WHEN 5 THEN 'Friday' WHEN 6 THEN 'Saturday' END",
+    "is_first_order <> (order_number = 1)",
+)
+
+CHECK_DIM_USERS_SQL = f"SELECT * FROM {_over(DIM_USERS_SQL)} WHERE " + _bad(
+    "total_orders < 0", "first_order_number < 1", "latest_order_number < 1",
+    "latest_order_number < first_order_number", "avg_days_since_prior_order < 0",
+    "total_orders > 0 AND (first_order_number IS NULL OR latest_order_number IS NULL)",
+)
+
+CHECK_ORDER_OVERVIEW_SQL = f"SELECT * FROM {_over(RPT_ORDER_OVERVIEW_SQL)} WHERE " + _bad(
+    "order_number < 1", "product_line_count < 1", "distinct_product_count < 1", "distinct_aisle_count < 1",
+    "distinct_department_count < 1", "basket_size < 1", "reordered_line_count < 0", "first_time_line_count < 0",
+    "reordered_line_count + first_time_line_count <> product_line_count", "reorder_rate NOT BETWEEN 0 AND 1",
+)
+
+CHECK_CUSTOMER_BEHAVIOR_SQL = f"SELECT * FROM {_over(RPT_CUSTOMER_BEHAVIOR_SQL)} WHERE " + _bad(
+    "total_orders < 1", "avg_basket_size < 1", "avg_product_lines_per_order < 1", "user_product_line_count < 1",
+    "user_distinct_product_count < 1", "reordered_line_count < 0", "first_time_line_count < 0",
+    "repeat_purchase_rate NOT BETWEEN 0 AND 1", "new_product_rate NOT BETWEEN 0 AND 1",
+    "weekend_order_rate NOT BETWEEN 0 AND 1", "avg_days_since_prior_order < 0",
+)
+
+CHECK_COHORT_SQL = f"SELECT * FROM {_over(RPT_DEPARTMENT_REORDER_COHORT_SQL)} WHERE " + _bad(
+    "first_department_order_number < 1", "orders_since_first_department_order < 0", "cohort_user_count < 1",
+    "active_user_count < 1", "active_user_count > cohort_user_count",
+    "active_user_retention_rate NOT BETWEEN 0 AND 1",
+)
+
+CHECK_AFFINITY_SQL = f"SELECT * FROM {_over(RPT_PRODUCT_AFFINITY_SQL)} WHERE " + _bad(
+    "product_id_a = product_id_b", "pair_order_count < 1", "confidence_a_to_b NOT BETWEEN 0 AND 1",
+    "confidence_b_to_a NOT BETWEEN 0 AND 1", "support_rate NOT BETWEEN 0 AND 1", "lift < 0",
+)
+
+CHECK_RANKING_SQL = f"SELECT * FROM {_over(RPT_PRODUCT_REORDER_RANKING_SQL)} WHERE " + _bad(
+    "product_order_count < 1", "reordered_line_count < 0", "reorder_rate NOT BETWEEN 0 AND 1",
+)
+
+
+PRODUCT_BATCH_LOAD_SQL = _sat("v_sat_product", "hk_product", "product_name", "'raw_products'", delivered=True)
+ORDER_BATCH_LOAD_SQL = _sat(
+    "v_sat_order", "hk_order", "eval_set, order_number, order_dow, order_hour_of_day, days_since_prior_order",
+    "'raw_orders'", delivered=True,
+)
+VAULT_RESTART_SQL = PRODUCT_BATCH_LOAD_SQL
+CURRENT_PRODUCTS_AFTER_BATCHES_SQL = _with("SELECT * FROM d_products", delivered=True)
+CURRENT_ORDERS_AFTER_BATCHES_SQL = _with("SELECT * FROM d_orders", delivered=True)
+FCT_AFTER_BATCHES_SQL = _with("SELECT * FROM fact", delivered=True)
+
+VAULT_REPLAY_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) AS first_load_rows FROM {cte}"
+    for name, cte in (
+        ("hub_aisle", "v_hub_aisle"), ("hub_department", "v_hub_department"), ("hub_product", "v_hub_product"),
+        ("hub_order", "v_hub_order"), ("hub_user", "v_hub_user"), ("link_order_user", "v_link_order_user"),
+        ("link_order_product", "v_link_order_product"), ("link_product_aisle", "v_link_product_aisle"),
+        ("link_product_department", "v_link_product_department"), ("sat_aisle_details", "v_sat_aisle"),
+        ("sat_department_details", "v_sat_department"), ("sat_product_details", "v_sat_product"),
+        ("sat_order_details", "v_sat_order"), ("sat_order_product_details", "v_sat_line"),
+    )
+))

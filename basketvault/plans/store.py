@@ -3,7 +3,7 @@
 Layout under one root folder::
 
     vault/<table>/<part>/<attempt>/     append-only parts; <part> names the batch that added them
-    vault/_batches/<batch>/<attempt>/   one marker per fully loaded batch
+    vault/_batches/<batch>/             an empty marker folder per fully loaded batch
     marts/<table>/<version>/            each build writes a new version; the newest committed one is current
 
 A part or version counts only once Spark has written its ``_SUCCESS`` marker, so a job killed
@@ -61,6 +61,9 @@ class FileSystem:
         statuses = self._fs(path).listStatus(self._path(path))
         return sorted(s.getPath().getName() for s in statuses if s.isDirectory())
 
+    def mkdirs(self, path: str) -> None:
+        self._fs(path).mkdirs(self._path(path))
+
     def stamp(self, path: str) -> tuple[int, int]:
         status = self._fs(path).getFileStatus(self._path(path))
         return int(status.getLen()), int(status.getModificationTime())
@@ -144,17 +147,14 @@ class Warehouse:
         return True
 
     def batch_loaded(self, batch: str) -> bool:
-        return self._committed(f"{self.root}/vault/_batches/{batch}") is not None
+        return self.fs.exists(f"{self.root}/vault/_batches/{batch}")
 
     def loaded_batches(self) -> list[str]:
-        base = f"{self.root}/vault/_batches"
-        return [b for b in self.fs.list_dirs(base) if self._committed(f"{base}/{b}")]
-
-    def mark_batch(self, batch: str, tables: Iterable[str]) -> None:
-        if self.batch_loaded(batch):
-            return
-        marker = self.spark.createDataFrame([(batch, t) for t in tables], "batch string, table_name string")
-        marker.coalesce(1).write.parquet(f"{self.root}/vault/_batches/{batch}/{_new_attempt()}")
+        return self.fs.list_dirs(f"{self.root}/vault/_batches")
+
+    def mark_batch(self, batch: str) -> None:
+        """Record a batch as fully loaded: an empty folder named after it, made in one call."""
+        self.fs.mkdirs(f"{self.root}/vault/_batches/{batch}")
 
     # -- marts ---------------------------------------------------------------------------
     def write_mart(self, name: str, df: DataFrame) -> DataFrame:
