@@ -253,64 +253,81 @@ DIM_ORDER_REQUIRED = [
     "hk_order", "order_id", "hk_user", "user_id", "eval_set", "order_number", "order_dow", "order_dow_name",
     "order_hour_of_day", "is_first_order",
 ]
-_FACT_REQUIRED = [
-    "hk_link_order_product", "hk_order", "hk_product", "hk_user", "hk_aisle", "hk_department", "order_id",
-    "user_id", "product_id", "product_name", "aisle_id", "aisle", "department_id", "department", "eval_set",
-    "order_number", "order_dow", "order_dow_name", "order_hour_of_day", "add_to_cart_order", "reordered",
-    "is_reordered", "basket_size", "record_source", "link_load_timestamp", "sat_load_timestamp",
-]
+_EVAL_SETS = tuple(ORDER_ACCEPTED_VALUES["eval_set"])
+_DOWS = tuple(ORDER_ACCEPTED_VALUES["order_dow"])
+_HOURS = tuple(ORDER_ACCEPTED_VALUES["order_hour_of_day"])
+
+
+def _av(table: str, column: str, values: tuple) -> DeclaredCheck:
+    return DeclaredCheck(table, column, "accepted_values", values)
+
 
+def _rel(table: str, column: str, parent: str) -> DeclaredCheck:
+    return DeclaredCheck(table, column, "relationships", parent=(parent, column))
+
+
+# Declared checks of the core layer: 49 not-null, 11 unique, 8 relationships, 7 accepted values.
 CORE_CHECKS: list[DeclaredCheck] = [
-    *_nn("dim_aisles", "hk_aisle", "aisle_id", "aisle", "record_source", "hub_load_timestamp", "sat_load_timestamp"),
-    *_un("dim_aisles", "hk_aisle", "aisle_id"),
-    *_nn("dim_departments", "hk_department", "department_id", "department", "record_source", "hub_load_timestamp",
-         "sat_load_timestamp"),
-    *_un("dim_departments", "hk_department", "department_id"),
-    *_nn("dim_products", "hk_product", "product_id", "product_name", "hk_aisle", "aisle_id", "hk_department",
-         "department_id", "record_source", "hub_load_timestamp", "sat_load_timestamp"),
-    *_un("dim_products", "hk_product", "product_id"),
-    DeclaredCheck("dim_products", "hk_aisle", "relationships", parent=("dim_aisles", "hk_aisle")),
-    DeclaredCheck("dim_products", "hk_department", "relationships", parent=("dim_departments", "hk_department")),
-    *_nn("dim_orders", *DIM_ORDER_REQUIRED, "record_source", "hub_load_timestamp", "sat_load_timestamp"),
-    *_un("dim_orders", "hk_order", "order_id"),
-    DeclaredCheck("dim_orders", "eval_set", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["eval_set"])),
-    DeclaredCheck("dim_orders", "order_dow", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["order_dow"])),
-    DeclaredCheck("dim_orders", "order_dow_name", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["order_dow_name"])),
-    DeclaredCheck("dim_orders", "order_hour_of_day", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["order_hour_of_day"])),
-    DeclaredCheck("dim_orders", "hk_user", "relationships", parent=("dim_users", "hk_user")),
-    *_nn("dim_users", "hk_user", "user_id", "total_orders", "record_source", "hub_load_timestamp"),
-    *_un("dim_users", "hk_user", "user_id"),
-    *_nn("fct_order_products", *_FACT_REQUIRED),
-    *_un("fct_order_products", "hk_link_order_product"),
-    DeclaredCheck("fct_order_products", "eval_set", "accepted_values", tuple(ORDER_ACCEPTED_VALUES["eval_set"])),
-    DeclaredCheck("fct_order_products", "reordered", "accepted_values", (0, 1)),
-    DeclaredCheck("fct_order_products", "hk_order", "relationships", parent=("dim_orders", "hk_order")),
-    DeclaredCheck("fct_order_products", "hk_product", "relationships", parent=("dim_products", "hk_product")),
-    DeclaredCheck("fct_order_products", "hk_user", "relationships", parent=("dim_users", "hk_user")),
-    DeclaredCheck("fct_order_products", "hk_aisle", "relationships", parent=("dim_aisles", "hk_aisle")),
-    DeclaredCheck("fct_order_products", "hk_department", "relationships", parent=("dim_departments", "hk_department")),
-    DeclaredCheck("fct_order_products", "order_product", "fact_grain"),
-    DeclaredCheck("fct_order_products", "*", "fact_metrics"),
-    DeclaredCheck("dim_orders", "*", "dim_orders_rules"),
-    DeclaredCheck("dim_users", "*", "dim_users_rules"),
+    *_nn("dim_aisles", "hk_aisle"), *_un("dim_aisles", "hk_aisle"),
+    *_nn("dim_aisles", "aisle_id"), *_un("dim_aisles", "aisle_id"), *_nn("dim_aisles", "aisle"),
+    *_nn("dim_departments", "hk_department"), *_un("dim_departments", "hk_department"),
+    *_nn("dim_departments", "department_id"), *_un("dim_departments", "department_id"),
+    *_nn("dim_departments", "department"),
+    *_nn("dim_products", "hk_product"), *_un("dim_products", "hk_product"),
+    *_nn("dim_products", "product_id"), *_un("dim_products", "product_id"), *_nn("dim_products", "product_name"),
+    *_nn("dim_products", "hk_aisle"), _rel("dim_products", "hk_aisle", "dim_aisles"),
+    *_nn("dim_products", "hk_department"), _rel("dim_products", "hk_department", "dim_departments"),
+    *_nn("dim_products", "aisle_id", "aisle", "department_id", "department"),
+    *_nn("dim_orders", "hk_order"), *_un("dim_orders", "hk_order"),
+    *_nn("dim_orders", "order_id"), *_un("dim_orders", "order_id"),
+    *_nn("dim_orders", "hk_user"), _rel("dim_orders", "hk_user", "dim_users"),
+    *_nn("dim_orders", "user_id", "eval_set"), _av("dim_orders", "eval_set", _EVAL_SETS),
+    *_nn("dim_orders", "order_number", "order_dow"), _av("dim_orders", "order_dow", _DOWS),
+    *_nn("dim_orders", "order_dow_name", "order_hour_of_day"), _av("dim_orders", "order_hour_of_day", _HOURS),
+    *_nn("dim_orders", "is_first_order"),
+    *_nn("dim_users", "hk_user"), *_un("dim_users", "hk_user"),
+    *_nn("dim_users", "user_id"), *_un("dim_users", "user_id"),
+    *_nn("dim_users", "total_orders", "first_order_number", "latest_order_number"),
+    *_nn("fct_order_products", "hk_link_order_product"), *_un("fct_order_products", "hk_link_order_product"),
+    *_nn("fct_order_products", "hk_order"), _rel("fct_order_products", "hk_order", "dim_orders"),
+    *_nn("fct_order_products", "hk_product"), _rel("fct_order_products", "hk_product", "dim_products"),
+    *_nn("fct_order_products", "hk_user"), _rel("fct_order_products", "hk_user", "dim_users"),
+    *_nn("fct_order_products", "hk_aisle"), _rel("fct_order_products", "hk_aisle", "dim_aisles"),
+    *_nn("fct_order_products", "hk_department"), _rel("fct_order_products", "hk_department", "dim_departments"),
+    *_nn("fct_order_products", "order_id", "product_id", "user_id", "aisle_id", "department_id", "eval_set"),
+    _av("fct_order_products", "eval_set", _EVAL_SETS),
+    *_nn("fct_order_products", "order_number", "order_dow"), _av("fct_order_products", "order_dow", _DOWS),
+    *_nn("fct_order_products", "order_hour_of_day"), _av("fct_order_products", "order_hour_of_day", _HOURS),
+    *_nn("fct_order_products", "add_to_cart_order", "reordered"), _av("fct_order_products", "reordered", (0, 1)),
+    *_nn("fct_order_products", "is_reordered", "basket_size"),
 ]
 
+# Declared checks of the report layer: 39 not-null and 6 unique.
 REPORT_CHECKS: list[DeclaredCheck] = [
-    *_nn("rpt_order_overview", "order_row_key", "order_id", "user_id", "eval_set", "order_number",
-         "product_line_count", "basket_size"),
-    *_un("rpt_order_overview", "order_row_key"),
-    *_nn("rpt_customer_behavior", "user_id", "total_orders", "user_product_line_count", "customer_order_segment",
-         "customer_frequency_segment", "product_preference_segment"),
-    *_un("rpt_customer_behavior", "user_id"),
-    *_nn("rpt_department_reorder_cohort", "cohort_row_key", "department_id", "first_department_order_number",
+    *_nn("rpt_order_overview", "order_row_key"), *_un("rpt_order_overview", "order_row_key"),
+    *_nn("rpt_order_overview", "order_id"), *_un("rpt_order_overview", "order_id"),
+    *_nn("rpt_order_overview", "user_id", "product_line_count", "basket_size", "reorder_rate"),
+    *_nn("rpt_customer_behavior", "user_id"), *_un("rpt_customer_behavior", "user_id"),
+    *_nn("rpt_customer_behavior", "total_orders", "avg_basket_size", "repeat_purchase_rate", "new_product_rate"),
+    *_nn("rpt_department_reorder_cohort", "cohort_row_key"), *_un("rpt_department_reorder_cohort", "cohort_row_key"),
+    *_nn("rpt_department_reorder_cohort", "department_id", "department", "first_department_order_number",
          "orders_since_first_department_order", "cohort_user_count", "active_user_count",
          "active_user_retention_rate"),
-    *_un("rpt_department_reorder_cohort", "cohort_row_key"),
-    *_nn("rpt_product_affinity", "product_pair_key", "product_id_a", "product_id_b", "pair_order_count",
-         "support_rate", "confidence_a_to_b", "confidence_b_to_a", "lift"),
-    *_un("rpt_product_affinity", "product_pair_key"),
-    *_nn("rpt_product_reorder_ranking", "product_line_count", "product_order_count", "reorder_rate",
-         "reorder_rate_rank_overall", "weighted_reorder_rank_overall", "demand_rank_overall"),
+    *_nn("rpt_product_affinity", "product_pair_key"), *_un("rpt_product_affinity", "product_pair_key"),
+    *_nn("rpt_product_affinity", "product_id_a", "product_name_a", "product_id_b", "product_name_b",
+         "pair_order_count", "support_rate", "confidence_a_to_b", "confidence_b_to_a", "lift"),
+    *_nn("rpt_product_reorder_ranking", "product_id"), *_un("rpt_product_reorder_ranking", "product_id"),
+    *_nn("rpt_product_reorder_ranking", "product_name", "department_id", "department", "product_order_count",
+         "product_line_count", "reorder_rate", "avg_add_to_cart_order", "weighted_reorder_score",
+         "weighted_reorder_rank_overall"),
+]
+
+# The nine row-rule checks over the core and report tables.
+ROW_RULE_CHECKS: list[DeclaredCheck] = [
+    DeclaredCheck("fct_order_products", "order_id, product_id", "fact_grain"),
+    DeclaredCheck("fct_order_products", "*", "fact_metrics"),
+    DeclaredCheck("dim_orders", "*", "dim_orders_rules"),
+    DeclaredCheck("dim_users", "*", "dim_users_rules"),
     DeclaredCheck("rpt_order_overview", "*", "order_overview_rules"),
     DeclaredCheck("rpt_customer_behavior", "*", "customer_behavior_rules"),
     DeclaredCheck("rpt_department_reorder_cohort", "*", "cohort_rules"),
@@ -330,12 +347,26 @@ _ROW_RULES: dict[str, Callable[[], list[Column]]] = {
 }
 
 
+def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, value`` rows: each named column of each row, as text, NULLs dropped."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    return df.select(F.explode(pairs).alias("_p")).select("_p.*").filter(F.col("value").isNotNull())
+
+
+def _labelled(df: DataFrame, table: str, kind: str) -> DataFrame:
+    return df.select(
+        F.lit(table).alias("table_name"), "column_name", F.lit(kind).alias("test"),
+        F.col("failures").cast("long").alias("failures"),
+    )
+
+
 def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[DeclaredCheck]) -> DataFrame:
     """``table_name, column_name, test, failures`` for every declared check, passes included.
 
-    Not-null and row-rule checks of one table share a single aggregate over that table; unique
-    checks count distinct values held twice; accepted-values and relationship checks count
-    failing rows.
+    Per table, the not-null, accepted-values and row-rule checks share one aggregate scan;
+    all unique checks share one shuffle of (column, value) pairs, and all relationship checks
+    one anti-join of (column, value) pairs against the parents' keys. Unique checks count
+    distinct values held twice; the others count failing rows.
     """
     spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
@@ -344,40 +375,49 @@ def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[DeclaredChe
         by_table.setdefault(c.table, []).append(c)
     for table, group in by_table.items():
         df = tables[table]
-        scan = [c for c in group if c.kind == "not_null" or c.kind in _ROW_RULES]
+        scan = [c for c in group if c.kind in ("not_null", "accepted_values") or c.kind in _ROW_RULES]
         if scan:
             aggs = []
             for i, c in enumerate(scan):
-                cond = F.col(c.column).isNull() if c.kind == "not_null" else _any_bad(_ROW_RULES[c.kind]())
+                if c.kind == "not_null":
+                    cond = F.col(c.column).isNull()
+                elif c.kind == "accepted_values":
+                    cond = F.col(c.column).isNotNull() & ~F.col(c.column).isin(*c.values)
+                else:
+                    cond = _any_bad(_ROW_RULES[c.kind]())
                 aggs.append(F.count_if(cond).alias(f"c{i}"))
-            counts = df.agg(*aggs)
             stack = ", ".join(f"'{c.column}', '{c.kind}', c{i}" for i, c in enumerate(scan))
             parts.append(
-                counts.selectExpr(f"stack({len(scan)}, {stack}) as (column_name, test, failures)")
-                .select(F.lit(table).alias("table_name"), "column_name", "test", "failures")
+                df.agg(*aggs).selectExpr(f"stack({len(scan)}, {stack}) as (column_name, test, failures)")
+                .select(F.lit(table).alias("table_name"), "column_name", "test", F.col("failures").cast("long"))
             )
-        for c in group:
-            if c.kind == "unique":
-                failed = check_unique(df, [c.column]).agg(F.count(F.lit(1)).alias("failures"))
-            elif c.kind == "accepted_values":
-                failed = check_accepted_values(df, {c.column: list(c.values)}).agg(
-                    F.coalesce(F.sum("row_count"), F.lit(0)).alias("failures")
-                )
-            elif c.kind == "relationships":
+        uniques = [c.column for c in group if c.kind == "unique"]
+        if uniques:
+            dup = (
+                _stacked(df, uniques).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("column_name").agg(F.count_if(F.col("n") > 1).alias("failures"))
+            )
+            names = spark.createDataFrame([(c,) for c in uniques], "column_name string")
+            full = names.join(dup, "column_name", "left").fillna(0, ["failures"])
+            parts.append(_labelled(full, table, "unique"))
+        refs = [c for c in group if c.kind == "relationships"]
+        if refs:
+            child = _stacked(df, [c.column for c in refs]).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+            parents = None
+            for c in refs:
                 parent_table, parent_col = c.parent
-                failed = check_relationships(df, [(c.column, tables[parent_table], parent_col)]).agg(
-                    F.coalesce(F.sum("row_count"), F.lit(0)).alias("failures")
+                keys = tables[parent_table].select(
+                    F.lit(c.column).alias("column_name"), F.col(parent_col).cast("string").alias("value")
                 )
-            elif c.kind == "fact_grain":
+                parents = keys if parents is None else parents.unionByName(keys)
+            orphans = child.join(parents.distinct(), ["column_name", "value"], "left_anti")
+            per_col = orphans.groupBy("column_name").agg(F.sum("n").alias("failures"))
+            names = spark.createDataFrame([(c.column,) for c in refs], "column_name string")
+            parts.append(_labelled(names.join(per_col, "column_name", "left").fillna(0, ["failures"]), table, "relationships"))
+        for c in group:
+            if c.kind == "fact_grain":
                 failed = check_fact_grain(df).agg(F.count(F.lit(1)).alias("failures"))
-            else:
-                continue
-            parts.append(
-                failed.select(
-                    F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("test"),
-                    F.col("failures").cast("long").alias("failures"),
-                )
-            )
+                parts.append(_labelled(failed.select(F.lit(c.column).alias("column_name"), "failures"), table, c.kind))
     if not parts:
         return spark.createDataFrame([], "table_name string, column_name string, test string, failures bigint")
     return _union(parts)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketvault.operators import quality
+from basketvault.operators import quality, validation
 from basketvault.operators.staging import stage
-from basketvault.plans import build, deliveries
+from basketvault.plans import build, deliveries, flows
 from basketvault.plans.model import STAGES, VAULT
 from basketvault.plans.store import Warehouse, root_lock
 from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse
@@ -329,3 +329,42 @@ def vault_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     deliveries.load_with_cancellation(warehouse, source_dir, "product_updates", per_pass)
     deliveries.load_all_deliveries(warehouse, source_dir, kinds=("product_updates",))
     return warehouse.vault_table_or_empty("sat_product_details", VAULT["sat_product_details"].schema())
+
+
+# -- flows -----------------------------------------------------------------------------------
+
+def staging_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the six staging views and report the staging layer's twelve checks."""
+    return flows.staging_flow(spark, source_dir)
+
+
+def vault_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the stored vault from the base batch and report rows and failed checks per table."""
+    return flows.vault_flow(base_warehouse(spark, source_dir), source_dir)
+
+
+def mart_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the eleven mart tables from the stored vault and report their row counts."""
+    warehouse = base_warehouse(spark, source_dir)
+    with root_lock(warehouse.root):
+        sizes, _ = flows.mart_flow(warehouse)
+    return sizes
+
+
+def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every layer into a fresh warehouse, gating each table on its inputs' checks."""
+    from basketvault.plans.workspace import fresh_warehouse
+
+    return flows.full_build(fresh_warehouse(spark, "full-build"), source_dir)
+
+
+def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure counts of all 187 declared checks, per layer, table and check."""
+    warehouse = base_warehouse(spark, source_dir)
+    with root_lock(warehouse.root):
+        return flows.check_suite(warehouse, source_dir)
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violating rows per (table, rule) of the raw base tables, read with declared schemas."""
+    return validation.validate_sources(spark, source_dir)

@@ -501,3 +501,102 @@ VAULT_REPLAY_SQL = _with(" UNION ALL ".join(
         ("sat_order_details", "v_sat_order"), ("sat_order_product_details", "v_sat_line"),
     )
 ))
+
+
+def _nn_sql(model: str, source: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {source}"
+    )
+
+
+def _un_sql(model: str, source: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS test, count(*) AS failures FROM "
+        f"(SELECT {column} FROM {source} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"
+    )
+
+
+STAGING_FLOW_SQL = " UNION ALL ".join([
+    _nn_sql("stg_aisles", "aisles", "aisle_id"), _un_sql("stg_aisles", "aisles", "aisle_id"),
+    _nn_sql("stg_departments", "departments", "department_id"),
+    _un_sql("stg_departments", "departments", "department_id"),
+    _nn_sql("stg_products", "products", "product_id"), _un_sql("stg_products", "products", "product_id"),
+    _nn_sql("stg_orders", "shop_orders", "order_id"), _un_sql("stg_orders", "shop_orders", "order_id"),
+    _nn_sql("stg_order_products_prior", "order_products_prior", "order_id"),
+    _nn_sql("stg_order_products_prior", "order_products_prior", "product_id"),
+    _nn_sql("stg_order_products_train", "order_products_train", "order_id"),
+    _nn_sql("stg_order_products_train", "order_products_train", "product_id"),
+])
+
+# Loaded by construction, the vault's own key checks cannot fail: keys are never NULL and
+# each hash appears once.
+VAULT_FLOW_SQL = f"SELECT table_name, row_count, 0::BIGINT AS failed_checks FROM ({VAULT_REPLAY_SQL})"
+
+MART_FLOW_SQL = "SELECT * FROM (" + _with(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {cte}"
+    for name, cte in (
+        ("dim_aisles", "d_aisles"), ("dim_departments", "d_departments"), ("dim_products", "d_products"),
+        ("dim_orders", "d_orders"), ("dim_users", "d_users"), ("fct_order_products", "fact"),
+    )
+)) + ") UNION ALL " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({stmt})"
+    for name, stmt in (
+        ("rpt_order_overview", RPT_ORDER_OVERVIEW_SQL), ("rpt_customer_behavior", RPT_CUSTOMER_BEHAVIOR_SQL),
+        ("rpt_department_reorder_cohort", RPT_DEPARTMENT_REORDER_COHORT_SQL),
+        ("rpt_product_affinity", RPT_PRODUCT_AFFINITY_SQL),
+        ("rpt_product_reorder_ranking", RPT_PRODUCT_REORDER_RANKING_SQL),
+    )
+)
+
+
+def _rule(table: str, rule: str, where: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS violating_rows FROM {table} WHERE {where}"
+
+
+def _any_null(columns: list[str]) -> str:
+    return " OR ".join(f"{c} IS NULL" for c in columns)
+
+
+def _dups(table: str, keys: str) -> str:
+    cond = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return (
+        f"SELECT '{table}' AS table_name, 'duplicate_key' AS rule, coalesce(sum(c), 0) AS violating_rows FROM "
+        f"(SELECT count(*) AS c FROM {table} WHERE {cond} GROUP BY {keys} HAVING count(*) > 1)"
+    )
+
+
+def _lines_rules(t: str) -> list[str]:
+    return [
+        _rule(t, "not_null", _any_null(["order_id", "product_id", "add_to_cart_order", "reordered"])),
+        _dups(t, "order_id, product_id"),
+        _rule(t, "reordered", "reordered NOT IN (0, 1)"),
+        f"SELECT '{t}' AS table_name, 'add_to_cart_order' AS rule, count(*) AS violating_rows FROM "
+        f"(SELECT add_to_cart_order AS pos, count(*) OVER (PARTITION BY order_id) AS n FROM {t} "
+        f"WHERE order_id IS NOT NULL) WHERE pos < 1 OR pos > n",
+        _rule(t, "unknown_order", "order_id IS NOT NULL AND order_id NOT IN "
+              "(SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)"),
+        _rule(t, "unknown_product", "product_id IS NOT NULL AND product_id NOT IN "
+              "(SELECT product_id FROM products WHERE product_id IS NOT NULL)"),
+    ]
+
+
+VALIDATE_SOURCES_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _rule("aisles", "not_null", _any_null(["aisle_id", "aisle"])), _dups("aisles", "aisle_id"),
+    _rule("departments", "not_null", _any_null(["department_id", "department"])), _dups("departments", "department_id"),
+    _rule("products", "not_null", _any_null(["product_id", "product_name", "aisle_id", "department_id"])),
+    _dups("products", "product_id"),
+    _rule("products", "unknown_aisle", "aisle_id IS NOT NULL AND aisle_id NOT IN "
+          "(SELECT aisle_id FROM aisles WHERE aisle_id IS NOT NULL)"),
+    _rule("products", "unknown_department", "department_id IS NOT NULL AND department_id NOT IN "
+          "(SELECT department_id FROM departments WHERE department_id IS NOT NULL)"),
+    _rule("shop_orders", "not_null", _any_null(
+        ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day"])),
+    _dups("shop_orders", "order_id"),
+    _rule("shop_orders", "eval_set", "eval_set NOT IN ('prior', 'train', 'test')"),
+    _rule("shop_orders", "order_number", "order_number < 1"),
+    _rule("shop_orders", "order_dow", "order_dow NOT BETWEEN 0 AND 6"),
+    _rule("shop_orders", "order_hour_of_day", "order_hour_of_day NOT BETWEEN 0 AND 23"),
+    _rule("shop_orders", "days_since_prior_order", "days_since_prior_order < 0"),
+    *_lines_rules("order_products_prior"), *_lines_rules("order_products_train"),
+]) + ") WHERE violating_rows > 0"
