@@ -18,6 +18,7 @@ from basketvault.plans.model import STAGES, VAULT
 from basketvault.plans.store import Warehouse, root_lock
 from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse
 from basketvault.sources.readers import read_source
+from basketvault.streaming import streams
 
 
 # -- staging ---------------------------------------------------------------------------------
@@ -368,3 +369,44 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violating rows per (table, rule) of the raw base tables, read with declared schemas."""
     return validation.validate_sources(spark, source_dir)
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+def stream_order_lines_vault(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both line tables into the order-product link and its satellite; return the
+    satellite once every available line is processed."""
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "stream-lines")
+    streams.stream_lines_into_vault(warehouse, source_dir, streams.arrival_context)
+    spec = VAULT["sat_order_product_details"]
+    return warehouse.vault_table_or_empty(spec.name, spec.schema())
+
+
+def stream_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-order summaries kept current while order lines stream in."""
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "stream-overview")
+    streams.order_overview_stream(warehouse, source_dir)
+    return streams.current_order_overview(warehouse)
+
+
+def stream_product_reorder_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-product line, reorder and distinct-order counters kept current while lines stream in."""
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "stream-counters")
+    streams.product_counter_stream(warehouse, source_dir)
+    return streams.product_reorder_counts(warehouse)
+
+
+def stream_order_updates_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the base orders, stream the order deliveries in, and return the order satellite."""
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "stream-order-updates")
+    streams.order_updates_stream(warehouse, source_dir)
+    spec = VAULT["sat_order_details"]
+    return warehouse.vault_table_or_empty(spec.name, spec.schema())

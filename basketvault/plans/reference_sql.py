@@ -600,3 +600,15 @@ VALIDATE_SOURCES_SQL = "SELECT * FROM (" + " UNION ALL ".join([
     _rule("shop_orders", "days_since_prior_order", "days_since_prior_order < 0"),
     *_lines_rules("order_products_prior"), *_lines_rules("order_products_train"),
 ]) + ") WHERE violating_rows > 0"
+
+STREAM_ORDER_OVERVIEW_SQL = RPT_ORDER_OVERVIEW_SQL
+STREAM_ORDER_UPDATES_LOAD_SQL = _sat(
+    "v_sat_order", "hk_order", "eval_set, order_number, order_dow, order_hour_of_day, days_since_prior_order",
+    "'raw_orders'", delivered=True,
+)
+STREAM_PRODUCT_REORDER_COUNTS_SQL = """
+SELECT product_id, count(*) AS line_count, count(*) FILTER (WHERE reordered = 1) AS reordered_line_count,
+       count(*) FILTER (WHERE reordered = 0) AS first_time_line_count, count(DISTINCT order_id) AS order_count,
+       count(*) FILTER (WHERE reordered = 1) / count(*) AS reorder_rate
+FROM (SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train) GROUP BY product_id
+"""

@@ -136,6 +136,13 @@ class Warehouse:
         found = self.vault_table(table, schema)
         return found if found is not None else self.spark.createDataFrame([], schema)
 
+    def part_path(self, table: str, part: str) -> str:
+        """Where the committed attempt of a part lies; raises if the part is not committed."""
+        found = self._committed(f"{self.root}/vault/{table}/{part}")
+        if found is None:
+            raise FileNotFoundError(f"{table}/{part} is not committed")
+        return found
+
     def has_part(self, table: str, part: str) -> bool:
         return self._committed(f"{self.root}/vault/{table}/{part}") is not None
 
