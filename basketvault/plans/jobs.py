@@ -10,8 +10,9 @@ version, and return it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketvault.operators import quality, validation
+from basketvault.operators import analytics, prediction, quality, validation
 from basketvault.operators.staging import stage
 from basketvault.plans import build, deliveries, flows
 from basketvault.plans.model import STAGES, VAULT
@@ -410,3 +411,55 @@ def stream_order_updates_load(spark: SparkSession, source_dir: str) -> DataFrame
     streams.order_updates_stream(warehouse, source_dir)
     spec = VAULT["sat_order_details"]
     return warehouse.vault_table_or_empty(spec.name, spec.schema())
+
+
+# -- analytics -------------------------------------------------------------------------------
+
+def approx_global_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders, customers and products with sales."""
+    return analytics.approx_global_counts(fct_order_products(spark, source_dir))
+
+
+def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders and customers per product."""
+    return analytics.approx_product_reach(fct_order_products(spark, source_dir))
+
+
+def approx_frequent_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 0.5% of orders."""
+    return analytics.approx_frequent_pairs(fct_order_products(spark, source_dir), 0.005)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sets of any size bought together in at least 1% of orders."""
+    return analytics.frequent_itemsets(fct_order_products(spark, source_dir), 0.01)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules X => y among the 1% frequent itemsets with confidence of at least 0.3."""
+    fact = fct_order_products(spark, source_dir)
+    itemsets = analytics.frequent_itemsets(fact, 0.01)
+    total = analytics.baskets(fact).agg(F.count(F.lit(1))).scalar()
+    return analytics.association_rules(itemsets, total, 0.3)
+
+
+def top_affine_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, the ten partners with the highest lift among pairs bought together 20 times or more."""
+    return analytics.top_affine_products(rpt_product_affinity(spark, source_dir), 20, 10)
+
+
+def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered by k-means on their behaviour metrics."""
+    return analytics.customer_clusters(rpt_customer_behavior(spark, source_dir))
+
+
+def reorder_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All raw lines, the current order dimension, and the raw train lines."""
+    prior_lines = read_source(spark, source_dir, "order_products_prior")
+    train_lines = read_source(spark, source_dir, "order_products_train")
+    return prior_lines.unionByName(train_lines), dim_orders(spark, source_dir), train_lines
+
+
+def reorder_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each test order, the probability that each product its customer bought before is in it."""
+    return prediction.reorder_prediction(*reorder_inputs(spark, source_dir))

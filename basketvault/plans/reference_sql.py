@@ -612,3 +612,22 @@ SELECT product_id, count(*) AS line_count, count(*) FILTER (WHERE reordered = 1)
        count(*) FILTER (WHERE reordered = 1) / count(*) AS reorder_rate
 FROM (SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train) GROUP BY product_id
 """
+
+TOP_AFFINE_PRODUCTS_SQL = f"""
+WITH aff AS ({RPT_PRODUCT_AFFINITY_SQL}),
+both_ways AS (
+  SELECT product_id_a AS product_id, product_id_b AS partner_product_id, pair_order_count, lift,
+         confidence_a_to_b AS confidence FROM aff WHERE pair_order_count >= 20
+  UNION ALL
+  SELECT product_id_b, product_id_a, pair_order_count, lift, confidence_b_to_a FROM aff WHERE pair_order_count >= 20)
+SELECT product_id, partner_product_id, partner_rank, pair_order_count, lift, confidence FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY lift DESC, pair_order_count DESC,
+                                 partner_product_id ASC) AS partner_rank FROM both_ways)
+WHERE partner_rank <= 10
+"""
+
+APPROX_FREQUENT_PAIRS_SQL = _with(_PAIRS_CTES.replace("\n, items", ", items", 1) + """
+, n AS (SELECT count(DISTINCT order_id) AS n FROM rl)
+SELECT product_id_a, product_id_b, count(*) AS approx_pair_order_count, count(*) / min(n.n) AS approx_support
+FROM pairs CROSS JOIN n GROUP BY product_id_a, product_id_b HAVING count(*) >= 0.005 * min(n.n)
+""")
