@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """Division as a double that gives NULL when the divisor is zero or NULL."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+def _column(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def ratio(numerator, denominator) -> Column:
+    """Division as a double that gives NULL when the divisor is zero or NULL; either side may
+    be a column or a number."""
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
 def weekday_name(dow: Column) -> Column:

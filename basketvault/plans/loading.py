@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 from basketvault.operators.staging import LoadContext, stage
 from basketvault.plans.model import STAGES, VAULT
@@ -65,8 +66,10 @@ def load_batch(
         if load_table(warehouse, table, stages, batch) and on_part is not None:
             on_part(table)
 
+    # Table jobs run on pool threads that keep the caller's job group and local properties.
+    task = inheritable_thread_target(warehouse.spark)(one)
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        list(pool.map(one, names))
+        list(pool.map(task, names))
     for b in covered:
         warehouse.mark_batch(b)
     return True
