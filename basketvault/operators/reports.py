@@ -25,15 +25,34 @@ def _count_when(cond) -> F.Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def group_min_text(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per group, the minimum of each text column, computed over the distinct
+    (keys, columns) tuples.
+
+    A text minimum has no fixed-width aggregation buffer, so Spark would sort every input row
+    to compute it. Reducing to distinct tuples first is a hash aggregate with text keys, and
+    the sort then only sees the few tuples per group.
+    """
+    return df.select(*keys, *columns).distinct().groupBy(*keys).agg(*[F.min(c).alias(c) for c in columns])
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys that may be NULL (NULL matches NULL), keeping one copy of each key."""
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(right[k])
+        cond = part if cond is None else cond & part
+    return left.join(right, cond, "left").select(left["*"], *[right[c] for c in right.columns if c not in keys])
+
+
 def rpt_order_overview(fact: DataFrame) -> DataFrame:
     """Per (order, user): basket size, breadth across products, aisles and departments, and
     reorder share."""
     lines = reported_lines(fact)
-    g = lines.groupBy("order_id", "user_id").agg(
-        F.min("eval_set").alias("eval_set"),
+    keys = ["order_id", "user_id"]
+    numbers = lines.groupBy(*keys).agg(
         F.min("order_number").alias("order_number"),
         F.min("order_dow").alias("order_dow"),
-        F.min("order_dow_name").alias("order_dow_name"),
         F.min("order_hour_of_day").alias("order_hour_of_day"),
         F.min("days_since_prior_order").alias("days_since_prior_order"),
         F.count(F.lit(1)).alias("product_line_count"),
@@ -45,6 +64,7 @@ def rpt_order_overview(fact: DataFrame) -> DataFrame:
         _count_when(F.col("reordered") == 0).alias("first_time_line_count"),
         F.avg("add_to_cart_order").alias("avg_add_to_cart_order"),
     )
+    g = join_on_keys(numbers, group_min_text(lines, keys, ["eval_set", "order_dow_name"]), keys)
     return g.select(
         F.col("order_id").cast("string").alias("order_row_key"), "order_id", "user_id", "eval_set", "order_number",
         "order_dow", "order_dow_name", "order_hour_of_day", "days_since_prior_order",
@@ -127,20 +147,20 @@ def rpt_department_reorder_cohort(fact: DataFrame) -> DataFrame:
     activity have no row, and the curve may rise again.
     """
     lines = reported_lines(fact).filter(F.col("user_id").isNotNull() & F.col("department_id").isNotNull())
-    # One row per (user, department, order number) the user bought in.
-    activity = lines.groupBy("user_id", "department_id", "order_number").agg(F.min("department").alias("department"))
+    # One row per (user, department, order number) the user bought in, and the department's
+    # name (a department id carries one name in the fact).
+    activity = lines.select("user_id", "department_id", "order_number").distinct()
+    names = group_min_text(lines, ["department_id"], ["department"])
     first = activity.groupBy("user_id", "department_id").agg(F.min("order_number").alias("first_department_order_number"))
     cells = activity.join(first, ["user_id", "department_id"]).withColumn(
         "orders_since_first_department_order", F.col("order_number") - F.col("first_department_order_number")
     )
     cell_keys = ["department_id", "first_department_order_number", "orders_since_first_department_order"]
-    active = cells.groupBy(*cell_keys).agg(
-        F.min("department").alias("department"), F.count_distinct("user_id").alias("active_user_count")
-    )
+    active = cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("active_user_count"))
     cohorts = first.groupBy("department_id", "first_department_order_number").agg(
         F.count(F.lit(1)).alias("cohort_user_count")
     )
-    out = active.join(cohorts, ["department_id", "first_department_order_number"])
+    out = active.join(cohorts, ["department_id", "first_department_order_number"]).join(names, "department_id")
     return out.select(
         F.concat_ws(
             "|", F.col("department_id").cast("string"), F.col("first_department_order_number").cast("string"),
@@ -174,13 +194,35 @@ def basket_pairs(fact: DataFrame) -> DataFrame:
 def product_order_stats(fact: DataFrame) -> DataFrame:
     """Per product of reported lines: distinct orders holding it, and its names (minimum)."""
     lines = reported_lines(fact).filter(F.col("product_id").isNotNull())
-    return lines.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.min("product_name").alias("product_name"),
-        F.min("aisle_id").alias("aisle_id"),
-        F.min("aisle").alias("aisle"),
-        F.min("department_id").alias("department_id"),
-        F.min("department").alias("department"),
+    counts = basket_products(fact).groupBy("product_id").agg(F.count(F.lit(1)).alias("order_count"))
+    ids = lines.groupBy("product_id").agg(F.min("aisle_id").alias("aisle_id"), F.min("department_id").alias("department_id"))
+    names = group_min_text(lines, ["product_id"], ["product_name", "aisle", "department"])
+    return counts.join(ids, "product_id").join(names, "product_id").select(
+        "product_id", "order_count", "product_name", "aisle_id", "aisle", "department_id", "department"
+    )
+
+
+def pair_counts(fact: DataFrame) -> DataFrame:
+    """Per co-bought pair a < b: distinct orders holding both and distinct non-NULL users of
+    those orders, in one aggregate.
+
+    Each basket row carries its order's users before the self-join, which matches on the
+    order and (NULL-safely) the user, so an order listed under two users yields its pairs
+    once per user. One representative user per order (the smallest, or NULL when it has
+    none) carries the order count, so orders are counted once without a distinct count.
+    """
+    lines = reported_lines(fact)
+    order_users = lines.select("order_id", "user_id").distinct()
+    representative = order_users.groupBy("order_id").agg(F.min("user_id").alias("_rep"))
+    order_users = order_users.join(representative, "order_id").select(
+        "order_id", "user_id", F.col("user_id").eqNullSafe(F.col("_rep")).alias("_counts_order")
+    )
+    items = basket_products(fact).join(order_users, "order_id")
+    a = items.select("order_id", "user_id", "_counts_order", F.col("product_id").alias("product_id_a"))
+    b = items.select(F.col("order_id").alias("_o"), F.col("user_id").alias("_u"), F.col("product_id").alias("product_id_b"))
+    cond = (a["order_id"] == b["_o"]) & a["user_id"].eqNullSafe(b["_u"]) & (a["product_id_a"] < b["product_id_b"])
+    return a.join(b, cond).groupBy("product_id_a", "product_id_b").agg(
+        F.count_if("_counts_order").alias("pair_order_count"), F.count_distinct("user_id").alias("pair_user_count")
     )
 
 
@@ -193,13 +235,7 @@ def rpt_product_affinity(fact: DataFrame) -> DataFrame:
     """
     lines = reported_lines(fact)
     total = lines.agg(F.count_distinct("order_id")).scalar()
-    users = lines.filter(F.col("user_id").isNotNull()).select("order_id", "user_id").distinct()
-    pairs = basket_pairs(fact)
-    counted = (
-        pairs.join(users, "order_id", "left")
-        .groupBy("product_id_a", "product_id_b")
-        .agg(F.count_distinct("order_id").alias("pair_order_count"), F.count_distinct("user_id").alias("pair_user_count"))
-    )
+    counted = pair_counts(fact)
     stats = product_order_stats(fact)
     side_a = stats.select([F.col(c).alias(f"{c}_a") for c in stats.columns])
     side_b = stats.select([F.col(c).alias(f"{c}_b") for c in stats.columns])
@@ -233,10 +269,8 @@ SCORE_RANK_DECIMALS = 12
 def product_reorder_metrics(fact: DataFrame) -> DataFrame:
     """Per (product, aisle, department): volume and reorder metrics, before ranking."""
     lines = reported_lines(fact)
-    g = lines.groupBy("product_id", "aisle_id", "department_id").agg(
-        F.min("product_name").alias("product_name"),
-        F.min("aisle").alias("aisle"),
-        F.min("department").alias("department"),
+    keys = ["product_id", "aisle_id", "department_id"]
+    numbers = lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("product_line_count"),
         F.count_distinct("order_id").alias("product_order_count"),
         F.count_distinct("user_id").alias("product_user_count"),
@@ -248,6 +282,7 @@ def product_reorder_metrics(fact: DataFrame) -> DataFrame:
         F.avg("basket_size").cast("double").alias("avg_basket_size"),
         F.avg("days_since_prior_order").alias("avg_days_since_prior_order"),
     )
+    g = join_on_keys(numbers, group_min_text(lines, keys, ["product_name", "aisle", "department"]), keys)
     lines_n, orders_n, users_n = F.col("product_line_count"), F.col("product_order_count"), F.col("product_user_count")
     rate = ratio(F.col("reordered_line_count"), lines_n)
     return g.select(
