@@ -463,3 +463,156 @@ def reorder_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
 def reorder_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each test order, the probability that each product its customer bought before is in it."""
     return prediction.reorder_prediction(*reorder_inputs(spark, source_dir))
+
+
+# -- the generic operators, each applied to the raw tables ------------------------------------
+
+def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the raw orders with their declared schema (other layouts are rejected)."""
+    return read_source(spark, source_dir, "shop_orders")
+
+
+def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish staged orders as a temporary view and read it back by name; nothing is stored."""
+    staging_view(spark, source_dir, "stg_orders")
+    return spark.table("stg_orders")
+
+
+def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a new version of the order dimension and read back the current version."""
+    warehouse, core = core_warehouse(spark, source_dir)
+    warehouse.write_mart("dim_orders", core["dim_orders"])
+    return warehouse.mart("dim_orders")
+
+
+def sink_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append every order delivery to a copy of the base order hub and return only the rows
+    appended: keys the hub lacked, stamped with the delivery that first brought them."""
+    from basketvault.plans.loading import load_base
+    from basketvault.plans.workspace import fresh_warehouse
+
+    warehouse = fresh_warehouse(spark, "incremental")
+    load_base(warehouse, source_dir, BASE_CONTEXT)
+    before = warehouse.part_paths("hub_order")
+    deliveries.load_deliveries(warehouse, read_source(spark, source_dir, "order_updates"), "order_updates")
+    added = [p for p in warehouse.part_paths("hub_order") if p not in before]
+    schema = VAULT["hub_order"].schema()
+    return spark.read.schema(schema).parquet(*added) if added else spark.createDataFrame([], schema)
+
+
+def hash_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The surrogate key of each raw order row's business key."""
+    from basketvault.functions.hashing import hash_key as key_of
+
+    orders = read_source(spark, source_dir, "shop_orders")
+    return orders.select("order_id", key_of(orders, ["order_id"]).alias("hk_order"))
+
+
+def hash_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change-detection digest of each raw order row's descriptive columns."""
+    from basketvault.functions.hashing import hash_diff as diff_of
+    from basketvault.operators.marts import ORDER_ATTRIBUTES
+
+    orders = read_source(spark, source_dir, "shop_orders")
+    return orders.select("order_id", diff_of(orders, ORDER_ATTRIBUTES).alias("hashdiff"))
+
+
+def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging operator on raw orders: every row and column plus the audit columns."""
+    spec = STAGES["stg_orders"]
+    return stage(read_source(spark, source_dir, spec.raw_table), spec.label, BASE_CONTEXT, spec.keys)
+
+
+def union_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both staged line tables as one relation of key, payload and audit columns."""
+    from basketvault.operators import vault
+
+    lines = [staging_view(spark, source_dir, v) for v in ("stg_order_products_prior", "stg_order_products_train")]
+    return vault.union_sources(lines, ["order_id", "product_id", "add_to_cart_order", "reordered"])
+
+
+def require_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order rows whose order and user keys are both present."""
+    from basketvault.operators import vault
+
+    return vault.require_keys(read_source(spark, source_dir, "shop_orders"), ["order_id", "user_id"])
+
+
+def _orders_with_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    from basketvault.operators.staging import stage_deliveries
+
+    base = stage_orders(spark, source_dir).drop("hashkey")
+    later = stage_deliveries(read_source(spark, source_dir, "order_updates"), "orders")
+    return base.unionByName(later)
+
+
+def first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order key, the first arrival over the base delivery and every order delivery:
+    its load time, source and business date."""
+    from basketvault.operators import vault
+
+    rows = vault.require_keys(_orders_with_deliveries(spark, source_dir), ["order_id"])
+    return vault.first_seen(rows, ["order_id"], ["source_event_date"])
+
+
+def new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order payloads in the later deliveries that the base order satellite does not hold."""
+    from basketvault.operators import vault
+    from basketvault.operators.marts import ORDER_ATTRIBUTES
+    from basketvault.operators.staging import stage_deliveries
+
+    later = stage_deliveries(read_source(spark, source_dir, "order_updates"), "orders")
+    candidates = vault.load_satellite([later], "hk_order", ["order_id"], ORDER_ATTRIBUTES)
+    return vault.new_rows(candidates, stored_vault_table(spark, source_dir, "sat_order_details"), ["hk_order", "hashdiff"])
+
+
+def load_hub(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hub loader on raw orders: one row per order key, first arrival kept."""
+    from basketvault.operators import vault
+
+    return vault.load_hub([stage_orders(spark, source_dir)], "hk_order", ["order_id"])
+
+
+def load_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The link loader on raw orders: one row per (order, user) relationship."""
+    from basketvault.operators import vault
+
+    return vault.load_link(
+        [stage_orders(spark, source_dir)], "hk_link_order_user", ["order_id", "user_id"],
+        {"hk_order": ["order_id"], "hk_user": ["user_id"]},
+    )
+
+
+def load_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The satellite loader on raw orders: one row per (order, distinct payload)."""
+    from basketvault.operators import vault
+    from basketvault.operators.marts import ORDER_ATTRIBUTES
+
+    return vault.load_satellite([stage_orders(spark, source_dir)], "hk_order", ["order_id"], ORDER_ATTRIBUTES)
+
+
+def latest_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current order satellite row per order after every order delivery."""
+    from basketvault.operators import vault
+    from basketvault.operators.marts import ORDER_ATTRIBUTES
+
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    sat = warehouse.vault_table_or_empty("sat_order_details", VAULT["sat_order_details"].schema())
+    return vault.latest_satellite(sat, "hk_order", ORDER_ATTRIBUTES)
+
+
+def latest_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current aisle link per product after every product delivery."""
+    from basketvault.operators import vault
+
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    link = warehouse.vault_table_or_empty("link_product_aisle", VAULT["link_product_aisle"].schema())
+    return vault.latest_link(link, "hk_product", "hk_link_product_aisle", ["hk_aisle"])
+
+
+def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh every layer in order, each checked before the next reads it:
+    ``layer, table_name, row_count, failures`` (failed checks; NULL for skipped tables)."""
+    return full_build(spark, source_dir).select(
+        "layer", "table_name", "row_count", F.col("failed_checks").alias("failures")
+    )

@@ -631,3 +631,58 @@ APPROX_FREQUENT_PAIRS_SQL = _with(_PAIRS_CTES.replace("\n, items", ", items", 1)
 SELECT product_id_a, product_id_b, count(*) AS approx_pair_order_count, count(*) / min(n.n) AS approx_support
 FROM pairs CROSS JOIN n GROUP BY product_id_a, product_id_b HAVING count(*) >= 0.005 * min(n.n)
 """)
+
+SOURCE_SCAN_SQL = "SELECT * FROM shop_orders"
+SINK_VIEW_SQL = STG_ORDERS_SQL
+STAGE_ORDERS_SQL = STG_ORDERS_SQL
+SINK_TABLE_SQL = DIM_ORDERS_SQL
+HASH_KEY_SQL = f"SELECT order_id, {_hash('order_id')} AS hk_order FROM shop_orders"
+HASH_DIFF_SQL = (
+    f"SELECT order_id, {_hash('eval_set', 'order_number', 'order_dow', 'order_hour_of_day', _GAP)} AS hashdiff "
+    "FROM shop_orders"
+)
+REQUIRE_KEYS_SQL = "SELECT * FROM shop_orders WHERE order_id IS NOT NULL AND user_id IS NOT NULL"
+UNION_SOURCES_SQL = f"""
+SELECT order_id, product_id, add_to_cart_order, reordered, {_LOAD} AS load_timestamp,
+       'raw_order_products_prior' AS record_source FROM order_products_prior
+UNION ALL
+SELECT order_id, product_id, add_to_cart_order, reordered, {_LOAD} AS load_timestamp,
+       'raw_order_products_train' AS record_source FROM order_products_train
+"""
+FIRST_SEEN_SQL = _with(
+    "SELECT order_id, min(lt) AS load_timestamp, 'raw_orders' AS record_source, arg_min(ef, lt) AS source_event_date "
+    "FROM o_all WHERE order_id IS NOT NULL GROUP BY order_id",
+    delivered=True,
+)
+SINK_INCREMENTAL_SQL = _with(
+    "SELECT hk_order, order_id, load_timestamp, 'raw_orders' AS record_source FROM v_hub_order "
+    "WHERE order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)",
+    delivered=True,
+)
+NEW_ROWS_SQL = f"""
+WITH later AS (
+  SELECT {_hash('order_id')} AS hk_order,
+         {_hash('eval_set', 'order_number', 'order_dow', 'order_hour_of_day', _GAP)} AS hashdiff,
+         arg_min(eval_set, received_at) AS eval_set, arg_min(order_number, received_at) AS order_number,
+         arg_min(order_dow, received_at) AS order_dow, arg_min(order_hour_of_day, received_at) AS order_hour_of_day,
+         arg_min(days_since_prior_order, received_at) AS days_since_prior_order,
+         arg_min(batch_date, received_at) AS effective_from, min(CAST(received_at AS TIMESTAMP)) AS load_timestamp,
+         'raw_orders' AS record_source
+  FROM order_updates WHERE order_id IS NOT NULL GROUP BY 1, 2),
+base AS (
+  SELECT DISTINCT {_hash('order_id')} AS hk_order,
+         {_hash('eval_set', 'order_number', 'order_dow', 'order_hour_of_day', _GAP)} AS hashdiff
+  FROM shop_orders WHERE order_id IS NOT NULL)
+SELECT * FROM later WHERE NOT EXISTS (SELECT 1 FROM base WHERE base.hk_order = later.hk_order AND base.hashdiff = later.hashdiff)
+"""
+LOAD_HUB_SQL = HUB_ORDER_SQL
+LOAD_LINK_SQL = LINK_ORDER_USER_SQL
+LOAD_SATELLITE_SQL = SAT_ORDER_DETAILS_SQL
+LATEST_SATELLITE_SQL = _with(
+    "SELECT hk_order, effective_from, load_timestamp, hashdiff, eval_set, order_number, order_dow, "
+    "order_hour_of_day, days_since_prior_order FROM cur_order",
+    delivered=True,
+)
+LATEST_LINK_SQL = _with(
+    "SELECT hk_product, load_timestamp, hk_link_product_aisle, hk_aisle FROM cur_product_aisle", delivered=True
+)
