@@ -306,17 +306,22 @@ def rpt_product_reorder_ranking(fact: DataFrame) -> DataFrame:
     """Per product: volume, reorder metrics, a volume-weighted reorder score and three global
     ranks (ties share the lowest rank, with gaps; NULLs last when descending).
 
-    The ranks are global windows over one row per product, so they sort the catalogue in a
-    single task; that is the catalogue's size, not the order history's.
+    The ranks are computed by a distributed global rank (range partitioning plus partition
+    offsets), so even a very large catalogue is never sorted in one task.
     """
-    m = product_reorder_metrics(fact)
-    rate, orders, pid = F.col("reorder_rate"), F.col("product_order_count"), F.col("product_id")
-    score = F.round(F.col("weighted_reorder_score"), SCORE_RANK_DECIMALS)
+    from basketvault.operators.ranking import global_rank
+    from basketvault.plans.store import workspace_root
+
+    workspace_root(fact.sparkSession)
+    m = product_reorder_metrics(fact).withColumn(
+        "_score", F.round(F.col("weighted_reorder_score"), SCORE_RANK_DECIMALS)
+    ).checkpoint(eager=True)
+    rate, orders, pid, score = F.col("reorder_rate"), F.col("product_order_count"), F.col("product_id"), F.col("_score")
     ranks = {
-        "reorder_rate_rank_overall": [rate.desc(), orders.desc(), pid.asc()],
-        "weighted_reorder_rank_overall": [score.desc(), orders.desc(), pid.asc()],
-        "demand_rank_overall": [orders.desc(), rate.desc(), pid.asc()],
+        "reorder_rate_rank_overall": ([rate.desc(), orders.desc(), pid.asc()], ["reorder_rate", "product_order_count", "product_id"]),
+        "weighted_reorder_rank_overall": ([score.desc(), orders.desc(), pid.asc()], ["_score", "product_order_count", "product_id"]),
+        "demand_rank_overall": ([orders.desc(), rate.desc(), pid.asc()], ["product_order_count", "reorder_rate", "product_id"]),
     }
-    for name, order in ranks.items():
-        m = m.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("long"))
+    for name, (order, tie_keys) in ranks.items():
+        m = global_rank(m, order, tie_keys, name).withColumn(name, F.col(name).cast("long"))
     return m.select(*RANKING_COLUMNS)
