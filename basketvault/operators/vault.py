@@ -6,8 +6,8 @@ whose key parts are all present, keeps the first arrival of each key by
 What comes back is the set of rows to append; nothing is ever updated.
 
 A value that changes A -> B -> A is not stored a second time, because the anti-join sees all
-history: the current-state marts keep showing B. This matches the append-only contract of
-the vault and is pinned by tests.
+history: the current-state marts keep showing B. This is what an insert-only vault
+means, and tests pin it.
 
 Scale: "first arrival" and "current row" are aggregates (``min``/``max`` of a struct whose
 leading fields are the ordering), not windows. Spark computes them with partial aggregation
