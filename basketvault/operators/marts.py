@@ -8,7 +8,7 @@ survive with NULL attributes. ``record_source`` always comes from the driving hu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketvault.functions.metrics import weekday_name
@@ -170,3 +170,22 @@ def fct_order_products(
         .withColumn("is_reordered", F.col("reordered") == 1)
     )
     return fact.select(*FACT_COLUMNS)
+
+
+def product_history(hub_product: DataFrame, sat_product_details: DataFrame) -> DataFrame:
+    """Every name a product has carried, with the business dates it was valid.
+
+    Rows run in currency order (``effective_from``, ``load_timestamp``, ``hashdiff``);
+    ``effective_to`` is the next row's ``effective_from`` (NULL for the last), and
+    ``is_current`` marks the row the product dimension shows. A window per product is
+    bounded by the number of deliveries that changed that product, not by data volume.
+    """
+    order = Window.partitionBy("hk_product").orderBy("effective_from", "load_timestamp", "hashdiff")
+    history = sat_product_details.select(
+        "hk_product", "hashdiff", "product_name", "effective_from", "load_timestamp",
+        F.lead("effective_from").over(order).alias("effective_to"),
+        F.lead("hashdiff").over(order).isNull().alias("is_current"),
+    )
+    return hub_product.select("hk_product", "product_id").join(history, "hk_product").select(
+        "hk_product", "product_id", "product_name", "effective_from", "effective_to", "load_timestamp", "is_current"
+    )

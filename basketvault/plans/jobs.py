@@ -616,3 +616,13 @@ def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_build(spark, source_dir).select(
         "layer", "table_name", "row_count", F.col("failed_checks").alias("failures")
     )
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name each product carried after all product deliveries, with validity dates."""
+    from basketvault.operators.marts import product_history as history
+
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    hub = warehouse.vault_table_or_empty("hub_product", VAULT["hub_product"].schema())
+    sat = warehouse.vault_table_or_empty("sat_product_details", VAULT["sat_product_details"].schema())
+    return history(hub, sat)

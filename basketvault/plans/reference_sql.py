@@ -686,3 +686,11 @@ LATEST_SATELLITE_SQL = _with(
 LATEST_LINK_SQL = _with(
     "SELECT hk_product, load_timestamp, hk_link_product_aisle, hk_aisle FROM cur_product_aisle", delivered=True
 )
+
+PRODUCT_HISTORY_SQL = _with("""
+SELECT h.hk_product, h.product_id, s.product_name, s.effective_from,
+       lead(s.effective_from) OVER w AS effective_to, s.load_timestamp,
+       lead(s.hashdiff) OVER w IS NULL AS is_current
+FROM v_sat_product s JOIN v_hub_product h USING (hk_product)
+WINDOW w AS (PARTITION BY s.hk_product ORDER BY s.effective_from, s.load_timestamp, s.hashdiff)
+""", delivered=True)
