@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketvault.operators import analytics, prediction, quality, validation
-from basketvault.operators.staging import stage
+from basketvault.functions import hashing
+from basketvault.operators import analytics, marts, prediction, quality, reports, validation
+from basketvault.operators import vault as vault_ops
+from basketvault.operators.staging import LoadContext, stage, stage_deliveries
 from basketvault.plans import build, deliveries, flows
+from basketvault.plans.loading import load_base
 from basketvault.plans.model import STAGES, VAULT
 from basketvault.plans.store import Warehouse, root_lock
-from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse
+from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse, fresh_warehouse
 from basketvault.sources.readers import read_source
 from basketvault.streaming import streams
 
@@ -188,9 +191,8 @@ def rpt_product_reorder_ranking(spark: SparkSession, source_dir: str) -> DataFra
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each reported basket's unordered product pairs, from the stored fact."""
-    from basketvault.operators.reports import basket_pairs as pairs
 
-    return pairs(core_table(spark, source_dir, "fct_order_products"))
+    return reports.basket_pairs(core_table(spark, source_dir, "fct_order_products"))
 
 
 # -- checks ----------------------------------------------------------------------------------
@@ -298,11 +300,6 @@ def fct_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 def vault_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the base delivery, load the same tables again a day later, and report each vault
     table's rows and how many of them the first load wrote. A replay appends nothing."""
-    from pyspark.sql import functions as F
-
-    from basketvault.operators.staging import LoadContext
-    from basketvault.plans.loading import load_base
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "replay")
     load_base(warehouse, source_dir, BASE_CONTEXT)
@@ -323,7 +320,6 @@ def vault_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 def vault_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the product deliveries, cancel the load's Spark jobs part-way (mid-write), start
     it again with the same inputs, and return the product name satellite at the end."""
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "restart")
     updates = read_source(spark, source_dir, "product_updates")
@@ -355,7 +351,6 @@ def mart_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every layer into a fresh warehouse, gating each table on its inputs' checks."""
-    from basketvault.plans.workspace import fresh_warehouse
 
     return flows.full_build(fresh_warehouse(spark, "full-build"), source_dir)
 
@@ -377,7 +372,6 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_order_lines_vault(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream both line tables into the order-product link and its satellite; return the
     satellite once every available line is processed."""
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "stream-lines")
     streams.stream_lines_into_vault(warehouse, source_dir, streams.arrival_context)
@@ -387,7 +381,6 @@ def stream_order_lines_vault(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-order summaries kept current while order lines stream in."""
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "stream-overview")
     streams.order_overview_stream(warehouse, source_dir)
@@ -396,7 +389,6 @@ def stream_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_product_reorder_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product line, reorder and distinct-order counters kept current while lines stream in."""
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "stream-counters")
     streams.product_counter_stream(warehouse, source_dir)
@@ -405,7 +397,6 @@ def stream_product_reorder_counts(spark: SparkSession, source_dir: str) -> DataF
 
 def stream_order_updates_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the base orders, stream the order deliveries in, and return the order satellite."""
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "stream-order-updates")
     streams.order_updates_stream(warehouse, source_dir)
@@ -488,8 +479,6 @@ def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def sink_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every order delivery to a copy of the base order hub and return only the rows
     appended: keys the hub lacked, stamped with the delivery that first brought them."""
-    from basketvault.plans.loading import load_base
-    from basketvault.plans.workspace import fresh_warehouse
 
     warehouse = fresh_warehouse(spark, "incremental")
     load_base(warehouse, source_dir, BASE_CONTEXT)
@@ -502,19 +491,16 @@ def sink_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hash_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The surrogate key of each raw order row's business key."""
-    from basketvault.functions.hashing import hash_key as key_of
 
     orders = read_source(spark, source_dir, "shop_orders")
-    return orders.select("order_id", key_of(orders, ["order_id"]).alias("hk_order"))
+    return orders.select("order_id", hashing.hash_key(orders, ["order_id"]).alias("hk_order"))
 
 
 def hash_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """The change-detection digest of each raw order row's descriptive columns."""
-    from basketvault.functions.hashing import hash_diff as diff_of
-    from basketvault.operators.marts import ORDER_ATTRIBUTES
 
     orders = read_source(spark, source_dir, "shop_orders")
-    return orders.select("order_id", diff_of(orders, ORDER_ATTRIBUTES).alias("hashdiff"))
+    return orders.select("order_id", hashing.hash_diff(orders, marts.ORDER_ATTRIBUTES).alias("hashdiff"))
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -525,21 +511,18 @@ def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both staged line tables as one relation of key, payload and audit columns."""
-    from basketvault.operators import vault
 
     lines = [staging_view(spark, source_dir, v) for v in ("stg_order_products_prior", "stg_order_products_train")]
-    return vault.union_sources(lines, ["order_id", "product_id", "add_to_cart_order", "reordered"])
+    return vault_ops.union_sources(lines, ["order_id", "product_id", "add_to_cart_order", "reordered"])
 
 
 def require_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order rows whose order and user keys are both present."""
-    from basketvault.operators import vault
 
-    return vault.require_keys(read_source(spark, source_dir, "shop_orders"), ["order_id", "user_id"])
+    return vault_ops.require_keys(read_source(spark, source_dir, "shop_orders"), ["order_id", "user_id"])
 
 
 def _orders_with_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    from basketvault.operators.staging import stage_deliveries
 
     base = stage_orders(spark, source_dir).drop("hashkey")
     later = stage_deliveries(read_source(spark, source_dir, "order_updates"), "orders")
@@ -549,35 +532,29 @@ def _orders_with_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order key, the first arrival over the base delivery and every order delivery:
     its load time, source and business date."""
-    from basketvault.operators import vault
 
-    rows = vault.require_keys(_orders_with_deliveries(spark, source_dir), ["order_id"])
-    return vault.first_seen(rows, ["order_id"], ["source_event_date"])
+    rows = vault_ops.require_keys(_orders_with_deliveries(spark, source_dir), ["order_id"])
+    return vault_ops.first_seen(rows, ["order_id"], ["source_event_date"])
 
 
 def new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order payloads in the later deliveries that the base order satellite does not hold."""
-    from basketvault.operators import vault
-    from basketvault.operators.marts import ORDER_ATTRIBUTES
-    from basketvault.operators.staging import stage_deliveries
 
     later = stage_deliveries(read_source(spark, source_dir, "order_updates"), "orders")
-    candidates = vault.load_satellite([later], "hk_order", ["order_id"], ORDER_ATTRIBUTES)
-    return vault.new_rows(candidates, stored_vault_table(spark, source_dir, "sat_order_details"), ["hk_order", "hashdiff"])
+    candidates = vault_ops.load_satellite([later], "hk_order", ["order_id"], marts.ORDER_ATTRIBUTES)
+    return vault_ops.new_rows(candidates, stored_vault_table(spark, source_dir, "sat_order_details"), ["hk_order", "hashdiff"])
 
 
 def load_hub(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hub loader on raw orders: one row per order key, first arrival kept."""
-    from basketvault.operators import vault
 
-    return vault.load_hub([stage_orders(spark, source_dir)], "hk_order", ["order_id"])
+    return vault_ops.load_hub([stage_orders(spark, source_dir)], "hk_order", ["order_id"])
 
 
 def load_link(spark: SparkSession, source_dir: str) -> DataFrame:
     """The link loader on raw orders: one row per (order, user) relationship."""
-    from basketvault.operators import vault
 
-    return vault.load_link(
+    return vault_ops.load_link(
         [stage_orders(spark, source_dir)], "hk_link_order_user", ["order_id", "user_id"],
         {"hk_order": ["order_id"], "hk_user": ["user_id"]},
     )
@@ -585,29 +562,24 @@ def load_link(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The satellite loader on raw orders: one row per (order, distinct payload)."""
-    from basketvault.operators import vault
-    from basketvault.operators.marts import ORDER_ATTRIBUTES
 
-    return vault.load_satellite([stage_orders(spark, source_dir)], "hk_order", ["order_id"], ORDER_ATTRIBUTES)
+    return vault_ops.load_satellite([stage_orders(spark, source_dir)], "hk_order", ["order_id"], marts.ORDER_ATTRIBUTES)
 
 
 def latest_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current order satellite row per order after every order delivery."""
-    from basketvault.operators import vault
-    from basketvault.operators.marts import ORDER_ATTRIBUTES
 
     warehouse = deliveries.delivered_warehouse(spark, source_dir)
     sat = warehouse.vault_table_or_empty("sat_order_details", VAULT["sat_order_details"].schema())
-    return vault.latest_satellite(sat, "hk_order", ORDER_ATTRIBUTES)
+    return vault_ops.latest_satellite(sat, "hk_order", marts.ORDER_ATTRIBUTES)
 
 
 def latest_link(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current aisle link per product after every product delivery."""
-    from basketvault.operators import vault
 
     warehouse = deliveries.delivered_warehouse(spark, source_dir)
     link = warehouse.vault_table_or_empty("link_product_aisle", VAULT["link_product_aisle"].schema())
-    return vault.latest_link(link, "hk_product", "hk_link_product_aisle", ["hk_aisle"])
+    return vault_ops.latest_link(link, "hk_product", "hk_link_product_aisle", ["hk_aisle"])
 
 
 def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -620,9 +592,8 @@ def gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every name each product carried after all product deliveries, with validity dates."""
-    from basketvault.operators.marts import product_history as history
 
     warehouse = deliveries.delivered_warehouse(spark, source_dir)
     hub = warehouse.vault_table_or_empty("hub_product", VAULT["hub_product"].schema())
     sat = warehouse.vault_table_or_empty("sat_product_details", VAULT["sat_product_details"].schema())
-    return history(hub, sat)
+    return marts.product_history(hub, sat)

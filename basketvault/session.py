@@ -19,8 +19,10 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": "256m",
     # Keep ids and timestamps in UTC: raw timestamps carry no zone.
     "spark.sql.session.timeZone": "UTC",
-    # Timestamps are written as plain microsecond values.
+    # Timestamps are written as plain microsecond values; zstd stores the 32-character hash
+    # keys, which dominate the vault's width, in less space than the default codec.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
