@@ -146,11 +146,12 @@ class Warehouse:
     def has_part(self, table: str, part: str) -> bool:
         return self._committed(f"{self.root}/vault/{table}/{part}") is not None
 
-    def append_part(self, table: str, part: str, rows: DataFrame) -> bool:
+    def append_part(self, table: str, part: str, rows: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Store ``rows`` as the table's part for ``part``, unless that part is committed."""
         if self.has_part(table, part):
             return False
-        rows.write.parquet(f"{self.root}/vault/{table}/{part}/{_new_attempt()}")
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.parquet(f"{self.root}/vault/{table}/{part}/{_new_attempt()}")
         return True
 
     def batch_loaded(self, batch: str) -> bool:

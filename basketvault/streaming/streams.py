@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketvault.functions.hashing import hash_key
 from basketvault.operators import marts, reports
 from basketvault.operators.staging import LoadContext, stage, stage_deliveries
 from basketvault.operators.vault import last_by, new_rows
 from basketvault.plans.loading import load_batch, staged_base, vault_tables
-from basketvault.plans.model import LINE_TABLES, ORDER_TABLES, PRODUCT_TABLES, STAGES
+from basketvault.plans.model import LINE_TABLES, ORDER_TABLES, STAGES, VAULT
 from basketvault.plans.store import Warehouse
 from basketvault.sources.readers import table_path
 from basketvault.sources.schemas import ORDER_LINES, ORDER_UPDATES
 
+# Hash buckets of the order id in the overview stream's line store.
+ORDER_BUCKETS = 64
+
 LINE_SOURCES = {"stg_order_products_prior": "order_products_prior", "stg_order_products_train": "order_products_train"}
 
 
@@ -87,11 +89,12 @@ def order_overview_stream(warehouse: Warehouse, source_dir: str) -> None:
     """Keep per-order summaries current while lines stream in.
 
     Orders and the catalogue are static: they are loaded into the vault once and their
-    dimensions built before the stream starts. Lines join the vault as one base delivery in
-    pieces (same business date and load time), so a line's current payload is the one the
-    batch build would pick. Each micro-batch recomputes the summary of every order it touched,
-    from all lines stored so far, and appends it under the batch id; the newest summary per
-    order is current.
+    dimensions built before the stream starts. Lines are kept in the stream's own line store,
+    partitioned by a hash bucket of the order id. Each micro-batch reads only the buckets it
+    touched, loads the touched orders' lines into a link and satellite as one base delivery
+    (same business date and load time, so a line's current payload is the one the batch build
+    would pick), and recomputes those orders' summaries with the batch report; the summaries
+    are appended under the batch id and the newest per order is current.
     """
     from basketvault.plans.workspace import BASE_CONTEXT
 
@@ -113,16 +116,23 @@ def order_overview_stream(warehouse: Warehouse, source_dir: str) -> None:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = f"lines-{batch_id:012d}"
-        load_batch(warehouse, _staged_lines(batch, BASE_CONTEXT), part, LINE_TABLES)
+        rows = batch.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).withColumn(
+            "_bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS))
+        )
+        # One file per bucket and micro-batch: the micro-batch is shuffled by bucket first.
+        warehouse.append_part("overview_lines", part, rows.repartition("_bucket"), partition_by=["_bucket"])
         if warehouse.has_part("order_overview_log", part):
             return
-        touched = batch.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-        touched = touched.select(hash_key(touched, ["order_id"]).alias("hk_order"))
-        stored = vault_tables(warehouse)
-        links = stored["link_order_product"].join(touched, "hk_order", "left_semi")
-        line_rows = stored["sat_order_product_details"].join(
-            links.select("hk_link_order_product"), "hk_link_order_product", "left_semi"
-        )
+        # The buckets a micro-batch touched: at most ORDER_BUCKETS small numbers.
+        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        if not buckets:
+            return
+        stored = spark.read.schema(_TAGGED_LINES).parquet(*_bucket_paths(warehouse, "overview_lines", buckets))
+        touched = rows.select("order_id").distinct()
+        lines = stored.join(touched, "order_id", "left_semi")
+        staged = _staged_lines(lines, BASE_CONTEXT)
+        links = VAULT["link_order_product"].new_rows(staged, None)
+        line_rows = VAULT["sat_order_product_details"].new_rows(staged, None)
         fact = marts.fct_order_products(links, line_rows, orders, products)
         summary = reports.rpt_order_overview(fact).withColumn("_batch", F.lit(batch_id))
         warehouse.append_part("order_overview_log", part, summary)
@@ -130,6 +140,18 @@ def order_overview_stream(warehouse: Warehouse, source_dir: str) -> None:
     run_to_end(_tagged_lines(line_streams(spark, source_dir)), handle, f"{warehouse.root}/_checkpoints/overview", "overview")
 
 
+_TAGGED_LINES = T.StructType(ORDER_LINES.fields + [T.StructField("_view", T.StringType())])
+
+
+def _bucket_paths(warehouse: Warehouse, table: str, buckets: list[int]) -> list[str]:
+    """The folders of the given buckets in every committed part of a bucketed table."""
+    wanted = {f"_bucket={b}" for b in buckets}
+    return [
+        f"{root}/{folder}" for root in warehouse.part_paths(table) for folder in warehouse.fs.list_dirs(root)
+        if folder in wanted
+    ]
+
+
 def current_order_overview(warehouse: Warehouse) -> DataFrame:
     """The newest summary of each (order, user) written by the overview stream."""
     paths = warehouse.part_paths("order_overview_log")
