@@ -143,13 +143,12 @@ def order_overview_stream(warehouse: Warehouse, source_dir: str) -> None:
 _TAGGED_LINES = T.StructType(ORDER_LINES.fields + [T.StructField("_view", T.StringType())])
 
 
-def _bucket_paths(warehouse: Warehouse, table: str, buckets: list[int]) -> list[str]:
-    """The folders of the given buckets in every committed part of a bucketed table."""
+def _bucket_paths(warehouse: Warehouse, table: str, buckets: list[int], parts: list[str] | None = None) -> list[str]:
+    """The folders of the given buckets in the committed parts (all, or the named ones) of a
+    table written with ``partitionBy("_bucket")``."""
     wanted = {f"_bucket={b}" for b in buckets}
-    return [
-        f"{root}/{folder}" for root in warehouse.part_paths(table) for folder in warehouse.fs.list_dirs(root)
-        if folder in wanted
-    ]
+    roots = [warehouse.part_path(table, p) for p in parts] if parts else warehouse.part_paths(table)
+    return [f"{root}/{folder}" for root in roots for folder in warehouse.fs.list_dirs(root) if folder in wanted]
 
 
 def current_order_overview(warehouse: Warehouse) -> DataFrame:
@@ -162,17 +161,21 @@ def current_order_overview(warehouse: Warehouse) -> DataFrame:
     return latest.select(*columns)
 
 
+# Hash buckets of (product, order) in the counter stream's pair table.
+PAIR_BUCKETS = 64
+
 PAIR_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("order_id", T.LongType())])
 
 
 def product_counter_stream(warehouse: Warehouse, source_dir: str) -> None:
     """Count lines, reorders and distinct orders per product while lines stream in.
 
-    Per micro-batch: (product, order) pairs not seen before are appended to a pair table
-    (an anti-join against the stored pairs), and per-product deltas (lines, reorders,
-    first-time lines, newly seen orders) are appended to a counter log. Both are partial
-    aggregates; a hot product never gathers its orders in one task. A retried batch whose
-    pairs were committed reads them back instead of comparing them with themselves.
+    Per micro-batch: (product, order) pairs not seen before are appended to a pair table, kept
+    in hash buckets of the pair, after an anti-join against only the buckets the micro-batch
+    touched; per-product deltas (lines, reorders, first-time lines, newly seen orders) are
+    appended to a counter log. Both are partial aggregates; a hot product never gathers its
+    orders in one task. A retried batch whose pairs were committed reads them back instead of
+    comparing them with themselves.
     """
     spark = warehouse.spark
 
@@ -180,11 +183,18 @@ def product_counter_stream(warehouse: Warehouse, source_dir: str) -> None:
         part = f"lines-{batch_id:012d}"
         if warehouse.has_part("product_counter_log", part):
             return
+        pairs = (
+            batch.filter(F.col("order_id").isNotNull()).select("product_id", "order_id").distinct()
+            .withColumn("_bucket", F.pmod(F.xxhash64("product_id", "order_id"), F.lit(PAIR_BUCKETS)))
+        )
+        buckets = [r[0] for r in pairs.select("_bucket").distinct().collect()]
         if not warehouse.has_part("product_order_pairs", part):
-            seen = warehouse.vault_table("product_order_pairs", PAIR_SCHEMA)
-            pairs = batch.filter(F.col("order_id").isNotNull()).select("product_id", "order_id").distinct()
-            warehouse.append_part("product_order_pairs", part, new_rows(pairs, seen, ["product_id", "order_id"]))
-        fresh = spark.read.schema(PAIR_SCHEMA).parquet(warehouse.part_path("product_order_pairs", part))
+            paths = _bucket_paths(warehouse, "product_order_pairs", buckets)
+            seen = spark.read.schema(PAIR_SCHEMA).parquet(*paths) if paths else None
+            fresh = new_rows(pairs, seen, ["product_id", "order_id"])
+            warehouse.append_part("product_order_pairs", part, fresh.repartition("_bucket"), partition_by=["_bucket"])
+        own = _bucket_paths(warehouse, "product_order_pairs", buckets, parts=[part])
+        fresh = spark.read.schema(PAIR_SCHEMA).parquet(*own) if own else spark.createDataFrame([], PAIR_SCHEMA)
         line_deltas = batch.groupBy("product_id").agg(
             F.count(F.lit(1)).alias("line_count"),
             F.count_if(F.coalesce(F.col("reordered") == 1, F.lit(False))).alias("reordered_line_count"),
