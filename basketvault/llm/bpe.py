@@ -78,19 +78,29 @@ def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WOR
         frequent = [row["word"] for row in words.where(F.col("level") >= least).select("word").toLocalIterator()]
     finally:
         words.unpersist()
-    encoded = Tokenizer.from_str(vocabulary).encode_batch(frequent, add_special_tokens=False)
-    return {word: ids.ids for word, ids in zip(frequent, encoded, strict=True)}
+    return dict(zip(frequent, _ids(Tokenizer.from_str(vocabulary), frequent), strict=True))
 
 
-def encode(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WORDS) -> DataFrame:
-    """``documents`` with the token ids of each text in ``ids`` (array of int).
+def _ids(tokenizer: Tokenizer, words: list[str], at_once: int = 2000) -> list[list[int]]:
+    """Token ids of each word; the library's results are large, so only a few are held at once."""
+    return [
+        encoded.ids
+        for at in range(0, len(words), at_once)
+        for encoded in tokenizer.encode_batch(words[at : at + at_once], add_special_tokens=False)
+    ]
+
+
+def encode(
+    documents: DataFrame, vocabulary: str, keep: list[str] | None = None, max_words: int = TABLE_WORDS
+) -> DataFrame:
+    """``documents`` (or its columns ``keep``) with the token ids of each text in ``ids`` (array of int).
 
     The ids equal those of the tokenizers library without added special tokens; special tokens
     written in a text count as such. A null or empty text gets an empty array. An existing
     column ``ids`` is replaced; repeated rows stay as they are.
     """
     table = word_table(documents, vocabulary, max_words)
-    kept = [c for c in documents.columns if c != "ids"]
+    kept = [c for c in keep or documents.columns if c != "ids"]
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(split_pattern(vocabulary)), F.lit(0))
     split = documents.select(F.struct(*kept).alias("document"), words.alias("words"))
     schema = T.StructType([split.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -108,8 +118,7 @@ def _encoder(vocabulary: str, table: dict[str, list[int]]) -> Callable:
             distinct = words.flatten().dictionary_encode()
             place = pc.index_in(distinct.dictionary, value_set=known)
             rare = pc.is_null(place)
-            encoded = tokenizer.encode_batch(distinct.dictionary.filter(rare).to_pylist(), add_special_tokens=False)
-            extra = pa.array([x.ids for x in encoded], pa.list_(pa.int32()))
+            extra = pa.array(_ids(tokenizer, distinct.dictionary.filter(rare).to_pylist()), pa.list_(pa.int32()))
             # Ids of the batch's distinct words: from the table, or encoded just now.
             place = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             place[rare.to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(extra))
@@ -139,27 +148,37 @@ def piece_bytes(vocabulary: str) -> list[bytes]:
     ]
 
 
-def decode(encoded: DataFrame, vocabulary: str, column: str = "decoded") -> DataFrame:
-    """``encoded`` with the text that its ``ids`` stand for in ``column``, special tokens included.
+def decoder(vocabulary: str) -> Callable[[pa.ListArray], list[str]]:
+    """A function from lists of ids to their texts, special tokens included.
 
     Bytes that are no valid UTF-8 become U+FFFD; ids outside the vocabulary and nulls stand for
     nothing.
     """
     pieces = pa.array([*piece_bytes(vocabulary), b""], pa.large_binary())
     nothing = len(pieces) - 1
+
+    def texts(lists: pa.ListArray) -> list[str]:
+        ids = lists.flatten().fill_null(nothing).to_numpy(zero_copy_only=False)
+        found = pieces.take(pa.array(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1]
+        data = memoryview(found.buffers()[2] or b"")
+        bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tolist()
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    return texts
+
+
+def decode(encoded: DataFrame, vocabulary: str, column: str = "decoded") -> DataFrame:
+    """``encoded`` with the text that its ``ids`` stand for in ``column``; see ``decoder``. Null
+    ids are no text: an empty one."""
+    texts = decoder(vocabulary)
     kept = [c for c in encoded.columns if c != column]
     packed = encoded.select(F.struct(*kept).alias("row"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
     schema = T.StructType([packed.schema["row"], T.StructField(column, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            ids = lists.flatten().fill_null(nothing).to_numpy(zero_copy_only=False)
-            found = pieces.take(pa.array(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
-            ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1]
-            data = memoryview(found.buffers()[2] or b"")
-            bounds = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", column])
+            found = pa.array(texts(batch.column(1)), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["row", column])
 
     return packed.mapInArrow(run, schema).select("row.*", column)

@@ -6,9 +6,11 @@ they would repeat the corpus; the operators themselves return texts, ids and spa
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,22 +87,26 @@ def vocabulary_path() -> str:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    import hashlib
-
     vocabulary = bpe.read_vocabulary(vocabulary_path())
+    decoded = bpe.decoder(vocabulary)
 
-    @F.pandas_udf("string")
-    def ids_sha256(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("ids")
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [_sha256(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists],
+                "decoded_sha256": [_sha256(text.encode()) for text in decoded(lists)],
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(documents, vocabulary).select("doc_id", "ids")
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary, keep=["doc_id"])
+    return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 def _of_kinds(spans: Column, *kinds: str) -> Column:
