@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from basketvault.llm.common import small_batches
+
 #: Most words that the table holds: about 20 MB in a task.
 TABLE_WORDS = 200_000
 #: Words above this length are encoded where they occur, which bounds the table's bytes.
@@ -102,7 +104,7 @@ def encode(
     table = word_table(documents, vocabulary, max_words)
     kept = [c for c in keep or documents.columns if c != "ids"]
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(split_pattern(vocabulary)), F.lit(0))
-    split = documents.select(F.struct(*kept).alias("document"), words.alias("words"))
+    split = small_batches(documents).select(F.struct(*kept).alias("document"), words.alias("words"))
     schema = T.StructType([split.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return split.mapInArrow(_encoder(vocabulary, table), schema).select("document.*", "ids")
 

@@ -15,6 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def small_batches(documents: DataFrame) -> DataFrame:
+    """``documents``, to be sent to Python a few megabytes at a time: ten thousand long texts at once
+    would outgrow a worker. A limit that the session sets itself stays."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if documents.sparkSession.conf.get(limit, None) is None:
+        documents.sparkSession.conf.set(limit, "8m")
+    return documents
+
+
 def id_key(column: str = "doc_id") -> Column:
     """``column`` as a never-null long; see ``id_value`` for the way back."""
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))

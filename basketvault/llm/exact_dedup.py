@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketvault.llm.common import id_key, id_value, keep_rows, text_hash
+from basketvault.llm.common import id_key, id_value, keep_rows, small_batches, text_hash
 
 #: Bytes of text that one trie holds before subtrees are spilled.
 TRIE_BYTES = 32 << 20
@@ -208,7 +208,7 @@ def duplicates(documents: DataFrame) -> DataFrame:
 
 def _rows(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return documents.select(id_key().alias("row_id"), text_hash().alias("row_hash"), text.alias("text"))
+    return small_batches(documents).select(id_key().alias("row_id"), text_hash().alias("row_hash"), text.alias("text"))
 
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:

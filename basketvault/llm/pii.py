@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketvault.llm.common import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 _PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -209,7 +211,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(documents: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -> Tagger | None:
     """A tagger trained on at most ``sample_windows`` distinct windows of the corpus, the same in
     every run; None if no text has a digit or at-sign."""
-    windows = documents.where(F.rlike("text", F.lit(TRIGGER))).select("text").mapInArrow(_windows, "piece string, tags binary")
+    windows = small_batches(documents).where(F.rlike("text", F.lit(TRIGGER))).select("text").mapInArrow(_windows, "piece string, tags binary")
     rows = windows.distinct().orderBy(F.xxhash64("piece"), "piece", "tags").limit(sample_windows).collect()
     if not rows:
         return None
@@ -281,4 +283,4 @@ def find(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
         return pd.Series(found)
 
     # Only texts with a digit or at-sign are sent to Python.
-    return documents.withColumn("spans", spans(F.when(F.rlike("text", F.lit(TRIGGER)), F.col("text"))))
+    return small_batches(documents).withColumn("spans", spans(F.when(F.rlike("text", F.lit(TRIGGER)), F.col("text"))))

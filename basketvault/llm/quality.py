@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketvault.llm.common import labelled_sample
+from basketvault.llm.common import labelled_sample, small_batches
 from basketvault.llm.words import Words, pieces
 
 #: Written forms are told apart up to this many; it bounds the table of neighbours.
@@ -163,7 +163,7 @@ def score(
     usable label every score is 0.5. An existing column of that name is
     replaced.
     """
-    vectors = word_vectors(documents)
+    vectors = word_vectors(small_batches(documents))
     sample = labelled_sample(documents, labels, "quality", modulus, held_out, sample_rows)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

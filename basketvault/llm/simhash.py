@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketvault.llm.common import id_key, id_value, keep_rows, stored, text_hash
+from basketvault.llm.common import id_key, id_value, keep_rows, small_batches, stored, text_hash
 from basketvault.llm.components import components
 
 SEGMENT_BITS = 2
@@ -61,7 +61,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values], ["row_id", "row_hash", "fingerprint"])
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return documents.select(id_key().alias("row_id"), text_hash().alias("row_hash"), text.alias("text")).mapInArrow(
+    return small_batches(documents).select(id_key().alias("row_id"), text_hash().alias("row_hash"), text.alias("text")).mapInArrow(
         run, "row_id long, row_hash long, fingerprint long"
     )
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketvault.llm.common import labelled_sample
+from basketvault.llm.common import labelled_sample, small_batches
 from basketvault.llm.words import Words, pieces
 
 #: Labelled rows from which word weights are learnt at most. It bounds the list of weighted terms.
@@ -247,7 +247,7 @@ def score(
 ) -> DataFrame:
     """``documents`` with score and passages, learnt from ``labels`` (doc_id, toxic) outside fold
     ``held_out`` of ``modulus``. Without usable labels nothing is toxic."""
-    sample = labelled_sample(documents, labels, "toxic", modulus, held_out, sample_rows)
+    sample = labelled_sample(small_batches(documents), labels, "toxic", modulus, held_out, sample_rows)
     # Half of the clean texts are kept from the weights, to see what these find in clean text.
     aside = (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(2)) == 0)
     return passages(documents, calibrate(learn(documents, sample.where(~aside)), sample.where(aside)))
