@@ -20,15 +20,16 @@ from pyspark.sql import types as T
 HASH_SEPARATOR = "||"
 NULL_TOKEN = "^^"
 
-# Doubles at or above this magnitude keep Spark's own text form (exponent notation).
-_WHOLE_DOUBLE_LIMIT = 1e15
+# From here on a whole double may not fit a long and is printed as a decimal.
+_LONG_LIMIT = 1e15
 
 
 def value_text(col: Column, data_type: T.DataType) -> Column:
     """Text of one value as the hash prints it; NULL stays NULL."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        whole = (col == F.floor(col)) & (F.abs(col) < F.lit(_WHOLE_DOUBLE_LIMIT))
-        return F.when(whole, col.cast("long").cast("string")).otherwise(col.cast("string"))
+        large = F.coalesce(col.try_cast("decimal(38,0)").cast("string"), col.cast("string"))
+        digits = F.when(F.abs(col) < F.lit(_LONG_LIMIT), col.cast("long").cast("string")).otherwise(large)
+        return F.when(col % 1 == 0, digits).otherwise(col.cast("string"))
     if isinstance(data_type, T.StringType):
         return col
     return col.cast("string")

@@ -60,8 +60,8 @@ def dim_products(
         hub_product.join(name, "hk_product", "left")
         .join(aisle, "hk_product", "left")
         .join(dept, "hk_product", "left")
-        .join(F.broadcast(aisles.select("hk_aisle", "aisle_id", "aisle")), "hk_aisle", "left")
-        .join(F.broadcast(departments.select("hk_department", "department_id", "department")), "hk_department", "left")
+        .join(aisles.select("hk_aisle", "aisle_id", "aisle"), "hk_aisle", "left")
+        .join(departments.select("hk_department", "department_id", "department"), "hk_department", "left")
         .select(
             "hk_product", "product_id", "product_name", "hk_aisle", "aisle_id", "aisle", "hk_department",
             "department_id", "department", "record_source",

@@ -149,7 +149,9 @@ def rpt_department_reorder_cohort(fact: DataFrame) -> DataFrame:
     lines = reported_lines(fact).filter(F.col("user_id").isNotNull() & F.col("department_id").isNotNull())
     # One row per (user, department, order number) the user bought in, and the department's
     # name (a department id carries one name in the fact).
-    activity = lines.select("user_id", "department_id", "order_number").distinct()
+    # An order without a number has no place in the sequence.
+    numbered = lines.filter(F.col("order_number").isNotNull())
+    activity = numbered.select("user_id", "department_id", "order_number").distinct()
     names = group_min_text(lines, ["department_id"], ["department"])
     first = activity.groupBy("user_id", "department_id").agg(F.min("order_number").alias("first_department_order_number"))
     cells = activity.join(first, ["user_id", "department_id"]).withColumn(
@@ -172,6 +174,29 @@ def rpt_department_reorder_cohort(fact: DataFrame) -> DataFrame:
     )
 
 
+def department_demand_by_hour(fact: DataFrame) -> DataFrame:
+    """When each department is busy: orders and lines per weekday and hour.
+
+    Rows with ``is_total`` count over all departments, where an order counts once. Missing
+    departments, weekdays and hours form groups of their own.
+    """
+    hour = ["order_dow", "order_dow_name", "order_hour_of_day"]
+    # One row per order and department first: counting orders then needs no second copy of the lines.
+    parts = reported_lines(fact).groupBy("order_id", "department_id", *hour).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("department").alias("department")
+    )
+    sums = [F.countDistinct("order_id").alias("order_count"), F.sum("lines").alias("line_count")]
+    single = parts.groupBy("department_id", *hour).agg(F.min("department").alias("department"), *sums)
+    total = parts.groupBy(*hour).agg(*sums).withColumn("department_id", F.lit(None).cast("long"))
+    total = total.withColumn("department", F.lit(None).cast("string"))
+    columns = ["is_total", "department_id", "department", *hour, "order_count", "line_count"]
+    return (
+        single.withColumn("is_total", F.lit(False))
+        .select(*columns)
+        .union(total.withColumn("is_total", F.lit(True)).select(*columns))
+    )
+
+
 def basket_products(fact: DataFrame) -> DataFrame:
     """Distinct (order, product) of reported lines with a known product."""
     return reported_lines(fact).filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()

@@ -11,6 +11,7 @@ driver; each delivery's rows are staged, compared with the stored vault and appe
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from typing import Callable
 
@@ -43,6 +44,14 @@ def delivery_batch_id(received_at, label: str) -> str:
     return f"{received_at.strftime('%Y%m%dT%H%M%S%f')}_{label}"
 
 
+def _part_name(batches: list[str]) -> str:
+    """The name of the part that holds ``batches``: it changes with every one of them, so a
+    delivery that arrives between a stopped load and its restart is not taken for stored."""
+    if len(batches) == 1:
+        return batches[0]
+    return f"{batches[0]}__{batches[-1]}__{hashlib.sha1(','.join(batches).encode()).hexdigest()[:12]}"
+
+
 def load_deliveries(
     warehouse: Warehouse,
     updates: DataFrame,
@@ -67,7 +76,7 @@ def load_deliveries(
     step = per_pass or max(1, len(pending))
     for start in range(0, len(pending), step):
         chunk = pending[start:start + step]
-        part = chunk[0][1] if len(chunk) == 1 else f"{chunk[0][1]}__{chunk[-1][1]}"
+        part = _part_name([b for _, b in chunk])
         staged = staged_all.filter(F.col("load_timestamp").isin([t for t, _ in chunk]))
         load_batch(warehouse, {stage_name: staged}, part, tables, covers=[b for _, b in chunk], on_part=on_part)
     return batches

@@ -163,6 +163,11 @@ def fct_order_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------------------------
 
+def department_demand_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and lines of each department, and of all together, per weekday and hour."""
+    return reports.department_demand_by_hour(fct_order_products(spark, source_dir))
+
+
 def report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Rebuild one report from the stored fact, store it and return it."""
     warehouse, core = core_warehouse(spark, source_dir)

@@ -11,8 +11,8 @@ from __future__ import annotations
 # Text of a whole-valued double without a fraction, as the hash prints it.
 def _num(col: str) -> str:
     return (
-        f"CASE WHEN {col} = floor({col}) AND abs({col}) < 1e15 "
-        f"THEN CAST(CAST({col} AS BIGINT) AS VARCHAR) ELSE CAST({col} AS VARCHAR) END"
+        f"CASE WHEN {col} = floor({col}) AND abs({col}) < 1e37 "
+        f"THEN CAST(CAST({col} AS HUGEINT) AS VARCHAR) ELSE CAST({col} AS VARCHAR) END"
     )
 
 
@@ -307,7 +307,7 @@ FROM o JOIN l USING (user_id)
 
 RPT_DEPARTMENT_REORDER_COHORT_SQL = _with("""
 , ud AS (SELECT user_id, department_id, department, order_number FROM rl
-         WHERE user_id IS NOT NULL AND department_id IS NOT NULL),
+         WHERE user_id IS NOT NULL AND department_id IS NOT NULL AND order_number IS NOT NULL),
 c AS (SELECT user_id, department_id, min(order_number) AS cohort FROM ud GROUP BY 1, 2),
 cells AS (
   SELECT ud.department_id, c.cohort, ud.order_number - c.cohort AS k, min(ud.department) AS department,

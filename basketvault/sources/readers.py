@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,5 +44,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str, schema: T.Struc
     """Read raw table ``name`` from ``source_dir`` with its declared schema, rejecting other layouts."""
     declared = schema or SOURCE_SCHEMAS[name]
     path = table_path(source_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    # Merging reads the footers of all files, in parallel: one file with other columns is enough.
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except PySparkException as error:
+        if "MERGE" not in (error.getCondition() or ""):
+            raise
+        raise SchemaMismatch(f"{name}: its files disagree about a column's type") from error
+    check_schema(found, declared, name)
     return spark.read.schema(declared).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from basketvault.functions.hashing import hash_columns
+from basketvault.functions.hashing import hash_columns, value_text
 
 
 def digest(spark, schema, row):
@@ -38,3 +38,9 @@ def test_text_is_kept_exactly(spark):
     assert len({digest(spark, S, (v,)) for v in ("Kale", "kale", "kale ", " kale")}) == 4
     # The unescaped scheme lets NULL and the literal text "^^" collide, on purpose.
     assert digest(spark, S, (None,)) == digest(spark, S, ("^^",))
+
+
+def test_large_whole_doubles_print_without_exponent(spark):
+    df = spark.createDataFrame([(1e15,), (-2.5e16,), (0.5,)], "x double")
+    texts = [r[0] for r in df.select(value_text(df.x, T.DoubleType())).collect()]
+    assert texts == ["1000000000000000", "-25000000000000000", "0.5"]

@@ -36,3 +36,12 @@ def test_renamed_column_is_rejected(spark, tmp_path):
 def test_zone_less_timestamps_are_accepted(spark, sf0001):
     df = read_source(spark, sf0001, "product_updates")
     assert dict(df.dtypes)["received_at"] == "timestamp"
+
+
+def test_a_second_file_with_another_column_is_rejected(spark, tmp_path):
+    folder = str(tmp_path / "aisles.parquet")
+    spark.createDataFrame([(1, "fruit")], "aisle_id long, aisle string").write.parquet(folder)
+    other = spark.createDataFrame([(2, "bread")], "aisle_id long, aisle_name string")
+    other.write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, str(tmp_path), "aisles")

@@ -24,7 +24,7 @@ def split_dir(sf0001, tmp_path_factory):
     several micro-batches; the line files also repeat some rows across files."""
     folder = str(tmp_path_factory.mktemp("split"))
     for name in os.listdir(sf0001):
-        shutil.copy(os.path.join(sf0001, name), os.path.join(folder, name))
+        shutil.copyfile(os.path.join(sf0001, name), os.path.join(folder, name))
     for name in ("order_products_prior", "order_products_train", "order_updates"):
         table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
         n = table.num_rows
