@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketvault.operators.staging import stage_deliveries
-from basketvault.plans.loading import load_batch
+from basketvault.plans.loading import load_base, load_batch, load_files
 from basketvault.plans.model import ORDER_TABLES, PRODUCT_TABLES
-from basketvault.plans.store import Warehouse, root_lock, source_fingerprint, workspace_root
+from basketvault.plans.store import Warehouse, folder_key, root_lock, workspace_root
 from basketvault.plans.workspace import BASE_CONTEXT
-from basketvault.plans.loading import load_base
-from basketvault.sources.readers import read_source, table_path
-from basketvault.sources.schemas import BASE_TABLES
+from basketvault.sources.readers import read_source
 
 # Update table -> (label used in record_source, staging view it stands in for, vault tables it feeds).
 DELIVERY_KINDS = {
@@ -90,11 +88,15 @@ def load_all_deliveries(warehouse: Warehouse, source_dir: str, kinds=("product_u
 
 
 def delivered_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse holding the base delivery and every later delivery of ``source_dir``."""
-    files = [table_path(source_dir, t) for t in [*BASE_TABLES, *DELIVERY_KINDS]]
-    root = f"{workspace_root(spark)}/delivered-{source_fingerprint(spark, files)}"
+    """The warehouse that keeps the base files and every later delivery of ``source_dir``.
+
+    It lasts as long as the folder: deliveries that arrive between two runs are appended. A
+    delivery is known by its load time and is complete when it arrives.
+    """
+    root = f"{workspace_root(spark)}/delivered-{folder_key(spark, source_dir)}"
     with root_lock(root):
         warehouse = Warehouse(spark, root)
+        load_files(warehouse, source_dir, BASE_CONTEXT)
         load_all_deliveries(warehouse, source_dir)
     return warehouse
 

@@ -2,7 +2,7 @@
 the warehouse and returns its result as a DataFrame read from storage or built lazily.
 
 Staging jobs publish a temporary view and store nothing. Vault jobs load the base delivery
-into the stored, append-only vault (once per set of source files) and return the table.
+into the folder's stored, append-only vault, append what changed files add, and return the table.
 Mart and report jobs rebuild their table from the stored vault and fact, store a new
 version, and return it.
 """
@@ -61,9 +61,10 @@ def stg_order_products_train(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- vault -----------------------------------------------------------------------------------
 
-def stored_vault_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A vault table after loading the base delivery of ``source_dir``."""
-    return base_warehouse(spark, source_dir).vault_table_or_empty(name, VAULT[name].schema())
+def stored_vault_table(spark: SparkSession, source_dir: str, name: str, later: LoadContext | None = None) -> DataFrame:
+    """A vault table, first brought up to date with the files in ``source_dir``: rows it lacks
+    are appended, dated by ``later`` (now by default) unless they are its first."""
+    return base_warehouse(spark, source_dir, [name], later).vault_table_or_empty(name, VAULT[name].schema())
 
 
 def hub_aisle(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from basketvault.operators.staging import LoadContext, stage
 from basketvault.plans.model import STAGES, VAULT
-from basketvault.plans.store import Warehouse
-from basketvault.sources.readers import read_source
+from basketvault.plans.store import Warehouse, source_fingerprint
+from basketvault.sources.readers import read_source, table_path
 
 # Vault tables of one batch are written by a few concurrent Spark jobs.
 PARALLEL_TABLES = 4
@@ -66,15 +67,18 @@ def load_batch(
         if load_table(warehouse, table, stages, batch) and on_part is not None:
             on_part(table)
 
-    # Table jobs run on pool threads that keep the caller's job group and local properties.
-    task = inheritable_thread_target(warehouse.spark)(one)
-    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
-        list(pool.map(task, names))
+    _for_each_table(warehouse.spark, one, names)
     for b in covered:
         warehouse.mark_batch(b)
     return True
 
 
+def _for_each_table(spark: SparkSession, load: Callable[[str], None], names: Iterable[str]) -> None:
+    """Call ``load`` for each table on pool threads that keep the caller's job group."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        list(pool.map(inheritable_thread_target(spark)(load), names))
+
+
 def load_base(warehouse: Warehouse, source_dir: str, context: LoadContext = LoadContext()) -> str:
     """Load the six base tables of ``source_dir`` as one batch; returns the batch id."""
     batch = context.batch_id()
@@ -83,6 +87,41 @@ def load_base(warehouse: Warehouse, source_dir: str, context: LoadContext = Load
     return batch
 
 
+def load_files(
+    warehouse: Warehouse,
+    source_dir: str,
+    first: LoadContext,
+    later: LoadContext | None = None,
+    tables: Iterable[str] | None = None,
+) -> None:
+    """Bring the named vault tables (all by default) up to date with the base files.
+
+    Each table's part is named after the state of the files it was read from, so files that did
+    not change are not read again. A table's first rows are loaded as ``first``; rows of changed
+    files that it lacks are appended as ``later``, by default a delivery of the current time.
+    """
+    spark, names = warehouse.spark, list(tables or VAULT)
+    state = {
+        stage: source_fingerprint(spark, [table_path(source_dir, STAGES[stage].raw_table)])
+        for stage in sorted({s for t in names for s in VAULT[t].sources})
+    }
+    parts = {t: "files-" + "-".join(state[s] for s in VAULT[t].sources) for t in names}
+    behind = [t for t in names if not warehouse.has_part(t, parts[t])]
+    known = {t for t in behind if warehouse.part_paths(t)}
+    if known and later is None:
+        now = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
+        later = LoadContext(now[:10].replace("-", ""), now, first.source_name)
+    staged = {}
+    for context, group in ((first, set(behind) - known), (later, known)):
+        sources = sorted({s for t in group for s in VAULT[t].sources})
+        views = staged_base(spark, source_dir, context, sources) if sources else {}
+        staged.update({t: views for t in group})
+    _for_each_table(spark, lambda t: load_table(warehouse, t, staged[t], parts[t]), behind)
+    if tables is None:
+        warehouse.mark_batch(first.batch_id())
+        warehouse.mark_batch("files-" + "-".join(state.values()))
+
+
 def vault_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Every stored vault table (empty when never loaded)."""
     return {name: warehouse.vault_table_or_empty(name, spec.schema()) for name, spec in VAULT.items()}

@@ -64,9 +64,11 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
-    def stamp(self, path: str) -> tuple[int, int]:
-        status = self._fs(path).getFileStatus(self._path(path))
-        return int(status.getLen()), int(status.getModificationTime())
+    def stamp(self, path: str) -> tuple[int, int, int]:
+        """Bytes and files under ``path`` (a file or a folder of files), and when it changed."""
+        held = self._fs(path).getContentSummary(self._path(path))
+        changed = self._fs(path).getFileStatus(self._path(path)).getModificationTime()
+        return int(held.getLength()), int(held.getFileCount()), int(changed)
 
     def qualify(self, path: str) -> str:
         fs = self._fs(path)
@@ -95,11 +97,15 @@ def source_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     fs = FileSystem(spark)
     digest = hashlib.sha1()
     for p in sorted(paths):
-        size, mtime = fs.stamp(p)
-        digest.update(f"{fs.qualify(p)}|{size}|{mtime};".encode())
+        digest.update(f"{fs.qualify(p)}|{fs.stamp(p)};".encode())
     return digest.hexdigest()[:16]
 
 
+def folder_key(spark: SparkSession, folder: str) -> str:
+    """A short name for a source folder, the same however its files change."""
+    return hashlib.sha1(FileSystem(spark).qualify(folder.rstrip("/")).encode()).hexdigest()[:16]
+
+
 def _new_attempt() -> str:
     return f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
