@@ -1,7 +1,7 @@
 """Shards of near-equal size by vector bin packing.
 
 Copies of one text form a group. Groups that weigh anything in a shard are placed one by one, the
-others in lots dealt by text hash; a group too large for a shard's balance is split. Each group or
+others in lots dealt by text hash; only a group that no shard can hold is split. Each group or
 lot is a vector of its shares of all bytes, tokens and rows, and goes, largest first, to the shard
 where the dot product with the residual capacity is highest. The number of vectors depends on the
 number of shards, not on the corpus.
@@ -17,7 +17,8 @@ from basketvault.llm.common import id_key, stored, text_hash
 
 #: Added to the bytes of a text: the cost of storing any row.
 ROW_BYTES = 16
-#: A group is placed alone from this part of a shard, and split above SPLIT_PART of one.
+#: A group is placed alone from this part of a shard. One larger than a shard is split into parts of
+#: SPLIT_PART of one.
 ALONE_PART, SPLIT_PART = 1 / 500, 1 / 20
 #: Lots for each doubling of the row size. Their widths span a factor of LOT_SPAN, so the last
 #: ones placed are fine enough to even out what the large ones left.
@@ -35,12 +36,13 @@ def _measures() -> list[Column]:
 def _units(rows: DataFrame, totals: tuple[int, int, int], shards: int) -> DataFrame:
     """``rows`` with the ``unit`` in which they are placed: a group, a part of one, or a lot."""
     share = F.greatest(*(F.col(c) / F.lit(max(t, 1)) for c, t in zip(("bytes", "tokens", "rows"), totals, strict=True)))
+    parts = F.when(F.col("share") > 1, F.ceil(F.col("share") / SPLIT_PART)).otherwise(1)
     alone = (
         rows.groupBy("row_hash")
         .agg(*_measures())
         .withColumn("share", share * shards)
         .where(F.col("share") >= ALONE_PART)
-        .select(F.col("row_hash").alias("group"), F.ceil(F.col("share") / SPLIT_PART).cast("int").alias("parts"))
+        .select(F.col("row_hash").alias("group"), parts.cast("int").alias("parts"))
     )
     # At most 3 * shards / ALONE_PART groups can reach that part in one of three measures.
     part = F.pmod(F.xxhash64("row_id"), F.col("parts"))
