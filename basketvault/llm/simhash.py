@@ -160,10 +160,12 @@ def _manhattan(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def near_duplicates(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """One row per row of ``documents``: doc_id, row_id, row_hash, fingerprint (long), component_id.
+    """One row per row of ``documents``: doc_id, row_id, row_hash, fingerprint (long), component,
+    component_id.
 
-    Documents link when their fingerprints differ in at most ``max_bits`` bits; component_id is the
-    smallest doc_id reachable over links, a missing doc_id counting as the smallest of all.
+    Documents link when their fingerprints differ in at most ``max_bits`` bits. component is the
+    smallest fingerprint reachable over links and component_id the smallest doc_id, a missing doc_id
+    counting as the smallest of all: groups apart can share a component_id, but no component.
     Null texts count as empty, and repeated rows are members like any other.
     """
     prints = stored(fingerprints(documents, shingle))
@@ -173,10 +175,17 @@ def near_duplicates(documents: DataFrame, shingle: int, max_bits: int) -> DataFr
     labelled = reached.withColumnRenamed("node", "fingerprint").join(owners, "fingerprint")
     smallest = labelled.groupBy("component").agg(F.min("owner").alias("smallest"))
     classes = owners.join(
-        labelled.join(smallest, "component").select("fingerprint", "smallest"), "fingerprint", "left"
-    ).select("fingerprint", F.coalesce("smallest", "owner").alias("smallest"))
+        labelled.join(smallest, "component").select("fingerprint", "component", "smallest"), "fingerprint", "left"
+    ).select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("smallest", "owner").alias("smallest")
+    )
     return prints.join(classes, "fingerprint").select(
-        id_value("row_id").alias("doc_id"), "row_id", "row_hash", "fingerprint", id_value("smallest").alias("component_id")
+        id_value("row_id").alias("doc_id"),
+        "row_id",
+        "row_hash",
+        "fingerprint",
+        "component",
+        id_value("smallest").alias("component_id"),
     )
 
 
@@ -184,5 +193,5 @@ def drop_near_duplicates(documents: DataFrame, shingle: int, max_bits: int) -> D
     """One row of ``documents`` for each group of near copies, with all its columns: the one with
     the smallest doc_id, and of rows that share it, the one with the smallest text hash."""
     members = near_duplicates(documents, shingle, max_bits)
-    first = members.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("row_id")
+    first = members.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "row_id")
     return keep_rows(documents, first.agg(F.min("row_hash").alias("row_hash")))
