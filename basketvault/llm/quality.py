@@ -1,29 +1,36 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
-Words are keyed by how they are written (letter case, digits, marks, length, repetition), so an
-unseen word has a vector too. Each written form gets a sparse random index vector; its word vector
-adds up the index vectors of the forms found next to it anywhere in the corpus. A document is the
-mean of its words' vectors, which a two-layer network turns into a probability; a temperature fitted
-on rows it did not train on keeps that probability honest.
+Each word has a sparse random index vector, drawn from its hash. Its word vector adds up the index
+vectors of the words found next to it anywhere in the corpus. A document is the mean of its words'
+vectors, next to the mean of how they are written (letter case, digits, marks, length, repetition).
+A two-layer network turns both into a probability; a temperature fitted on rows it did not train on
+keeps that probability honest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketvault.llm.common import labelled_sample, small_batches
+from basketvault.llm.common import labelled_sample, small_batches, stored
 from basketvault.llm.words import Words, pieces
 
-#: Written forms are told apart up to this many; it bounds the table of neighbours.
+#: Written forms are told apart up to this many.
 FORMS = 1024
-DIMENSIONS, INDEX_ENTRIES = 48, 6
+#: An index vector has one entry of 1 or -1 in each of its blocks.
+BLOCKS, BLOCK = 6, 8
+DIMENSIONS = BLOCKS * BLOCK
+#: Words whose vectors are sent to every task at most, the most frequent ones. The others count by the
+#: neighbours they have where they stand, which are all they have if they occur once.
+TABLE_WORDS = 2_000_000
+#: Words whose neighbours a task adds up before it passes them on.
+TASK_WORDS = 300_000
 #: Labelled rows that the network is fitted on at most.
 SAMPLE_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH_ROWS, STEP = 32, 60, 256, 0.003
@@ -52,45 +59,162 @@ def forms(words: Words) -> np.ndarray:
     return (mixed >> np.uint64(40)).astype(np.int64) % FORMS
 
 
-def word_vectors(documents: DataFrame) -> np.ndarray:
-    """A unit vector for each written form, from its neighbours in all documents.
+def _entries(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places within each block, and signs, of the index vectors of hashed words: (word, block)."""
+    mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    bits = (mixed >> np.uint64(40))[:, None] >> (4 * np.arange(BLOCKS, dtype=np.uint64))
+    return (bits & np.uint64(7)).astype(np.int64), 1.0 - 2.0 * ((bits >> np.uint64(3)) & np.uint64(1)).astype(float)
+
+
+def index_vectors(hashes: np.ndarray) -> np.ndarray:
+    places, signs = _entries(hashes)
+    vectors = np.zeros((len(hashes), DIMENSIONS), np.float32)
+    np.put_along_axis(vectors, places + BLOCK * np.arange(BLOCKS), signs.astype(np.float32), 1)
+    return vectors
+
+
+_FORM_VECTORS = index_vectors(np.arange(1, FORMS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) / np.float32(np.sqrt(BLOCKS))
+
+
+def _around(words: Words, distinct: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The sum of the index vectors next to each distinct word; ``word`` is the place of each word in
+    ``distinct``."""
+    same = words.row[1:] == words.row[:-1]
+    before, after = word[:-1][same], word[1:][same]
+    centre, other = np.concatenate([before, after]), np.concatenate([after, before])
+    places, signs = _entries(distinct)
+    sums = np.empty((len(distinct), BLOCKS, BLOCK), np.int32)
+    for block in range(BLOCKS):
+        at = centre * BLOCK + places[other, block]
+        sums[:, block] = np.bincount(at, signs[other, block], len(distinct) * BLOCK).reshape(-1, BLOCK)
+    return sums.reshape(-1, DIMENSIONS)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words with the sums of their counts and neighbours."""
+    words, counts, sums = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.argsort(words, kind="stable")
+    first = np.flatnonzero(np.diff(words[order], prepend=~words[order[:1]]))
+    return words[order][first], np.add.reduceat(counts[order], first), np.add.reduceat(sums[order], first, axis=0)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, and the sum of the index vectors next to it."""
+    parts, waiting = [], 0
+    for batch in batches:
+        for words in pieces(batch.column(0)):
+            distinct, word, counts = np.unique(words.hashes(), return_inverse=True, return_counts=True)
+            parts.append((distinct, counts, _around(words, distinct, word)))
+            waiting += len(distinct)
+            if waiting > TASK_WORDS:
+                parts = [_merged(parts)]
+                waiting = len(parts[0][0])
+                if waiting > TASK_WORDS // 2:
+                    yield from _packed(*parts[0])
+                    parts, waiting = [], 0
+    if parts:
+        yield from _packed(*_merged(parts))
+
+
+def _packed(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums as bytes, one for each number where that is enough: most words are rare."""
+    small = np.abs(sums).max(1) < 128
+    for chosen, kind in ((small, np.int8), (~small, np.int32)):
+        width = DIMENSIONS * np.dtype(kind).itemsize
+        values = pa.FixedSizeBinaryArray.from_buffers(
+            pa.binary(width), int(chosen.sum()), [None, pa.py_buffer(np.ascontiguousarray(sums[chosen].astype(kind)))]
+        )
+        columns = [pa.array(words[chosen].view(np.int64)), pa.array(counts[chosen]), values.cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "n", "around"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths = np.diff(np.frombuffer(batch.column(2).buffers()[1], np.int32)[batch.column(2).offset :][: len(batch) + 1])
+    sums = np.empty((len(batch), DIMENSIONS), np.int32)
+    for kind in (np.int8, np.int32):
+        chosen = lengths == DIMENSIONS * np.dtype(kind).itemsize
+        sums[chosen] = np.frombuffer(b"".join(batch.column(2).filter(pa.array(chosen)).to_pylist()), kind).reshape(-1, DIMENSIONS)
+    return batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), sums
+
+
+def _directions(hashes: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Unit word vectors, in 127ths. Each word's own index vector stays in, so that words with like
+    neighbours remain apart."""
+    around = around / np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-9)
+    vectors = around + index_vectors(hashes) / np.sqrt(BLOCKS)
+    return np.rint(127 * vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.int8)
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vector of each word from its rows, which come one after another."""
+    held = None
+
+    def vectors(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        rows = [row.tobytes() for row in _directions(words, sums)]
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts), pa.array(rows, pa.binary())], ["word", "n", "vector"])
+
+    for batch in batches:
+        if len(batch):
+            words, counts, sums = _merged([*([held] if held else []), _unpacked(batch)])
+            # The last word may go on in the next batch. Rows are in signed order.
+            last = words == batch.column(0)[-1].as_py() % 2**64
+            held = (words[last], counts[last], sums[last])
+            yield vectors(words[~last], counts[~last], sums[~last])
+    if held:
+        yield vectors(*held)
 
-    Tasks count which forms stand next to each other; at most FORMS squared counts come back.
-    """
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FORMS * FORMS, np.int64)
-        for batch in batches:
-            for words in pieces(batch.column(0)):
-                form = forms(words)
-                same = words.row[1:] == words.row[:-1]
-                counts += np.bincount(form[:-1][same] * FORMS + form[1:][same], minlength=FORMS * FORMS)
-        pair = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], ["pair", "n"])
-
-    found = documents.select("text").mapInArrow(neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((FORMS, FORMS))
-    counts.flat[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(float)
-    counts += counts.T
-    random = np.random.default_rng(0)
-    index = np.zeros((FORMS, DIMENSIONS))
-    for row in index:
-        row[random.choice(DIMENSIONS, INDEX_ENTRIES, replace=False)] = random.choice([-1.0, 1.0], INDEX_ENTRIES)
-    # Each form's own index vector stays in, so that forms with like neighbours remain apart.
-    around = counts @ index
-    around /= np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-9)
-    vectors = around + index / np.sqrt(INDEX_ENTRIES)
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-
-
-def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector of each text; zeros for a text without words."""
+@dataclass
+class WordVectors:
+    """Vectors of words, sorted by hash."""
+
+    words: np.ndarray
+    vectors: np.ndarray
+
+    def of(self, words: Words) -> np.ndarray:
+        """The vector of each word of a piece."""
+        distinct, word = np.unique(words.hashes(), return_inverse=True)
+        found = np.zeros((len(distinct), DIMENSIONS), np.int8)
+        at = np.minimum(np.searchsorted(self.words, distinct), max(len(self.words) - 1, 0))
+        known = self.words[at] == distinct if len(self.words) else np.zeros(len(distinct), bool)
+        found[known] = self.vectors[at[known]]
+        if not known.all():
+            found[~known] = _directions(distinct[~known], _around(words, distinct, word)[~known])
+        return (found.astype(np.float32) / 127)[word]
+
+
+def word_vectors(documents: DataFrame, table_words: int = TABLE_WORDS) -> WordVectors:
+    """Vectors of the most frequent words, from their neighbours in all documents.
+
+    Words that occur once are left out: their neighbours are at hand wherever they are looked up.
+    """
+    parts = documents.select("text").mapInArrow(_neighbours, "word long, n long, around binary")
+    every = parts.repartition("word").sortWithinPartitions("word").mapInArrow(_added, "word long, n long, vector binary")
+    known = stored(every.where("n > 1"))
+    # The least count from which on the words fit the table.
+    doublings = known.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
+    least, total = 2**62, 0
+    for row in doublings:
+        total += row["count"]
+        if total > table_words:
+            break
+        least = 2 ** row["power"]
+    table = known.where(F.col("n") >= least).select("word", "vector").toArrow()
+    words = table.column("word").to_numpy().view(np.uint64)
+    vectors = np.frombuffer(b"".join(chunk.buffers()[2][: chunk.offset + len(chunk) * DIMENSIONS] for chunk in table.column("vector").chunks if len(chunk)), np.int8)
+    order = np.argsort(words)
+    return WordVectors(words[order], vectors.reshape(-1, DIMENSIONS)[order])
+
+
+def pooled(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
+    """The mean word vector and the mean written form of each text; zeros for a text without words."""
     counts = np.zeros(len(texts))
-    sums = np.zeros((len(texts), vectors.shape[1]))
+    sums = np.zeros((len(texts), 2 * DIMENSIONS))
     for words in pieces(texts):
         rows, first = np.unique(words.row, return_index=True)
         # Rows come in order: each row's words are one run.
-        sums[rows] += np.add.reduceat(vectors[forms(words)], first, axis=0)
+        sums[rows, :DIMENSIONS] += np.add.reduceat(vectors.of(words), first, axis=0)
+        sums[rows, DIMENSIONS:] += np.add.reduceat(_FORM_VECTORS[forms(words)], first, axis=0)
         counts[rows] += np.diff([*first, len(words.row)])
     return sums / np.maximum(counts, 1)[:, None]
 
@@ -147,6 +271,31 @@ def fit(inputs: np.ndarray, labels: np.ndarray) -> Network:
     return network
 
 
+def classifier(
+    documents: DataFrame, labels: DataFrame, modulus: int, held_out: int, sample_rows: int = SAMPLE_ROWS
+) -> Callable[[pd.Series], np.ndarray] | None:
+    """What gives texts the probability of good quality; None without any usable label.
+
+    Labels come from at most ``sample_rows`` rows of ``labels`` (doc_id, quality) outside fold
+    ``held_out`` of ``modulus``; word vectors come from all documents.
+    """
+    sample = labelled_sample(small_batches(documents), labels, "quality", modulus, held_out, sample_rows)
+    if sample.isEmpty():
+        return None
+    shared = documents.sparkSession.sparkContext.broadcast(word_vectors(documents))
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pooled(batch.column(0), shared.value).astype(np.float32)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), 2 * DIMENSIONS).cast(pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["vector", "label"])
+
+    # Sorted, so that the fit doesn't depend on the order in which tasks end.
+    rows = sample.mapInArrow(pool, "vector array<float>, label int").orderBy("label", "vector").toPandas()
+    network = fit(np.stack(rows["vector"].to_list()).astype(float), rows["label"].to_numpy(float))
+    return lambda texts: network.probabilities(pooled(pa.array(texts, pa.string()), shared.value))
+
+
 def score(
     documents: DataFrame,
     labels: DataFrame,
@@ -157,29 +306,19 @@ def score(
 ) -> DataFrame:
     """``documents`` with ``column``, the probability that a text is of good quality.
 
-    Only the text is looked at. Labels come from at most ``sample_rows`` rows of ``labels``
-    (doc_id, quality) outside fold ``held_out`` of ``modulus``; word vectors come from all
-    documents. Null and empty texts have a zero vector and are scored like others; without any
-    usable label every score is 0.5. An existing column of that name is
-    replaced.
+    Only the text is looked at; see ``classifier`` for what is learnt from. Null and empty texts have a
+    zero vector and are scored like others; without any usable label every score is 0.5. An existing
+    column of that name is replaced.
     """
-    vectors = word_vectors(small_batches(documents))
-    sample = labelled_sample(documents, labels, "quality", modulus, held_out, sample_rows)
+    judge = classifier(documents, labels, modulus, held_out, sample_rows)
+    return documents.withColumn(column, F.lit(0.5) if judge is None else probability(judge)("text"))
 
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pooled(batch.column(0), vectors).astype(np.float32)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), DIMENSIONS).cast(pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["vector", "label"])
 
-    # Sorted, so that the fit doesn't depend on the order in which tasks end.
-    rows = sample.mapInArrow(pool, "vector array<float>, label int").orderBy("label", "vector").toPandas()
-    network = Network([np.zeros((DIMENSIONS, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
-    if len(rows):
-        network = fit(np.stack(rows["vector"].to_list()).astype(float), rows["label"].to_numpy(float))
+def probability(judge: Callable[[pd.Series], np.ndarray]) -> Callable[[str], Column]:
+    """``judge`` as a function of a text column."""
 
     @F.pandas_udf("double")
-    def probability(texts: pd.Series) -> pd.Series:
-        return pd.Series(network.probabilities(pooled(pa.array(texts, pa.string()), vectors)))
+    def judged(texts: pd.Series) -> pd.Series:
+        return pd.Series(judge(texts))
 
-    return documents.withColumn(column, probability("text"))
+    return judged
