@@ -29,8 +29,9 @@ DIMENSIONS = BLOCKS * BLOCK
 #: Words whose vectors are sent to every task at most, the most frequent ones. The others count by the
 #: neighbours they have where they stand, which are all they have if they occur once.
 TABLE_WORDS = 2_000_000
-#: Words whose neighbours a task adds up before it passes them on.
-TASK_WORDS = 300_000
+#: Running words whose neighbours a task adds up before it passes them on, and how often a word may occur
+#: in them to be passed on with its neighbours one by one.
+TASK_WORDS, FEW = 4_000_000, 4
 #: Labelled rows that the network is fitted on at most.
 SAMPLE_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH_ROWS, STEP = 32, 60, 256, 0.003
@@ -59,43 +60,42 @@ def forms(words: Words) -> np.ndarray:
     return (mixed >> np.uint64(40)).astype(np.int64) % FORMS
 
 
-def _entries(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places within each block, and signs, of the index vectors of hashed words: (word, block)."""
+def _codes(hashes: np.ndarray) -> np.ndarray:
+    """The index vectors of hashed words in 24 bits: for each block three for the place and one for the
+    sign. Zero stands for no word."""
     mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    bits = (mixed >> np.uint64(40))[:, None] >> (4 * np.arange(BLOCKS, dtype=np.uint64))
-    return (bits & np.uint64(7)).astype(np.int64), 1.0 - 2.0 * ((bits >> np.uint64(3)) & np.uint64(1)).astype(float)
+    return np.maximum(mixed >> np.uint64(40), 1).astype(np.uint32)
 
 
-def index_vectors(hashes: np.ndarray) -> np.ndarray:
-    places, signs = _entries(hashes)
-    vectors = np.zeros((len(hashes), DIMENSIONS), np.float32)
-    np.put_along_axis(vectors, places + BLOCK * np.arange(BLOCKS), signs.astype(np.float32), 1)
+def index_vectors(codes: np.ndarray) -> np.ndarray:
+    vectors = np.zeros((len(codes), DIMENSIONS), np.int32)
+    for block in range(BLOCKS):
+        bits = (codes >> np.uint32(4 * block)).astype(np.int64)
+        vectors[np.arange(len(codes)), block * BLOCK + (bits & 7)] = np.where(codes > 0, 1 - 2 * (bits >> 3 & 1), 0)
     return vectors
 
 
-_FORM_VECTORS = index_vectors(np.arange(1, FORMS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) / np.float32(np.sqrt(BLOCKS))
+_FORM_VECTORS = (index_vectors(_codes(np.arange(1, FORMS + 1, dtype=np.uint64) << np.uint64(32))) / np.sqrt(BLOCKS)).astype(np.float32)
 
 
-def _around(words: Words, distinct: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The sum of the index vectors next to each distinct word; ``word`` is the place of each word in
-    ``distinct``."""
-    same = words.row[1:] == words.row[:-1]
-    before, after = word[:-1][same], word[1:][same]
-    centre, other = np.concatenate([before, after]), np.concatenate([after, before])
-    places, signs = _entries(distinct)
-    sums = np.empty((len(distinct), BLOCKS, BLOCK), np.int32)
-    for block in range(BLOCKS):
-        at = centre * BLOCK + places[other, block]
-        sums[:, block] = np.bincount(at, signs[other, block], len(distinct) * BLOCK).reshape(-1, BLOCK)
-    return sums.reshape(-1, DIMENSIONS)
+def _sides(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The codes of the words before and after each word in its text."""
+    codes, same = _codes(hashes), words.row[1:] == words.row[:-1]
+    sides = np.zeros((len(codes), 2), np.uint32)
+    sides[1:, 0] = codes[:-1] * same
+    sides[:-1, 1] = codes[1:] * same
+    return sides
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words with the sums of their counts and neighbours."""
-    words, counts, sums = (np.concatenate(column) for column in zip(*parts, strict=True))
-    order = np.argsort(words, kind="stable")
-    first = np.flatnonzero(np.diff(words[order], prepend=~words[order[:1]]))
-    return words[order][first], np.add.reduceat(counts[order], first), np.add.reduceat(sums[order], first, axis=0)
+def _summed(word: np.ndarray, sides: np.ndarray, distinct: int) -> np.ndarray:
+    """The sum of the index vectors in ``sides`` for each of ``distinct`` words."""
+    codes = sides.ravel()
+    word, codes = np.repeat(word, 2)[codes > 0] * BLOCK, codes[codes > 0].astype(np.int64)
+    sums = np.empty((distinct, BLOCKS, BLOCK), np.int32)
+    for block in range(BLOCKS):
+        bits = codes >> (4 * block)
+        sums[:, block] = np.bincount(word + (bits & 7), 1.0 - 2 * (bits >> 3 & 1), distinct * BLOCK).reshape(-1, BLOCK)
+    return sums.reshape(-1, DIMENSIONS)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,65 +103,94 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, waiting = [], 0
     for batch in batches:
         for words in pieces(batch.column(0)):
-            distinct, word, counts = np.unique(words.hashes(), return_inverse=True, return_counts=True)
-            parts.append((distinct, counts, _around(words, distinct, word)))
-            waiting += len(distinct)
-            if waiting > TASK_WORDS:
-                parts = [_merged(parts)]
-                waiting = len(parts[0][0])
-                if waiting > TASK_WORDS // 2:
-                    yield from _packed(*parts[0])
-                    parts, waiting = [], 0
+            hashes = words.hashes()
+            parts.append((hashes, _sides(words, hashes)))
+            waiting += len(hashes)
+            if waiting >= TASK_WORDS:
+                yield from _packed(*map(np.concatenate, zip(*parts, strict=True)))
+                parts, waiting = [], 0
     if parts:
-        yield from _packed(*_merged(parts))
-
-
-def _packed(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sums as bytes, one for each number where that is enough: most words are rare."""
-    small = np.abs(sums).max(1) < 128
-    for chosen, kind in ((small, np.int8), (~small, np.int32)):
-        width = DIMENSIONS * np.dtype(kind).itemsize
-        values = pa.FixedSizeBinaryArray.from_buffers(
-            pa.binary(width), int(chosen.sum()), [None, pa.py_buffer(np.ascontiguousarray(sums[chosen].astype(kind)))]
-        )
-        columns = [pa.array(words[chosen].view(np.int64)), pa.array(counts[chosen]), values.cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "n", "around"])
+        yield from _packed(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _packed(hashes: np.ndarray, sides: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each word, as short as it can be: the codes themselves for the FEW times that most words
+    occur, else their sum."""
+    order = np.argsort(hashes)
+    hashes, sides = hashes[order], sides[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    counts = np.diff(first, append=len(hashes))
+
+    def rows(chosen: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
+        lists = pa.FixedSizeBinaryArray.from_buffers(pa.binary(data.shape[1]), len(data), [None, pa.py_buffer(data)])
+        columns = [pa.array(hashes[first[chosen]].view(np.int64)), pa.array(counts[chosen]), lists.cast(pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "n", "around"])
+
+    for n in range(1, FEW + 1):
+        chosen = np.flatnonzero(counts == n)
+        if len(chosen):
+            codes = sides[first[chosen][:, None] + np.arange(n)]
+            yield rows(chosen, codes.view(np.uint8).reshape(len(chosen), 2 * n, 4)[:, :, :3])
+    many = np.flatnonzero(counts > FEW)
+    if len(many):
+        sums = _summed(np.repeat(np.arange(len(many)), counts[many]), sides[np.repeat(counts > FEW, counts)], len(many))
+        small = np.abs(sums).max(1) < 128
+        for chosen, kind in ((small, np.int8), (~small, np.int32)):
+            if chosen.any():
+                yield rows(many[chosen], sums[chosen].astype(kind))
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.diff(np.frombuffer(batch.column(2).buffers()[1], np.int32)[batch.column(2).offset :][: len(batch) + 1])
+    """The words, counts and sums of rows from ``_packed``."""
+    packed = batch.column(2)
+    offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    data, lengths = np.frombuffer(packed.buffers()[2], np.uint8), np.diff(offsets)
     sums = np.empty((len(batch), DIMENSIONS), np.int32)
-    for kind in (np.int8, np.int32):
-        chosen = lengths == DIMENSIONS * np.dtype(kind).itemsize
-        sums[chosen] = np.frombuffer(b"".join(batch.column(2).filter(pa.array(chosen)).to_pylist()), kind).reshape(-1, DIMENSIONS)
+    for length in np.unique(lengths).tolist():
+        chosen = np.flatnonzero(lengths == length)
+        values = data[offsets[chosen][:, None] + np.arange(length)]
+        if length <= 6 * FEW:
+            codes = np.zeros((len(chosen), length // 3, 4), np.uint8)
+            codes[:, :, :3] = values.reshape(len(chosen), -1, 3)
+            sums[chosen] = index_vectors(codes.view(np.uint32).ravel()).reshape(len(chosen), -1, DIMENSIONS).sum(1)
+        else:
+            sums[chosen] = values.view(np.int8 if length == DIMENSIONS else np.int32)
     return batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), sums
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words with the sums of their counts and neighbours; equal words lie side by side."""
+    words, counts, sums = (np.concatenate(column) for column in zip(*parts, strict=True))
+    first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+    return words[first], np.add.reduceat(counts, first), np.add.reduceat(sums, first, axis=0)
+
+
 def _directions(hashes: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Unit word vectors, in 127ths. Each word's own index vector stays in, so that words with like
     neighbours remain apart."""
     around = around / np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-9)
-    vectors = around + index_vectors(hashes) / np.sqrt(BLOCKS)
+    vectors = around + index_vectors(_codes(hashes)) / np.sqrt(BLOCKS)
     return np.rint(127 * vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.int8)
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vector of each word from its rows, which come one after another."""
-    held = None
+    """The vector of each word that occurs more than once, from its rows, which lie side by side."""
 
     def vectors(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        rows = [row.tobytes() for row in _directions(words, sums)]
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts), pa.array(rows, pa.binary())], ["word", "n", "vector"])
+        again = counts > 1
+        rows = pa.array([row.tobytes() for row in _directions(words[again], sums[again])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(words[again].view(np.int64)), pa.array(counts[again]), rows], ["word", "n", "vector"])
 
+    held = []
     for batch in batches:
         if len(batch):
-            words, counts, sums = _merged([*([held] if held else []), _unpacked(batch)])
-            # The last word may go on in the next batch. Rows are in signed order.
-            last = words == batch.column(0)[-1].as_py() % 2**64
-            held = (words[last], counts[last], sums[last])
-            yield vectors(words[~last], counts[~last], sums[~last])
+            # The last word may go on in the next batch.
+            merged = _merged([*held, _unpacked(batch)])
+            held = [tuple(column[-1:] for column in merged)]
+            yield vectors(*(column[:-1] for column in merged))
     if held:
-        yield vectors(*held)
+        yield vectors(*held[0])
 
 
 @dataclass
@@ -173,13 +202,17 @@ class WordVectors:
 
     def of(self, words: Words) -> np.ndarray:
         """The vector of each word of a piece."""
-        distinct, word = np.unique(words.hashes(), return_inverse=True)
+        hashes = words.hashes()
+        distinct, word = np.unique(hashes, return_inverse=True)
         found = np.zeros((len(distinct), DIMENSIONS), np.int8)
         at = np.minimum(np.searchsorted(self.words, distinct), max(len(self.words) - 1, 0))
         known = self.words[at] == distinct if len(self.words) else np.zeros(len(distinct), bool)
         found[known] = self.vectors[at[known]]
         if not known.all():
-            found[~known] = _directions(distinct[~known], _around(words, distinct, word)[~known])
+            rare = ~known[word]
+            place = np.cumsum(~known) - 1
+            around = _summed(place[word[rare]], _sides(words, hashes)[rare], int((~known).sum()))
+            found[~known] = _directions(distinct[~known], around)
         return (found.astype(np.float32) / 127)[word]
 
 
@@ -189,8 +222,8 @@ def word_vectors(documents: DataFrame, table_words: int = TABLE_WORDS) -> WordVe
     Words that occur once are left out: their neighbours are at hand wherever they are looked up.
     """
     parts = documents.select("text").mapInArrow(_neighbours, "word long, n long, around binary")
-    every = parts.repartition("word").sortWithinPartitions("word").mapInArrow(_added, "word long, n long, vector binary")
-    known = stored(every.where("n > 1"))
+    sides = parts.repartition("word").sortWithinPartitions("word")
+    known = stored(sides.mapInArrow(_added, "word long, n long, vector binary"))
     # The least count from which on the words fit the table.
     doublings = known.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
     least, total = 2**62, 0
@@ -201,7 +234,8 @@ def word_vectors(documents: DataFrame, table_words: int = TABLE_WORDS) -> WordVe
         least = 2 ** row["power"]
     table = known.where(F.col("n") >= least).select("word", "vector").toArrow()
     words = table.column("word").to_numpy().view(np.uint64)
-    vectors = np.frombuffer(b"".join(chunk.buffers()[2][: chunk.offset + len(chunk) * DIMENSIONS] for chunk in table.column("vector").chunks if len(chunk)), np.int8)
+    vectors = table.column("vector").cast(pa.binary(DIMENSIONS)).combine_chunks()
+    vectors = np.frombuffer(vectors.buffers()[1], np.int8) if len(words) else np.empty(0, np.int8)
     order = np.argsort(words)
     return WordVectors(words[order], vectors.reshape(-1, DIMENSIONS)[order])
 

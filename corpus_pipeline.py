@@ -19,8 +19,11 @@ from basketvault.plans.store import workspace_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scored = quality.score(docs, read_table(spark, folder, "labels"), 4, 2, column="_quality")
+    """Documents that the quality classifier accepts; all of them if there are no labels to learn from."""
+    judge = quality.classifier(docs, read_table(spark, folder, "labels"), 4, 2)
+    if judge is None:
+        return docs
+    scored = docs.withColumn("_quality", quality.probability(judge)("text"))
     return scored.where(F.col("_quality") >= THRESHOLD).select(*docs.columns)
 
 
