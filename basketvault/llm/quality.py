@@ -31,7 +31,8 @@ DIMENSIONS = BLOCKS * BLOCK
 TABLE_WORDS = 2_000_000
 #: Running words whose neighbours a task adds up before it passes them on, and how often a word may occur
 #: in them to be passed on with its neighbours one by one.
-TASK_WORDS, FEW = 4_000_000, 4
+TASK_WORDS, FEW = 3_000_000, 4
+PART_WORDS = 250_000
 #: Labelled rows that the network is fitted on at most.
 SAMPLE_ROWS = 20_000
 HIDDEN, EPOCHS, BATCH_ROWS, STEP = 32, 60, 256, 0.003
@@ -107,15 +108,17 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((hashes, _sides(words, hashes)))
             waiting += len(hashes)
             if waiting >= TASK_WORDS:
-                yield from _packed(*map(np.concatenate, zip(*parts, strict=True)))
-                parts, waiting = [], 0
+                yield from _packed(parts)
+                waiting = 0
     if parts:
-        yield from _packed(*map(np.concatenate, zip(*parts, strict=True)))
+        yield from _packed(parts)
 
 
-def _packed(hashes: np.ndarray, sides: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """One row for each word, as short as it can be: the codes themselves for the FEW times that most words
-    occur, else their sum."""
+    occur, else their sum. ``parts`` is emptied."""
+    hashes, sides = map(np.concatenate, zip(*parts, strict=True))
+    parts.clear()
     order = np.argsort(hashes)
     hashes, sides = hashes[order], sides[order]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
@@ -133,12 +136,16 @@ def _packed(hashes: np.ndarray, sides: np.ndarray) -> Iterator[pa.RecordBatch]:
             codes = sides[first[chosen][:, None] + np.arange(n)]
             yield rows(chosen, codes.view(np.uint8).reshape(len(chosen), 2 * n, 4)[:, :, :3])
     many = np.flatnonzero(counts > FEW)
-    if len(many):
-        sums = _summed(np.repeat(np.arange(len(many)), counts[many]), sides[np.repeat(counts > FEW, counts)], len(many))
-        small = np.abs(sums).max(1) < 128
-        for chosen, kind in ((small, np.int8), (~small, np.int32)):
-            if chosen.any():
-                yield rows(many[chosen], sums[chosen].astype(kind))
+    # A part at a time: sums take many times the room of the codes.
+    for part in np.array_split(many, max(1, len(hashes) // PART_WORDS)):
+        if len(part):
+            times = np.repeat(np.arange(len(part)), counts[part])
+            within = np.arange(len(times)) - np.repeat(np.cumsum(counts[part]) - counts[part], counts[part])
+            sums = _summed(times, sides[first[part][times] + within], len(part))
+            small = np.abs(sums).max(1) < 128
+            for chosen, kind in ((small, np.int8), (~small, np.int32)):
+                if chosen.any():
+                    yield rows(part[chosen], sums[chosen].astype(kind))
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
