@@ -10,6 +10,7 @@ one best path through the whole stretch decides.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +28,13 @@ _PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-TRIGGER = "[0-9@]"
+TRIGGER = r"(?:[0-9@]|[(\[]at[)\]])"
 #: Characters of a window, and how far apart windows begin.
 WINDOW, STRIDE = 64, 32
 #: Windows that the tagger is trained on at most.
 SAMPLE_WINDOWS = 3000
 CODES, EMBEDDING, HIDDEN = 97, 12, 16
-EPOCHS, BATCH, STEP = 8, 100, 0.01
+EPOCHS, BATCH, STEP = 16, 100, 0.01
 #: A learnt span is reported from this mean probability and length on.
 LEAST_PROBABILITY, LEAST_CHARS = 0.9, 7
 
@@ -59,7 +60,7 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text within half a window of a digit or at-sign."""
+    """The parts of a text within half a window of a digit or at-sign, also one written (at)."""
     found: list[list[int]] = []
     for match in re.finditer(f"{TRIGGER}+", text):
         start, end = max(0, match.start() - STRIDE), min(len(text), match.end() + STRIDE)
@@ -187,9 +188,35 @@ def best_paths(scores: np.ndarray, follow: np.ndarray) -> np.ndarray:
     return np.stack(path[::-1], axis=1)
 
 
+def respelled(kind: str, match: str, way: int) -> str:
+    """A match of the rules as people also write it, in one of several ways that no rule knows."""
+    if kind == "email":
+        return match.replace("@", (" (at) ", "[at]", " @ ")[way % 3])
+    if kind == "ip":
+        return match.replace(".", ("[.]", " . ")[way % 2])
+    if kind == "card":
+        digits = re.sub("[^0-9]", "", match)
+        return "./"[way % 2].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    dialled = "00" + match[1:]
+    return re.sub("[^0-9]+", "/", dialled) if way % 2 else dialled
+
+
+def _respelled_window(piece: str, tags: np.ndarray) -> tuple[str, np.ndarray]:
+    """A window with all spans that lie inside it spelled another way; the hash of the window says which."""
+    way = zlib.crc32(piece.encode("utf-8", "replace")) >> 8
+    cuts = [0, *(np.flatnonzero(np.diff(tags)) + 1).tolist(), len(piece)]
+    parts = []
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        part, tag = piece[start:end], int(tags[start]) if end > start else 0
+        if tag and start and end < len(piece):
+            part = respelled(KINDS[tag - 1], part, way)
+        parts.append((part, np.full(len(part), tag, np.uint8)))
+    return "".join(part for part, _ in parts)[:WINDOW], np.concatenate([own for _, own in parts])[:WINDOW]
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows around digits and at-signs with the rules' tags; every other phone number that
-    begins with + is rewritten with 00, as it is dialled."""
+    """Windows around digits and at-signs with the rules' tags; in every other one, chosen by its hash,
+    what the rules found is spelled another way."""
     for batch in batches:
         found, tagged = [], []
         for text in batch.column(0).to_pylist():
@@ -199,10 +226,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, end in stretches(text):
                 for at in range(start, max(start + 1, end - STRIDE), STRIDE):
                     piece, own = text[at : at + WINDOW], tags[at : at + WINDOW]
-                    plus = piece.find("+")
-                    if plus >= 0 and own[plus] == 4 and len(piece) % 2:
-                        piece = (piece[:plus] + "00" + piece[plus + 1 :])[:WINDOW]
-                        own = np.insert(own, plus, 4)[:WINDOW]
+                    if own.any() and zlib.crc32(piece.encode("utf-8", "replace")) % 2:
+                        piece, own = _respelled_window(piece, own)
                     found.append(piece)
                     tagged.append(own.tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(tagged, pa.binary())], ["piece", "tags"])
