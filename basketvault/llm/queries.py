@@ -14,8 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketvault.llm import bpe, exact_dedup, mixing, pii, quality, secrets, sharding, simhash, spotsigs, toxicity
-from basketvault.llm.common import id_value, label_fold, read_table
+from basketvault.llm import (
+    bpe,
+    centroid_trees,
+    exact_dedup,
+    fill_in_middle,
+    mixing,
+    pii,
+    quality,
+    reply_trees,
+    secrets,
+    sharding,
+    simhash,
+    spotsigs,
+    toxicity,
+)
+from basketvault.llm.common import id_value, label_fold, read_table, stored
 
 #: Scores from here on count as the label.
 THRESHOLD = 0.7
@@ -150,3 +164,60 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Each conversation of ``rows`` (conv_id, turn, role, text) in the chat template, reported by what is
+    read back from it: its turns, and the texts under the loss mask."""
+    messages = reply_trees.thread(rows, "conv_id", ["turn"])
+    written = reply_trees.conversations(messages)
+    read = reply_trees.read_back()("conversation", "loss")
+    turns = F.transform("read.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.array_join("read.learnt", "")
+    return written.withColumn("read", read).select(
+        F.col("root_id.conv_id").alias("conv_id"),
+        F.size("read.turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"),
+        F.sha2(learnt.cast("binary"), 256).alias("loss_sha256"),
+        F.length("conversation").cast("long").alias("formatted_chars"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for each vector after three rounds, with its squared distance and the
+    sums of these over its cluster and over all."""
+    assigned, centroids = centroid_trees.cluster(read_table(spark, folder, "embeddings"), k=16, rounds=3)
+    assigned = stored(assigned)
+    # One row for each centroid.
+    sums = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = [
+        (i, sums[i], sum(sums.values()), _sha256(",".join(map(str, centroid)).encode()))
+        for i, centroid in enumerate(centroids.tolist())
+        if i in sums
+    ]
+    schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    return assigned.join(F.broadcast(spark.createDataFrame(clusters, schema)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, with digests of the arranged text and of the text restored from it."""
+    arranged = fill_in_middle.arrange(read_table(spark, folder, "documents"))
+    output = arranged.withColumn("output", fill_in_middle.written(F.col("text"), F.col("pieces")))
+
+    def chars(part: str) -> Column:
+        """Length of the piece after the sentinel of ``part``; null where there is none."""
+        places = {name: order.index(part) for name, order in fill_in_middle.ORDERS.items()}
+        return F.coalesce(*[F.when(F.col("form") == name, F.col("pieces")[at]["length"]) for name, at in places.items()])
+
+    return output.select(
+        "doc_id",
+        F.col("lines").alias("n"),
+        "form",
+        chars("prefix").cast("long").alias("prefix_chars"),
+        chars("middle").cast("long").alias("middle_chars"),
+        fill_in_middle.digest("text", "pieces").alias("output_sha256"),
+        fill_in_middle.digest("output", fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
