@@ -32,14 +32,16 @@ DELIVERY_KINDS = {
 }
 
 
-def delivery_times(updates: DataFrame) -> list:
-    """The distinct load times of the deliveries in an update table, in arrival order."""
-    rows = updates.filter(F.col("received_at").isNotNull()).select("received_at").distinct().orderBy("received_at")
-    return [r["received_at"] for r in rows.collect()]
+def delivery_sizes(updates: DataFrame) -> list[tuple]:
+    """The load time and the number of rows of each delivery in an update table, in arrival order."""
+    rows = updates.filter(F.col("received_at").isNotNull()).groupBy("received_at").count().orderBy("received_at")
+    return [(r["received_at"], r["count"]) for r in rows.collect()]
 
 
-def delivery_batch_id(received_at, label: str) -> str:
-    return f"{received_at.strftime('%Y%m%dT%H%M%S%f')}_{label}"
+def delivery_batch_id(received_at, label: str, rows: int) -> str:
+    """Names a delivery by its rows too: if more of them arrive later, it is loaded again, which stores
+    only what the vault lacks."""
+    return f"{received_at.strftime('%Y%m%dT%H%M%S%f')}_{label}_{rows}"
 
 
 def _part_name(batches: list[str]) -> str:
@@ -56,9 +58,11 @@ def load_deliveries(
     kind: str,
     per_pass: int | None = None,
     on_part: Callable[[str], None] | None = None,
+    tables: list[str] | None = None,
 ) -> list[str]:
     """Load every pending delivery of ``updates`` (``product_updates`` or ``order_updates``)
-    in ``received_at`` order; deliveries already loaded are skipped. Returns the batch ids.
+    in ``received_at`` order into the vault tables it feeds (or the named ones); deliveries already
+    loaded are skipped. Returns the batch ids.
 
     Pending deliveries are folded into passes of ``per_pass`` deliveries (all in one pass by
     default). A pass gives every row the business date and load time of the earliest delivery
@@ -66,18 +70,18 @@ def load_deliveries(
     and shuffles the stored vault once per pass instead of once per delivery. After a pass its
     deliveries are marked loaded in arrival order.
     """
-    label, stage_name, tables = DELIVERY_KINDS[kind]
+    label, stage_name, fed = DELIVERY_KINDS[kind]
     staged_all = stage_deliveries(updates, label)
-    times = delivery_times(updates)
-    batches = [delivery_batch_id(t, label) for t in times]
-    pending = [(t, b) for t, b in zip(times, batches) if not warehouse.batch_loaded(b)]
+    deliveries = [(t, delivery_batch_id(t, label, n)) for t, n in delivery_sizes(updates)]
+    loaded = set(warehouse.loaded_batches())
+    pending = [(t, b) for t, b in deliveries if b not in loaded]
     step = per_pass or max(1, len(pending))
     for start in range(0, len(pending), step):
         chunk = pending[start:start + step]
         part = _part_name([b for _, b in chunk])
         staged = staged_all.filter(F.col("load_timestamp").isin([t for t, _ in chunk]))
-        load_batch(warehouse, {stage_name: staged}, part, tables, covers=[b for _, b in chunk], on_part=on_part)
-    return batches
+        load_batch(warehouse, {stage_name: staged}, part, tables or fed, covers=[b for _, b in chunk], on_part=on_part)
+    return [b for _, b in deliveries]
 
 
 def load_all_deliveries(warehouse: Warehouse, source_dir: str, kinds=("product_updates", "order_updates")) -> None:
@@ -90,8 +94,8 @@ def load_all_deliveries(warehouse: Warehouse, source_dir: str, kinds=("product_u
 def delivered_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse that keeps the base files and every later delivery of ``source_dir``.
 
-    It lasts as long as the folder: deliveries that arrive between two runs are appended. A
-    delivery is known by its load time and is complete when it arrives.
+    It lasts as long as the folder: deliveries that arrive between two runs are appended, and so are
+    rows that arrive late under the load time of an earlier one.
     """
     root = f"{workspace_root(spark)}/delivered-{folder_key(spark, source_dir)}"
     with root_lock(root):

@@ -16,10 +16,10 @@ from basketvault.functions import hashing
 from basketvault.operators import analytics, marts, prediction, quality, reports, validation
 from basketvault.operators import vault as vault_ops
 from basketvault.operators.staging import LoadContext, stage, stage_deliveries
-from basketvault.plans import build, deliveries, flows
-from basketvault.plans.loading import load_base
+from basketvault.plans import build, daily, deliveries, flows
+from basketvault.plans.loading import load_base, load_batch, staged_base
 from basketvault.plans.model import STAGES, VAULT
-from basketvault.plans.store import Warehouse, root_lock
+from basketvault.plans.store import Warehouse, folder_key, root_lock, workspace_root
 from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse, fresh_warehouse
 from basketvault.sources.readers import read_source
 from basketvault.streaming import streams
@@ -303,6 +303,28 @@ def fct_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivered_core(spark, source_dir)["fct_order_products"]
 
 
+def daily_vault_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each daily run appended to each vault table, and how many rows the table held then. The vault
+    lasts: days received since the last call are run, those that ran before append nothing."""
+    warehouse = Warehouse(spark, f"{workspace_root(spark)}/daily-{folder_key(spark, source_dir)}")
+    with root_lock(warehouse.root):
+        daily.run_days(warehouse, source_dir)
+    return daily.run_log(warehouse)
+
+
+def vault_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order attribute satellite after every order delivery was appended on its own and all these
+    parts were then replaced by one snapshot. The vault lasts: the next run appends only later deliveries."""
+    table = "sat_order_details"
+    warehouse = Warehouse(spark, f"{workspace_root(spark)}/compacted-{folder_key(spark, source_dir)}")
+    with root_lock(warehouse.root):
+        load_batch(warehouse, staged_base(spark, source_dir, BASE_CONTEXT, ["stg_orders"]), BASE_CONTEXT.batch_id(), [table])
+        updates = read_source(spark, source_dir, "order_updates")
+        deliveries.load_deliveries(warehouse, updates, "order_updates", per_pass=1, tables=[table])
+        warehouse.compact(table, VAULT[table].schema())
+    return warehouse.vault_table_or_empty(table, VAULT[table].schema())
+
+
 def vault_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the base delivery, load the same tables again a day later, and report each vault
     table's rows and how many of them the first load wrote. A replay appends nothing."""
@@ -329,7 +351,7 @@ def vault_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
     warehouse = fresh_warehouse(spark, "restart")
     updates = read_source(spark, source_dir, "product_updates")
-    per_pass = max(1, len(deliveries.delivery_times(updates)) // 3)
+    per_pass = max(1, len(deliveries.delivery_sizes(updates)) // 3)
     deliveries.load_with_cancellation(warehouse, source_dir, "product_updates", per_pass)
     deliveries.load_all_deliveries(warehouse, source_dir, kinds=("product_updates",))
     return warehouse.vault_table_or_empty("sat_product_details", VAULT["sat_product_details"].schema())
@@ -487,9 +509,10 @@ def sink_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     appended: keys the hub lacked, stamped with the delivery that first brought them."""
 
     warehouse = fresh_warehouse(spark, "incremental")
-    load_base(warehouse, source_dir, BASE_CONTEXT)
+    load_batch(warehouse, staged_base(spark, source_dir, BASE_CONTEXT, ["stg_orders"]), "base", ["hub_order"])
     before = warehouse.part_paths("hub_order")
-    deliveries.load_deliveries(warehouse, read_source(spark, source_dir, "order_updates"), "order_updates")
+    updates = read_source(spark, source_dir, "order_updates")
+    deliveries.load_deliveries(warehouse, updates, "order_updates", tables=["hub_order"])
     added = [p for p in warehouse.part_paths("hub_order") if p not in before]
     schema = VAULT["hub_order"].schema()
     return spark.read.schema(schema).parquet(*added) if added else spark.createDataFrame([], schema)

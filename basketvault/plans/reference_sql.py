@@ -490,6 +490,30 @@ CURRENT_PRODUCTS_AFTER_BATCHES_SQL = _with("SELECT * FROM d_products", delivered
 CURRENT_ORDERS_AFTER_BATCHES_SQL = _with("SELECT * FROM d_orders", delivered=True)
 FCT_AFTER_BATCHES_SQL = _with("SELECT * FROM fact", delivered=True)
 
+VAULT_COMPACTION_SQL = ORDER_BATCH_LOAD_SQL
+
+# Every delivery dated by the day it was received; run 0 is the base delivery.
+DAILY_VAULT_RUNS_SQL = _with(
+    ", days AS (SELECT DATE '2024-01-01' AS run_date UNION SELECT received_at::DATE FROM product_updates "
+    "UNION SELECT received_at::DATE FROM order_updates), "
+    "runs AS (SELECT row_number() OVER (ORDER BY run_date) - 1 AS run_number, run_date FROM days), "
+    "stored AS (" + " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, {day} AS run_date FROM {cte}" for name, cte, day in (
+            ("hub_aisle", "v_hub_aisle", "load_timestamp::DATE"), ("hub_department", "v_hub_department", "load_timestamp::DATE"),
+            ("hub_product", "v_hub_product", "load_timestamp::DATE"), ("hub_order", "v_hub_order", "load_timestamp::DATE"),
+            ("hub_user", "v_hub_user", "load_timestamp::DATE"), ("link_order_user", "v_link_order_user", "load_timestamp::DATE"),
+            ("link_order_product", "v_link_order_product", _DATE), ("link_product_aisle", "v_link_product_aisle", "load_timestamp::DATE"),
+            ("link_product_department", "v_link_product_department", "load_timestamp::DATE"),
+            ("sat_aisle_details", "v_sat_aisle", "load_timestamp::DATE"), ("sat_department_details", "v_sat_department", "load_timestamp::DATE"),
+            ("sat_product_details", "v_sat_product", "load_timestamp::DATE"), ("sat_order_details", "v_sat_order", "load_timestamp::DATE"),
+            ("sat_order_product_details", "v_sat_line", "load_timestamp::DATE"),
+        )
+    ) + "), per_run AS (SELECT run_number, run_date, t.table_name, count(s.table_name) AS rows_appended "
+    "FROM runs CROSS JOIN (SELECT DISTINCT table_name FROM stored) t LEFT JOIN stored s USING (table_name, run_date) GROUP BY ALL) "
+    "SELECT *, sum(rows_appended) OVER (PARTITION BY table_name ORDER BY run_number)::BIGINT AS row_count FROM per_run",
+    delivered=True,
+).replace("CAST(received_at AS TIMESTAMP)", "date_trunc('day', received_at)")
+
 VAULT_REPLAY_SQL = _with(" UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) AS first_load_rows FROM {cte}"
     for name, cte in (

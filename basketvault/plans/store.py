@@ -3,15 +3,18 @@
 Layout under one root folder::
 
     vault/<table>/<part>/<attempt>/     append-only parts; <part> names the batch that added them
+    vault/<table>/_snapshots/<version>/ the rows of many parts in one; ``_replaces`` in it lists these
     vault/_batches/<batch>/             an empty marker folder per fully loaded batch
     marts/<table>/<version>/            each build writes a new version; the newest committed one is current
 
-A part or version counts only once Spark has written its ``_SUCCESS`` marker, so a job killed
-while writing leaves an attempt folder that readers never see; a rerun writes a fresh attempt
-and nothing is deleted. A vault table only grows: a batch's part is written once, and a batch
-marker is written after every table of the batch is committed. Plain Parquet has no merge, so
-append-only parts plus the loaders' anti-join give the vault's insert-only merge. One writer
-per warehouse is assumed.
+A part, snapshot or version is committed once Spark has written its ``_SUCCESS`` marker, so a job
+killed while writing leaves a folder that nothing reads; a rerun writes a fresh one and nothing is
+deleted. A vault table only grows: a batch's part is written once, and a batch marker is written after
+every table of the batch is committed. Readers see the parts of marked batches only; loaders compare
+new rows with every committed part, so a batch started again stores nothing twice. The newest
+snapshot stands for the parts it lists, which stay on disk for readers that opened them before. Plain
+Parquet has no merge, so append-only parts plus the loaders' anti-join give the vault's insert-only
+merge. One writer per warehouse is assumed.
 
 All file-system access goes through Hadoop's FileSystem API, so the root may be any folder
 the cluster shares (HDFS, an object store, a network mount).
@@ -64,6 +67,20 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        out = self._fs(path).create(self._path(path))
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def stamp(self, path: str) -> tuple[int, int, int]:
         """Bytes and files under ``path`` (a file or a folder of files), and when it changed."""
         held = self._fs(path).getContentSummary(self._path(path))
@@ -126,14 +143,34 @@ class Warehouse:
                 return candidate
         return None
 
-    def part_paths(self, table: str) -> list[str]:
-        base = f"{self.root}/vault/{table}"
-        found = [self._committed(f"{base}/{part}") for part in self.fs.list_dirs(base)]
-        return [p for p in found if p]
+    def _snapshot(self, table: str) -> tuple[str | None, set[str]]:
+        """The folder of the newest committed snapshot and the parts it stands for."""
+        base = f"{self.root}/vault/{table}/_snapshots"
+        for version in reversed(self.fs.list_dirs(base)):
+            if self.fs.exists(f"{base}/{version}/_SUCCESS"):
+                return f"{base}/{version}", set(self.fs.read_text(f"{base}/{version}/_replaces").split("\n"))
+        return None, set()
 
-    def vault_table(self, table: str, schema: T.StructType) -> DataFrame | None:
-        """The committed rows of a vault table, or None before its first load."""
-        paths = self.part_paths(table)
+    def _parts(self, table: str, unfinished: bool) -> tuple[str | None, set[str], dict[str, str]]:
+        """The snapshot, what it replaces, and the other committed parts with their folders; those of
+        unfinished batches only if asked for."""
+        base = f"{self.root}/vault/{table}"
+        snapshot, replaced = self._snapshot(table)
+        names = [p for p in self.fs.list_dirs(base) if not p.startswith("_") and p not in replaced]
+        if not unfinished:
+            finished = set(self.loaded_batches())
+            names = [p for p in names if p in finished]
+        found = {p: self._committed(f"{base}/{p}") for p in names}
+        return snapshot, replaced, {p: folder for p, folder in found.items() if folder}
+
+    def part_paths(self, table: str, unfinished: bool = False) -> list[str]:
+        snapshot, _, parts = self._parts(table, unfinished)
+        return [*([snapshot] if snapshot else []), *parts.values()]
+
+    def vault_table(self, table: str, schema: T.StructType, unfinished: bool = False) -> DataFrame | None:
+        """The rows of a vault table that finished batches brought, or None before the first; with
+        ``unfinished``, those of every committed part."""
+        paths = self.part_paths(table, unfinished)
         if not paths:
             return None
         return self.spark.read.schema(schema).parquet(*paths)
@@ -142,6 +179,22 @@ class Warehouse:
         found = self.vault_table(table, schema)
         return found if found is not None else self.spark.createDataFrame([], schema)
 
+    def compact(self, table: str, schema: T.StructType) -> bool:
+        """Put one snapshot in place of the table's finished parts; False if there are fewer than two.
+
+        Readers see the parts until the snapshot is committed, in one step, and the snapshot from then on.
+        Its rows are the same, whatever batch they came from; parts of unfinished batches stay apart.
+        """
+        snapshot, replaced, parts = self._parts(table, unfinished=False)
+        paths = [*([snapshot] if snapshot else []), *parts.values()]
+        if len(paths) < 2:
+            return False
+        target = f"{self.root}/vault/{table}/_snapshots/{_new_attempt()}"
+        self.fs.write_text(f"{target}/_replaces", "\n".join(sorted(replaced | set(parts))))
+        # The folder exists by now, so Spark must append to it.
+        self.spark.read.schema(schema).parquet(*paths).write.mode("append").parquet(target)
+        return True
+
     def part_path(self, table: str, part: str) -> str:
         """Where the committed attempt of a part lies; raises if the part is not committed."""
         found = self._committed(f"{self.root}/vault/{table}/{part}")
@@ -150,7 +203,7 @@ class Warehouse:
         return found
 
     def has_part(self, table: str, part: str) -> bool:
-        return self._committed(f"{self.root}/vault/{table}/{part}") is not None
+        return self._committed(f"{self.root}/vault/{table}/{part}") is not None or part in self._snapshot(table)[1]
 
     def append_part(self, table: str, part: str, rows: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Store ``rows`` as the table's part for ``part``, unless that part is committed."""

@@ -56,7 +56,18 @@ def test_later_run_appends_only_what_is_new(spark, folder):
     assert orders.where(orders.order_id.isin(10**12, changed)).count() == 2
 
 
-def test_a_job_loads_only_the_tables_it_reads(spark, folder):
+def stored_tables(warehouse):
+    return [t for t in warehouse.fs.list_dirs(f"{warehouse.root}/vault") if not t.startswith("_")]
+
+
+def test_a_job_loads_only_the_tables_of_the_files_it_reads(spark, folder):
     jobs.hub_aisle(spark, folder)
-    warehouse = base_warehouse(spark, folder, ["hub_aisle"])
-    assert warehouse.fs.list_dirs(f"{warehouse.root}/vault") == ["hub_aisle"]
+    assert stored_tables(base_warehouse(spark, folder, ["hub_aisle"])) == ["hub_aisle", "sat_aisle_details"]
+
+
+def test_dates_do_not_depend_on_which_table_is_asked_for_first(spark, folder):
+    jobs.hub_order(spark, folder)
+    change_orders(folder)
+    # Never asked for before the change, and yet the old rows keep their first date.
+    sat = jobs.stored_vault_table(spark, folder, "sat_order_details", LATER)
+    assert by_load_time(sat)[NEXT] == 2
