@@ -397,37 +397,42 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streams ---------------------------------------------------------------------------------
 
+def stream_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+    """The warehouse of one stream over ``source_dir``. It lasts, and so does the stream's checkpoint."""
+    return Warehouse(spark, f"{workspace_root(spark)}/stream-{label}-{folder_key(spark, source_dir)}")
+
+
 def stream_order_lines_vault(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream both line tables into the order-product link and its satellite; return the
     satellite once every available line is processed."""
-
-    warehouse = fresh_warehouse(spark, "stream-lines")
-    streams.stream_lines_into_vault(warehouse, source_dir, streams.arrival_context)
+    warehouse = stream_warehouse(spark, source_dir, "lines")
+    with root_lock(warehouse.root):
+        streams.stream_lines_into_vault(warehouse, source_dir)
     spec = VAULT["sat_order_product_details"]
     return warehouse.vault_table_or_empty(spec.name, spec.schema())
 
 
 def stream_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-order summaries kept current while order lines stream in."""
-
-    warehouse = fresh_warehouse(spark, "stream-overview")
-    streams.order_overview_stream(warehouse, source_dir)
+    warehouse = stream_warehouse(spark, source_dir, "overview")
+    with root_lock(warehouse.root):
+        streams.order_overview_stream(warehouse, source_dir)
     return streams.current_order_overview(warehouse)
 
 
 def stream_product_reorder_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product line, reorder and distinct-order counters kept current while lines stream in."""
-
-    warehouse = fresh_warehouse(spark, "stream-counters")
-    streams.product_counter_stream(warehouse, source_dir)
+    warehouse = stream_warehouse(spark, source_dir, "counters")
+    with root_lock(warehouse.root):
+        streams.product_counter_stream(warehouse, source_dir)
     return streams.product_reorder_counts(warehouse)
 
 
 def stream_order_updates_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the base orders, stream the order deliveries in, and return the order satellite."""
-
-    warehouse = fresh_warehouse(spark, "stream-order-updates")
-    streams.order_updates_stream(warehouse, source_dir)
+    warehouse = stream_warehouse(spark, source_dir, "order-updates")
+    with root_lock(warehouse.root):
+        streams.order_updates_stream(warehouse, source_dir)
     spec = VAULT["sat_order_details"]
     return warehouse.vault_table_or_empty(spec.name, spec.schema())
 

@@ -1,16 +1,18 @@
 """Structured Streaming jobs: continuous vault loads and continuously updated summaries.
 
-Every stream reads Parquet files as they land (a file source, so offsets are replayable) and
-handles each micro-batch in ``foreachBatch`` with the same loaders and reports the batch jobs
-use. Each micro-batch's output is committed as a part named after its batch id; a batch that
-is retried after a failure finds its committed parts and appends nothing twice, and the
-stream's checkpoint records which offsets each batch covered. Results therefore do not depend
-on how rows are split into micro-batches, on repeats across them, or on restarts.
+Every stream reads Parquet files as they land, so its offsets can be replayed. What must be remembered across
+micro-batches lies in Spark's state store, next to the offsets in the stream's checkpoint; the session's
+``spark.sql.streaming.stateStore.providerClass`` decides where it is held (``basketvault.session`` names one
+that isn't bound by memory). A warehouse that lasts keeps the checkpoint too: a stream that was stopped goes on
+where it was. Output is committed in parts named after the micro-batch, so one that is repeated
+after a failure adds nothing twice. Results don't depend on how rows are split into micro-batches, on repeats
+across them, or on restarts.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,224 +20,165 @@ from pyspark.sql import types as T
 
 from basketvault.operators import marts, reports
 from basketvault.operators.staging import LoadContext, stage, stage_deliveries
-from basketvault.operators.vault import last_by, new_rows
+from basketvault.operators.vault import last_by
 from basketvault.plans.loading import load_batch, staged_base, vault_tables
-from basketvault.plans.model import LINE_TABLES, ORDER_TABLES, STAGES, VAULT
+from basketvault.plans.model import ORDER_TABLES, STAGES, VAULT
 from basketvault.plans.store import Warehouse
-from basketvault.sources.readers import table_path
+from basketvault.plans.workspace import BASE_CONTEXT
+from basketvault.sources.readers import check_files, table_path
 from basketvault.sources.schemas import ORDER_LINES, ORDER_UPDATES
 
-# Hash buckets of the order id in the overview stream's line store.
-ORDER_BUCKETS = 64
-
+#: Most new files in one micro-batch.
+FILES_PER_TRIGGER = 1000
 LINE_SOURCES = {"stg_order_products_prior": "order_products_prior", "stg_order_products_train": "order_products_train"}
+LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
 
-def line_streams(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> dict[str, DataFrame]:
-    """The two line tables as streams of appended rows, keyed by their staging view."""
-    return {
-        view: spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_path(source_dir, raw).replace(".parquet", "*.parquet"))
+def file_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
+    """Raw table ``name`` as a stream of appended rows: ``<name>.parquet`` (a file, or a folder that files are added to)
+    and further files ``<name>-part*.parquet``. Files that are there already must have the declared columns."""
+    files = table_path(source_dir, name).removesuffix(".parquet") + "{,-part*}.parquet"
+    check_files(spark, files, schema, name)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(files)
+
+
+def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
+    """Both line tables as one stream; ``view`` names the staging view of each row."""
+    prior, train = (
+        file_stream(spark, source_dir, raw, ORDER_LINES, files_per_trigger).withColumn("view", F.lit(view))
         for view, raw in LINE_SOURCES.items()
-    }
+    )
+    return prior.unionByName(train)
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, micro-batch by micro-batch, then stop."""
     query = (
-        stream.writeStream.queryName(name).foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler).outputMode(mode)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
-def _tagged_lines(streams: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for view, df in streams.items():
-        tagged = df.withColumn("_view", F.lit(view))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
-
-
-def _staged_lines(batch: DataFrame, context: LoadContext) -> dict[str, DataFrame]:
-    out = {}
-    for view in LINE_SOURCES:
-        spec = STAGES[view]
-        rows = batch.filter(F.col("_view") == view).drop("_view")
-        out[view] = stage(rows, spec.label, context, spec.keys)
-    return out
-
-
-def stream_lines_into_vault(warehouse: Warehouse, source_dir: str, context_for_batch: Callable[[int], LoadContext]) -> None:
-    """Load streamed order lines into ``link_order_product`` and its satellite."""
-    spark = warehouse.spark
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = _staged_lines(batch, context_for_batch(batch_id))
-        load_batch(warehouse, staged, f"lines-{batch_id:012d}", LINE_TABLES)
-
-    run_to_end(_tagged_lines(line_streams(spark, source_dir)), handle, f"{warehouse.root}/_checkpoints/lines", "lines_vault")
+def _staged_lines(lines: DataFrame, context: LoadContext) -> dict[str, DataFrame]:
+    return {
+        view: stage(lines.filter(F.col("view") == view).select(*LINE_COLUMNS), STAGES[view].label, context, STAGES[view].keys)
+        for view in LINE_SOURCES
+    }
 
 
-def arrival_context(batch_id: int) -> LoadContext:
-    """Lines stamped with the time their micro-batch is processed, on the base business date."""
-    import datetime as dt
+def stream_lines_into_vault(warehouse: Warehouse, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Load streamed order lines into ``link_order_product`` and its satellite.
 
-    now = dt.datetime.now().replace(microsecond=0)
-    return LoadContext("20240101", now.strftime("%Y-%m-%d %H:%M:%S"), "raw")
+    Each table has a stream of its own, whose state knows the keys that passed: a micro-batch holds only
+    lines the table lacks, and the stored table isn't read to find them.
+    """
+    for table, key in (("link_order_product", LINE_COLUMNS[:2]), ("sat_order_product_details", LINE_COLUMNS)):
+
+        def handle(batch: DataFrame, batch_id: int, table: str = table) -> None:
+            part = f"lines-{table}-{batch_id:012d}"
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            context = LoadContext(BASE_CONTEXT.target_date, now.strftime("%Y-%m-%d %H:%M:%S"), BASE_CONTEXT.source_name)
+            warehouse.append_part(table, part, VAULT[table].new_rows(_staged_lines(batch, context), None))
+            warehouse.mark_batch(part)
+
+        unseen = line_stream(warehouse.spark, source_dir, files_per_trigger).dropDuplicates(key)
+        run_to_end(unseen, handle, f"{warehouse.root}/_checkpoints/{table}")
+
+
+def _overview_dimensions(warehouse: Warehouse, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The order and product dimensions that lines are joined to, built once."""
+    if warehouse.mart("dim_orders") is None or warehouse.mart("dim_products") is None:
+        views = ["stg_aisles", "stg_departments", "stg_products", "stg_orders"]
+        load_batch(warehouse, staged_base(warehouse.spark, source_dir, BASE_CONTEXT, views), "static")
+        vault = vault_tables(warehouse)
+        products = marts.dim_products(
+            vault["hub_product"], vault["sat_product_details"], vault["link_product_aisle"], vault["link_product_department"],
+            marts.dim_aisles(vault["hub_aisle"], vault["sat_aisle_details"]),
+            marts.dim_departments(vault["hub_department"], vault["sat_department_details"]),
+        )
+        warehouse.write_mart("dim_products", products)
+        orders = marts.dim_orders(vault["hub_order"], vault["sat_order_details"], vault["link_order_user"], vault["hub_user"])
+        warehouse.write_mart("dim_orders", orders)
+    return warehouse.mart("dim_orders"), warehouse.mart("dim_products")
 
 
-def order_overview_stream(warehouse: Warehouse, source_dir: str) -> None:
-    """Keep per-order summaries current while lines stream in.
+def order_overview_stream(warehouse: Warehouse, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Keep per-order summaries current while lines stream in; orders and catalogue are static.
 
-    Orders and the catalogue are static: they are loaded into the vault once and their
-    dimensions built before the stream starts. Lines are kept in the stream's own line store,
-    partitioned by a hash bucket of the order id. Each micro-batch reads only the buckets it
-    touched, loads the touched orders' lines into a link and satellite as one base delivery
-    (same business date and load time, so a line's current payload is the one the batch build
-    would pick), and recomputes those orders' summaries with the batch report; the summaries
-    are appended under the batch id and the newest per order is current.
+    The state holds each order's distinct lines, a basket at most. A micro-batch receives the whole baskets of the
+    orders it touched and no others, and summarises them with the batch report. The newest summary of an order counts.
     """
-    from basketvault.plans.workspace import BASE_CONTEXT
-
-    spark = warehouse.spark
-    static = staged_base(spark, source_dir, BASE_CONTEXT, ["stg_aisles", "stg_departments", "stg_products", "stg_orders"])
-    load_batch(warehouse, static, "static", covers=["static"])
-    vault = vault_tables(warehouse)
-    aisles = warehouse.write_mart("dim_aisles", marts.dim_aisles(vault["hub_aisle"], vault["sat_aisle_details"]))
-    departments = warehouse.write_mart(
-        "dim_departments", marts.dim_departments(vault["hub_department"], vault["sat_department_details"])
-    )
-    products = warehouse.write_mart("dim_products", marts.dim_products(
-        vault["hub_product"], vault["sat_product_details"], vault["link_product_aisle"],
-        vault["link_product_department"], aisles, departments,
-    ))
-    orders = warehouse.write_mart("dim_orders", marts.dim_orders(
-        vault["hub_order"], vault["sat_order_details"], vault["link_order_user"], vault["hub_user"]
-    ))
+    orders, products = _overview_dimensions(warehouse, source_dir)
+    lines = line_stream(warehouse.spark, source_dir, files_per_trigger).filter("order_id IS NOT NULL AND product_id IS NOT NULL")
+    baskets = lines.groupBy("order_id").agg(F.collect_set(F.struct(*LINE_COLUMNS[1:], "view")).alias("lines"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = f"lines-{batch_id:012d}"
-        rows = batch.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).withColumn(
-            "_bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS))
-        )
-        # One file per bucket and micro-batch: the micro-batch is shuffled by bucket first.
-        warehouse.append_part("overview_lines", part, rows.repartition("_bucket"), partition_by=["_bucket"])
-        if warehouse.has_part("order_overview_log", part):
-            return
-        # The buckets a micro-batch touched: at most ORDER_BUCKETS small numbers.
-        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if not buckets:
-            return
-        stored = spark.read.schema(_TAGGED_LINES).parquet(*_bucket_paths(warehouse, "overview_lines", buckets))
-        touched = rows.select("order_id").distinct()
-        lines = stored.join(touched, "order_id", "left_semi")
-        staged = _staged_lines(lines, BASE_CONTEXT)
-        links = VAULT["link_order_product"].new_rows(staged, None)
-        line_rows = VAULT["sat_order_product_details"].new_rows(staged, None)
-        fact = marts.fct_order_products(links, line_rows, orders, products)
+        part = f"overview-{batch_id:012d}"
+        # Read twice below; a basket's lines are few.
+        staged = _staged_lines(batch.select("order_id", F.inline("lines")), BASE_CONTEXT)
+        tables = [VAULT[t].new_rows(staged, None) for t in ("link_order_product", "sat_order_product_details")]
+        touched = orders.join(batch.select("order_id"), "order_id", "left_semi")
+        fact = marts.fct_order_products(*tables, touched, products)
         summary = reports.rpt_order_overview(fact).withColumn("_batch", F.lit(batch_id))
         warehouse.append_part("order_overview_log", part, summary)
+        warehouse.mark_batch(part)
 
-    run_to_end(_tagged_lines(line_streams(spark, source_dir)), handle, f"{warehouse.root}/_checkpoints/overview", "overview")
-
-
-_TAGGED_LINES = T.StructType(ORDER_LINES.fields + [T.StructField("_view", T.StringType())])
-
-
-def _bucket_paths(warehouse: Warehouse, table: str, buckets: list[int], parts: list[str] | None = None) -> list[str]:
-    """The folders of the given buckets in the committed parts (all, or the named ones) of a
-    table written with ``partitionBy("_bucket")``."""
-    wanted = {f"_bucket={b}" for b in buckets}
-    roots = [warehouse.part_path(table, p) for p in parts] if parts else warehouse.part_paths(table)
-    return [f"{root}/{folder}" for root in roots for folder in warehouse.fs.list_dirs(root) if folder in wanted]
+    run_to_end(baskets, handle, f"{warehouse.root}/_checkpoints/overview", "update")
 
 
 def current_order_overview(warehouse: Warehouse) -> DataFrame:
     """The newest summary of each (order, user) written by the overview stream."""
-    paths = warehouse.part_paths("order_overview_log")
-    log = warehouse.spark.read.parquet(*paths)
+    log = warehouse.spark.read.parquet(*warehouse.part_paths("order_overview_log"))
     columns = [c for c in log.columns if c != "_batch"]
     keys = ["order_id", "user_id"]
     latest = last_by(log, keys, ["_batch"], [c for c in columns if c not in keys])
     return latest.select(*columns)
 
 
-# Hash buckets of (product, order) in the counter stream's pair table.
-PAIR_BUCKETS = 64
+def product_counter_stream(warehouse: Warehouse, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Count lines per product, order and reorder flag while they stream in.
 
-PAIR_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("order_id", T.LongType())])
-
-
-def product_counter_stream(warehouse: Warehouse, source_dir: str) -> None:
-    """Count lines, reorders and distinct orders per product while lines stream in.
-
-    Per micro-batch: (product, order) pairs not seen before are appended to a pair table, kept
-    in hash buckets of the pair, after an anti-join against only the buckets the micro-batch
-    touched; per-product deltas (lines, reorders, first-time lines, newly seen orders) are
-    appended to a counter log. Both are partial aggregates; a hot product never gathers its
-    orders in one task. A retried batch whose pairs were committed reads them back instead of
-    comparing them with themselves.
+    The counts are the stream's state itself, spread by product and order: a hot product never gathers
+    its orders in one task. ``product_reorder_counts`` reads them.
     """
-    spark = warehouse.spark
+    counts = line_stream(warehouse.spark, source_dir, files_per_trigger).groupBy("product_id", "order_id", "reordered").count()
+    query = (
+        counts.writeStream.format("noop").outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/counters").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        part = f"lines-{batch_id:012d}"
-        if warehouse.has_part("product_counter_log", part):
-            return
-        pairs = (
-            batch.filter(F.col("order_id").isNotNull()).select("product_id", "order_id").distinct()
-            .withColumn("_bucket", F.pmod(F.xxhash64("product_id", "order_id"), F.lit(PAIR_BUCKETS)))
-        )
-        buckets = [r[0] for r in pairs.select("_bucket").distinct().collect()]
-        if not warehouse.has_part("product_order_pairs", part):
-            paths = _bucket_paths(warehouse, "product_order_pairs", buckets)
-            seen = spark.read.schema(PAIR_SCHEMA).parquet(*paths) if paths else None
-            fresh = new_rows(pairs, seen, ["product_id", "order_id"])
-            warehouse.append_part("product_order_pairs", part, fresh.repartition("_bucket"), partition_by=["_bucket"])
-        own = _bucket_paths(warehouse, "product_order_pairs", buckets, parts=[part])
-        fresh = spark.read.schema(PAIR_SCHEMA).parquet(*own) if own else spark.createDataFrame([], PAIR_SCHEMA)
-        line_deltas = batch.groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_if(F.coalesce(F.col("reordered") == 1, F.lit(False))).alias("reordered_line_count"),
-            F.count_if(F.coalesce(F.col("reordered") == 0, F.lit(False))).alias("first_time_line_count"),
-        )
-        order_deltas = fresh.groupBy("product_id").agg(F.count(F.lit(1)).alias("order_count"))
-        deltas = line_deltas.join(order_deltas, "product_id", "full").fillna(0)
-        warehouse.append_part("product_counter_log", part, deltas)
 
-    run_to_end(_tagged_lines(line_streams(spark, source_dir)), handle, f"{warehouse.root}/_checkpoints/counters", "counters")
+def product_reorder_counts(warehouse: Warehouse) -> DataFrame:
+    """Current per-product counters, from the state of the counter stream."""
+    state = warehouse.spark.read.format("statestore").load(f"{warehouse.root}/_checkpoints/counters")
+    counts = state.select("key.*", F.col("value.count").alias("n"))
 
+    def lines_with(flag: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("reordered") == flag, F.col("n"))), F.lit(0))
 
-def product_reorder_counts(warehouse: Warehouse) -> DataFrame:
-    """Current per-product counters, summed from the counter log."""
-    log = warehouse.spark.read.parquet(*warehouse.part_paths("product_counter_log"))
-    totals = log.groupBy("product_id").agg(*[F.sum(c).cast("long").alias(c) for c in
-                                             ("line_count", "reordered_line_count", "first_time_line_count", "order_count")])
-    return totals.select(
-        "product_id", "line_count", "reordered_line_count", "first_time_line_count", "order_count",
-        (F.col("reordered_line_count") / F.col("line_count")).alias("reorder_rate"),
+    per_order = counts.groupBy("product_id", "order_id").agg(
+        F.sum("n").alias("line_count"), lines_with(1).alias("reordered_line_count"), lines_with(0).alias("first_time_line_count")
+    )
+    sums = [F.sum(c).alias(c) for c in ("line_count", "reordered_line_count", "first_time_line_count")]
+    return per_order.groupBy("product_id").agg(*sums, F.count("order_id").alias("order_count")).withColumn(
+        "reorder_rate", F.col("reordered_line_count") / F.col("line_count")
     )
 
 
-def order_updates_stream(warehouse: Warehouse, source_dir: str) -> None:
+def order_updates_stream(warehouse: Warehouse, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Load the base orders, then each order delivery as it streams in.
 
     A micro-batch may hold several deliveries or part of one: every row keeps its own
     delivery's business date and load time, and keys are stored with the earliest delivery
     that brought them, so the vault equals the one loaded delivery by delivery.
     """
-    from basketvault.plans.workspace import BASE_CONTEXT
-
     spark = warehouse.spark
     load_batch(warehouse, staged_base(spark, source_dir, BASE_CONTEXT, ["stg_orders"]), BASE_CONTEXT.batch_id(), ORDER_TABLES)
-    updates = (
-        spark.readStream.schema(ORDER_UPDATES).option("maxFilesPerTrigger", 1)
-        .parquet(table_path(source_dir, "order_updates").replace(".parquet", "*.parquet"))
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_deliveries(batch, "orders")
-        load_batch(warehouse, {"stg_orders": staged}, f"updates-{batch_id:012d}", ORDER_TABLES)
+        load_batch(warehouse, {"stg_orders": stage_deliveries(batch, "orders")}, f"updates-{batch_id:012d}", ORDER_TABLES)
 
-    run_to_end(updates, handle, f"{warehouse.root}/_checkpoints/order_updates", "order_updates")
+    updates = file_stream(spark, source_dir, "order_updates", ORDER_UPDATES, files_per_trigger)
+    run_to_end(updates, handle, f"{warehouse.root}/_checkpoints/order_updates")

@@ -45,3 +45,14 @@ def test_a_second_file_with_another_column_is_rejected(spark, tmp_path):
     other.write.mode("append").parquet(folder)
     with pytest.raises(SchemaMismatch):
         read_source(spark, str(tmp_path), "aisles")
+
+
+def test_a_file_that_lacks_a_column_is_rejected(spark, tmp_path):
+    """Merged schemas hide it: the other file has all columns."""
+    folder = tmp_path / "aisles.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({"aisle_id": [1], "aisle": ["a"]}), folder / "part-0.parquet")
+    read_source(spark, str(tmp_path), "aisles")
+    pq.write_table(pa.table({"aisle_id": [2]}), folder / "part-1.parquet")
+    with pytest.raises(SchemaMismatch, match="lacks"):
+        read_source(spark, str(tmp_path), "aisles")
