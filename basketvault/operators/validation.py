@@ -8,7 +8,9 @@ anti-joins on pre-aggregated keys, so no rule holds a whole key group in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketvault.functions.metrics import is_bad, outside
@@ -104,3 +106,47 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.filter(F.col("violating_rows") > 0)
+
+
+def with_broken_rules(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each raw base table, every row and column, with ``broken_rules``: the names of the rules that the row breaks.
+
+    The rules are those of ``validate_sources`` without duplicate keys, which the vault's loaders collapse. All are
+    tested in one pass over a table; references and row counts are taken from the tables as delivered.
+    """
+    def known(table: str, column: str) -> DataFrame:
+        return tables[table].filter(F.col(column).isNotNull()).select(column).distinct().withColumn(f"_known_{column}", F.lit(True))
+
+    def unknown(column: str) -> F.Column:
+        return F.col(column).isNotNull() & F.col(f"_known_{column}").isNull()
+
+    marked = {}
+    for name, df in tables.items():
+        missing = [F.col(c).isNull() for c in df.columns if c not in NULLABLE]
+        rules, joined = {"not_null": reduce(Column.__or__, missing), **_row_rules(name)}, df
+        if name == "products":
+            joined = joined.join(known("aisles", "aisle_id"), "aisle_id", "left").join(known("departments", "department_id"), "department_id", "left")
+            rules |= {"unknown_aisle": unknown("aisle_id"), "unknown_department": unknown("department_id")}
+        elif name.startswith("order_products_"):
+            # One row for each order: how many lines it has here, and whether it is known.
+            sizes = df.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
+            orders = sizes.join(known("shop_orders", "order_id"), "order_id", "left")
+            joined = joined.join(orders, "order_id", "left").join(known("products", "product_id"), "product_id", "left")
+            place = F.col("add_to_cart_order")
+            rules |= {
+                "unknown_order": unknown("order_id"), "unknown_product": unknown("product_id"),
+                "add_to_cart_order": F.col("order_id").isNotNull() & ((place < 1) | (place > F.col("_lines"))),
+            }
+        names = F.array(*[F.when(is_bad(rules[r]), r) for r in sorted(rules)])
+        marked[name] = joined.select(*df.columns, F.array_compact(names).alias("broken_rules"))
+    return marked
+
+
+def quarantine_summary(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, record_id, line_product_id, broken_rules, row_count`` of quarantined rows by table."""
+    parts = []
+    for name, df in quarantined.items():
+        product = F.col("product_id") if name.startswith("order_products_") else F.lit(None).cast("long")
+        parts.append(df.select(F.lit(name).alias("table_name"), F.col(KEYS[name][0]).alias("record_id"), product.alias("line_product_id"), "broken_rules"))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("row_count"))

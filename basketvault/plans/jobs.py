@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketvault.functions import hashing
-from basketvault.operators import analytics, marts, prediction, quality, reports, validation
+from basketvault.operators import analytics, customers, marts, prediction, quality, reports, validation
 from basketvault.operators import vault as vault_ops
 from basketvault.operators.staging import LoadContext, stage, stage_deliveries
 from basketvault.plans import build, daily, deliveries, flows
@@ -22,6 +22,7 @@ from basketvault.plans.model import STAGES, VAULT
 from basketvault.plans.store import Warehouse, folder_key, root_lock, workspace_root
 from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse, fresh_warehouse
 from basketvault.sources.readers import read_source
+from basketvault.sources.schemas import BASE_TABLES
 from basketvault.streaming import streams
 
 
@@ -395,6 +396,17 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.validate_sources(spark, source_dir)
 
 
+def source_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each base table's valid and quarantined rows apart; return which rows are quarantined, and why."""
+    warehouse = Warehouse(spark, f"{workspace_root(spark)}/checked-{folder_key(spark, source_dir)}")
+    tables = {name: read_source(spark, source_dir, name) for name in BASE_TABLES}
+    quarantined = {}
+    for name, df in validation.with_broken_rules(tables).items():
+        flagged = df.withColumn("quarantined", F.size("broken_rules") > 0)
+        quarantined[name], _ = warehouse.split_mart(f"checked_{name}", flagged, "quarantined")
+    return validation.quarantine_summary(quarantined)
+
+
 # -- streams ---------------------------------------------------------------------------------
 
 def stream_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
@@ -489,6 +501,25 @@ def reorder_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return prediction.reorder_prediction(*reorder_inputs(spark, source_dir))
 
 
+def reorder_prediction_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the reorder model ranks products for customers whose labels it never saw."""
+    tables = [read_source(spark, source_dir, t) for t in ("order_products_prior", "order_products_train", "shop_orders")]
+    return prediction.exact_auc(prediction.cross_fitted(prediction.customer_candidates(*tables)))
+
+
+def product_replenishment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and product: the usual time between purchases, the time since the last, and whether it is due."""
+    lines, orders, _ = reorder_inputs(spark, source_dir)
+    return customers.replenishment(lines, orders)
+
+
+def customer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they never bought, learnt from what similar customers buy."""
+    lines, orders, _ = reorder_inputs(spark, source_dir)
+    bought = customers.purchases(lines, orders).groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("order_count"))
+    return customers.recommendations(bought)
+
+
 # -- the generic operators, each applied to the raw tables ------------------------------------
 
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -718,3 +718,56 @@ SELECT h.hk_product, h.product_id, s.product_name, s.effective_from,
 FROM v_sat_product s JOIN v_hub_product h USING (hk_product)
 WINDOW w AS (PARTITION BY s.hk_product ORDER BY s.effective_from, s.load_timestamp, s.hashdiff)
 """, delivered=True)
+
+PRODUCT_REPLENISHMENT_SQL = _with("""
+, timeline AS (
+  SELECT user_id, order_id, eval_set, order_number,
+         sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id ORDER BY order_number, order_id ROWS UNBOUNDED PRECEDING) AS day,
+         sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id) AS last_day
+  FROM d_orders WHERE user_id IS NOT NULL AND order_number IS NOT NULL),
+bought AS (
+  SELECT t.*, p.product_id, row_number() OVER w AS n, first_value(day) OVER w AS first_buy
+  FROM timeline t JOIN (SELECT DISTINCT order_id, product_id FROM lines_src) p USING (order_id)
+  WHERE eval_set IN ('prior', 'train') WINDOW w AS (PARTITION BY user_id, product_id ORDER BY order_number, order_id)),
+last_buy AS (
+  SELECT * FROM bought QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY n DESC) = 1)
+SELECT user_id, product_id, n AS order_count, CASE WHEN n > 1 THEN (day - first_buy) / (n - 1) END AS avg_days_between,
+       last_day - day AS days_since_last, CASE WHEN n > 1 THEN last_day - day >= (day - first_buy) / (n - 1) END AS is_due
+FROM last_buy
+""")
+
+
+def _broken(table: str, record: str, product: str, rules: dict[str, str]) -> str:
+    names = ", ".join(f"CASE WHEN {condition} THEN '{rule}' END" for rule, condition in sorted(rules.items()))
+    return (
+        f"SELECT '{table}' AS table_name, {record} AS record_id, {product} AS line_product_id, "
+        f"list_filter([{names}], lambda x: x IS NOT NULL) AS broken_rules FROM {table}"
+    )
+
+
+def _absent(column: str, table: str) -> str:
+    return f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {table} WHERE {column} IS NOT NULL)"
+
+
+def _broken_lines(table: str) -> str:
+    return _broken(table, "order_id", "product_id", {
+        "not_null": _any_null(["order_id", "product_id", "add_to_cart_order", "reordered"]), "reordered": "reordered NOT IN (0, 1)",
+        "unknown_order": _absent("order_id", "shop_orders"), "unknown_product": _absent("product_id", "products"),
+        "add_to_cart_order": "order_id IS NOT NULL AND (add_to_cart_order < 1 OR add_to_cart_order > n)",
+    }).replace(f"FROM {table}", f"FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM {table})")
+
+
+SOURCE_QUARANTINE_SQL = "SELECT *, count(*) AS row_count FROM (" + " UNION ALL ".join([
+    _broken("aisles", "aisle_id", "NULL::BIGINT", {"not_null": _any_null(["aisle_id", "aisle"])}),
+    _broken("departments", "department_id", "NULL::BIGINT", {"not_null": _any_null(["department_id", "department"])}),
+    _broken("products", "product_id", "NULL::BIGINT", {
+        "not_null": _any_null(["product_id", "product_name", "aisle_id", "department_id"]),
+        "unknown_aisle": _absent("aisle_id", "aisles"), "unknown_department": _absent("department_id", "departments"),
+    }),
+    _broken("shop_orders", "order_id", "NULL::BIGINT", {
+        "not_null": _any_null(["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day"]),
+        "eval_set": "eval_set NOT IN ('prior', 'train', 'test')", "order_number": "order_number < 1", "order_dow": "order_dow NOT BETWEEN 0 AND 6",
+        "order_hour_of_day": "order_hour_of_day NOT BETWEEN 0 AND 23", "days_since_prior_order": "days_since_prior_order < 0",
+    }),
+    _broken_lines("order_products_prior"), _broken_lines("order_products_train"),
+]) + ") WHERE len(broken_rules) > 0 GROUP BY ALL"

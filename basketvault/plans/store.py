@@ -29,6 +29,7 @@ import uuid
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -229,6 +230,15 @@ class Warehouse:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def split_mart(self, name: str, df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+        """Write a new version of a mart in one pass, in two folders: rows for which the boolean column ``flag`` is
+        true, and the others (false or NULL). Returns both, read back without ``flag``."""
+        path = f"{self.root}/marts/{name}/{_new_attempt()}"
+        columns = [c for c in df.columns if c != flag]
+        df.withColumn(flag, F.coalesce(flag, F.lit(False))).write.partitionBy(flag).parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path)
+        return tuple(rows.filter(F.col(flag) == value).select(*columns) for value in (True, False))
+
     def mart(self, name: str) -> DataFrame | None:
         """The newest committed version of a mart table."""
         base = f"{self.root}/marts/{name}"
