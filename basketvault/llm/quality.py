@@ -1,7 +1,9 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
 Each word has a sparse random index vector, drawn from its hash. Its word vector adds up the index
-vectors of the words found next to it anywhere in the corpus. A document is the mean of its words'
+vectors of the words found next to it: anywhere in the corpus for words that several labelled texts share, as the
+network can only learn from these, and in the scored text for all others. So the table of vectors that tasks
+hold follows the labelled sample, however large the corpus grows. A document is the mean of its words'
 vectors, next to the mean of how they are written (letter case, digits, marks, length, repetition).
 A two-layer network turns both into a probability; a temperature fitted on rows it did not train on
 keeps that probability honest.
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketvault.llm.common import labelled_sample, small_batches, stored
+from basketvault.llm.common import labelled_sample, small_batches
 from basketvault.llm.words import Words, pieces
 
 #: Written forms are told apart up to this many.
@@ -26,9 +28,6 @@ FORMS = 1024
 #: An index vector has one entry of 1 or -1 in each of its blocks.
 BLOCKS, BLOCK = 6, 8
 DIMENSIONS = BLOCKS * BLOCK
-#: Words whose vectors are sent to every task at most, the most frequent ones. The others count by the
-#: neighbours they have where they stand, which are all they have if they occur once.
-TABLE_WORDS = 2_000_000
 #: Running words whose neighbours a task adds up before it passes them on, and how often a word may occur
 #: in them to be passed on with its neighbours one by one.
 TASK_WORDS, FEW = 3_000_000, 4
@@ -99,19 +98,30 @@ def _summed(word: np.ndarray, sides: np.ndarray, distinct: int) -> np.ndarray:
     return sums.reshape(-1, DIMENSIONS)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, and the sum of the index vectors next to it."""
-    parts, waiting = [], 0
-    for batch in batches:
-        for words in pieces(batch.column(0)):
-            hashes = words.hashes()
-            parts.append((hashes, _sides(words, hashes)))
-            waiting += len(hashes)
-            if waiting >= TASK_WORDS:
-                yield from _packed(parts)
-                waiting = 0
-    if parts:
-        yield from _packed(parts)
+def _found(wanted: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash lies in the sorted array ``wanted``, and whether it is there."""
+    at = np.minimum(np.searchsorted(wanted, hashes), max(len(wanted) - 1, 0))
+    return at, wanted[at] == hashes if len(wanted) else np.zeros(len(hashes), bool)
+
+
+def _neighbours(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each of the ``wanted`` words occurs, and the sum of the index vectors next to it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for batch in batches:
+            for words in pieces(batch.column(0)):
+                hashes = words.hashes()
+                _, known = _found(wanted, hashes)
+                parts.append((hashes[known], _sides(words, hashes)[known]))
+                waiting += len(parts[-1][0])
+                if waiting >= TASK_WORDS:
+                    yield from _packed(parts)
+                    waiting = 0
+        if waiting:
+            yield from _packed(parts)
+
+    return run
 
 
 def _packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -182,12 +192,11 @@ def _directions(hashes: np.ndarray, around: np.ndarray) -> np.ndarray:
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vector of each word that occurs more than once, from its rows, which lie side by side."""
+    """The vector of each word, from its rows, which lie side by side."""
 
     def vectors(words: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        again = counts > 1
-        rows = pa.array([row.tobytes() for row in _directions(words[again], sums[again])], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(words[again].view(np.int64)), pa.array(counts[again]), rows], ["word", "n", "vector"])
+        rows = pa.array([row.tobytes() for row in _directions(words, sums)], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), rows], ["word", "vector"])
 
     held = []
     for batch in batches:
@@ -212,8 +221,7 @@ class WordVectors:
         hashes = words.hashes()
         distinct, word = np.unique(hashes, return_inverse=True)
         found = np.zeros((len(distinct), DIMENSIONS), np.int8)
-        at = np.minimum(np.searchsorted(self.words, distinct), max(len(self.words) - 1, 0))
-        known = self.words[at] == distinct if len(self.words) else np.zeros(len(distinct), bool)
+        at, known = _found(self.words, distinct)
         found[known] = self.vectors[at[known]]
         if not known.all():
             rare = ~known[word]
@@ -223,23 +231,26 @@ class WordVectors:
         return (found.astype(np.float32) / 127)[word]
 
 
-def word_vectors(documents: DataFrame, table_words: int = TABLE_WORDS) -> WordVectors:
-    """Vectors of the most frequent words, from their neighbours in all documents.
+def shared_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the words found in several of the ``texts``, or far apart in a long one, in order."""
 
-    Words that occur once are left out: their neighbours are at hand wherever they are looked up.
-    """
-    parts = documents.select("text").mapInArrow(_neighbours, "word long, n long, around binary")
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in pieces(batch.column(0)):
+                hashes = words.hashes()
+                order = np.lexsort((hashes, words.row))
+                again = (np.diff(hashes[order].view(np.int64)) == 0) & (np.diff(words.row[order]) == 0)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[order][np.append(True, ~again)].view(np.int64))], ["word"])
+
+    found = texts.select("text").mapInArrow(distinct, "word long").groupBy("word").count().where("count > 1")
+    return np.sort(found.select("word").toArrow().column("word").to_numpy().view(np.uint64))
+
+
+def word_vectors(documents: DataFrame, wanted: np.ndarray) -> WordVectors:
+    """Vectors of the ``wanted`` words (hashes in order), from their neighbours in all documents."""
+    parts = documents.select("text").mapInArrow(_neighbours(wanted), "word long, n long, around binary")
     sides = parts.repartition("word").sortWithinPartitions("word")
-    known = stored(sides.mapInArrow(_added, "word long, n long, vector binary"))
-    # The least count from which on the words fit the table.
-    doublings = known.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
-    least, total = 2**62, 0
-    for row in doublings:
-        total += row["count"]
-        if total > table_words:
-            break
-        least = 2 ** row["power"]
-    table = known.where(F.col("n") >= least).select("word", "vector").toArrow()
+    table = sides.mapInArrow(_added, "word long, vector binary").toArrow()
     words = table.column("word").to_numpy().view(np.uint64)
     vectors = table.column("vector").cast(pa.binary(DIMENSIONS)).combine_chunks()
     vectors = np.frombuffer(vectors.buffers()[1], np.int8) if len(words) else np.empty(0, np.int8)
@@ -323,7 +334,7 @@ def classifier(
     sample = labelled_sample(small_batches(documents), labels, "quality", modulus, held_out, sample_rows)
     if sample.isEmpty():
         return None
-    shared = documents.sparkSession.sparkContext.broadcast(word_vectors(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(word_vectors(documents, shared_words(sample)))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
