@@ -322,102 +322,103 @@ REPORT_CHECKS: list[DeclaredCheck] = [
          "weighted_reorder_rank_overall"),
 ]
 
-# The nine row-rule checks over the core and report tables.
+# The nine row-rule checks over the core and report tables, named after the functions that list the rows.
 ROW_RULE_CHECKS: list[DeclaredCheck] = [
-    DeclaredCheck("fct_order_products", "order_id, product_id", "fact_grain"),
-    DeclaredCheck("fct_order_products", "*", "fact_metrics"),
-    DeclaredCheck("dim_orders", "*", "dim_orders_rules"),
-    DeclaredCheck("dim_users", "*", "dim_users_rules"),
-    DeclaredCheck("rpt_order_overview", "*", "order_overview_rules"),
-    DeclaredCheck("rpt_customer_behavior", "*", "customer_behavior_rules"),
-    DeclaredCheck("rpt_department_reorder_cohort", "*", "cohort_rules"),
-    DeclaredCheck("rpt_product_affinity", "*", "affinity_rules"),
-    DeclaredCheck("rpt_product_reorder_ranking", "*", "ranking_rules"),
+    DeclaredCheck("fct_order_products", "", "check_fact_grain"),
+    DeclaredCheck("fct_order_products", "", "check_fact_metrics"),
+    DeclaredCheck("dim_orders", "", "check_dim_orders"),
+    DeclaredCheck("dim_users", "", "check_dim_users"),
+    DeclaredCheck("rpt_order_overview", "", "check_order_overview"),
+    DeclaredCheck("rpt_customer_behavior", "", "check_customer_behavior"),
+    DeclaredCheck("rpt_department_reorder_cohort", "", "check_cohort"),
+    DeclaredCheck("rpt_product_affinity", "", "check_affinity"),
+    DeclaredCheck("rpt_product_reorder_ranking", "", "check_ranking"),
 ]
 
 _ROW_RULES: dict[str, Callable[[], list[Column]]] = {
-    "fact_metrics": fact_metric_rules,
-    "dim_orders_rules": dim_order_rules,
-    "dim_users_rules": dim_user_rules,
-    "order_overview_rules": order_overview_rules,
-    "customer_behavior_rules": customer_behavior_rules,
-    "cohort_rules": cohort_rules,
-    "affinity_rules": affinity_rules,
-    "ranking_rules": ranking_rules,
+    "check_fact_metrics": fact_metric_rules,
+    "check_dim_orders": dim_order_rules,
+    "check_dim_users": dim_user_rules,
+    "check_order_overview": order_overview_rules,
+    "check_customer_behavior": customer_behavior_rules,
+    "check_cohort": cohort_rules,
+    "check_affinity": affinity_rules,
+    "check_ranking": ranking_rules,
 }
 
+# Everything declared for each layer; a row rule belongs to the layer of the table it reads.
+LAYER_CHECKS: dict[str, list[DeclaredCheck]] = {
+    "staging": STAGING_CHECKS,
+    "vault": VAULT_CHECKS,
+    "core": CORE_CHECKS + [c for c in ROW_RULE_CHECKS if not c.table.startswith("rpt_")],
+    "reports": REPORT_CHECKS + [c for c in ROW_RULE_CHECKS if c.table.startswith("rpt_")],
+}
+
+
+def _key_value(check: DeclaredCheck) -> Column | None:
+    """The value of a row that a check compares with other rows, as text; NULL takes no part. None for other checks."""
+    if check.kind == "check_fact_grain":
+        return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("order_id", "product_id")])
+    value = F.col(check.column or check.kind)
+    if check.kind == "accepted_values":
+        return F.when(~value.isin(*check.values), value).cast("string")
+    return value.cast("string") if check.kind in ("unique", "relationships") else None
+
+
+def _row_failures(df: DataFrame, checks: Mapping[int, DeclaredCheck]) -> DataFrame:
+    """``id, failures`` of checks that look at each row alone, in one aggregate scan."""
+    failing = {i: F.col(c.column).isNull() if c.kind == "not_null" else _any_bad(_ROW_RULES[c.kind]()) for i, c in checks.items()}
+    stack = ", ".join(f"{i}, c{i}" for i in failing)
+    return df.agg(*[F.count_if(bad).alias(f"c{i}") for i, bad in failing.items()]).selectExpr(f"stack({len(failing)}, {stack}) as (id, failures)")
 
-def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, value`` rows: each named column of each row, as text, NULLs dropped."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    return df.select(F.explode(pairs).alias("_p")).select("_p.*").filter(F.col("value").isNotNull())
 
+def _key_failures(tables: Mapping[str, DataFrame], checks: Mapping[int, DeclaredCheck]) -> DataFrame:
+    """``id, failures`` of checks that compare rows. All values of all tables are counted in one shuffle, next to
+    the keys of the parents that relationships point to."""
 
-def _labelled(df: DataFrame, table: str, kind: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), "column_name", F.lit(kind).alias("test"),
-        F.col("failures").cast("long").alias("failures"),
+    def values(df: DataFrame, columns: Mapping[int, Column], held: int) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(i).alias("id"), value.alias("value")) for i, value in columns.items()])
+        return df.select(F.explode(pairs).alias("p")).select("p.id", "p.value", F.lit(held).alias("held")).filter("value IS NOT NULL")
+
+    rows = [
+        values(tables[table], {i: _key_value(c) for i, c in checks.items() if c.table == table}, 1)
+        for table in dict.fromkeys(c.table for c in checks.values())
+    ]
+    rows += [
+        values(tables[parent], {i: F.col(c.parent[1]).cast("string") for i, c in checks.items() if c.parent and c.parent[0] == parent}, 0)
+        for parent in dict.fromkeys(c.parent[0] for c in checks.values() if c.parent)
+    ]
+    counts = _union(rows).groupBy("id", "value").agg(F.sum("held").alias("n"), F.min("held").alias("known"))
+    of = {kind: [i for i, c in checks.items() if c.kind == kind] for kind in ("accepted_values", "relationships")}
+    failures = (
+        F.when(F.col("id").isin(of["relationships"]), F.when(F.col("known") == 1, F.col("n")))
+        .when(F.col("id").isin(of["accepted_values"]), 1)
+        .otherwise((F.col("n") > 1).cast("int"))
     )
+    return counts.groupBy("id").agg(F.sum(failures).alias("failures"))
 
 
 def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[DeclaredCheck]) -> DataFrame:
     """``table_name, column_name, test, failures`` for every declared check, passes included.
 
-    Per table, the not-null, accepted-values and row-rule checks share one aggregate scan;
-    all unique checks share one shuffle of (column, value) pairs, and all relationship checks
-    one anti-join of (column, value) pairs against the parents' keys. Unique checks count
-    distinct values held twice; the others count failing rows.
+    Not-null, relationship and row-rule checks count failing rows; unique checks and the fact's grain count distinct
+    values held twice, accepted-values checks distinct values outside the set. Each table is read once for the checks
+    that look at rows alone, and once for those that compare rows.
     """
     spark = next(iter(tables.values())).sparkSession
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[DeclaredCheck]] = {}
-    for c in checks:
-        by_table.setdefault(c.table, []).append(c)
-    for table, group in by_table.items():
-        df = tables[table]
-        scan = [c for c in group if c.kind in ("not_null", "accepted_values") or c.kind in _ROW_RULES]
-        if scan:
-            aggs = []
-            for i, c in enumerate(scan):
-                if c.kind == "not_null":
-                    cond = F.col(c.column).isNull()
-                elif c.kind == "accepted_values":
-                    cond = F.col(c.column).isNotNull() & ~F.col(c.column).isin(*c.values)
-                else:
-                    cond = _any_bad(_ROW_RULES[c.kind]())
-                aggs.append(F.count_if(cond).alias(f"c{i}"))
-            stack = ", ".join(f"'{c.column}', '{c.kind}', c{i}" for i, c in enumerate(scan))
-            parts.append(
-                df.agg(*aggs).selectExpr(f"stack({len(scan)}, {stack}) as (column_name, test, failures)")
-                .select(F.lit(table).alias("table_name"), "column_name", "test", F.col("failures").cast("long"))
-            )
-        uniques = [c.column for c in group if c.kind == "unique"]
-        if uniques:
-            dup = (
-                _stacked(df, uniques).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("column_name").agg(F.count_if(F.col("n") > 1).alias("failures"))
-            )
-            names = spark.createDataFrame([(c,) for c in uniques], "column_name string")
-            full = names.join(dup, "column_name", "left").fillna(0, ["failures"])
-            parts.append(_labelled(full, table, "unique"))
-        refs = [c for c in group if c.kind == "relationships"]
-        if refs:
-            child = _stacked(df, [c.column for c in refs]).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-            parents = None
-            for c in refs:
-                parent_table, parent_col = c.parent
-                keys = tables[parent_table].select(
-                    F.lit(c.column).alias("column_name"), F.col(parent_col).cast("string").alias("value")
-                )
-                parents = keys if parents is None else parents.unionByName(keys)
-            orphans = child.join(parents.distinct(), ["column_name", "value"], "left_anti")
-            per_col = orphans.groupBy("column_name").agg(F.sum("n").alias("failures"))
-            names = spark.createDataFrame([(c.column,) for c in refs], "column_name string")
-            parts.append(_labelled(names.join(per_col, "column_name", "left").fillna(0, ["failures"]), table, "relationships"))
-        for c in group:
-            if c.kind == "fact_grain":
-                failed = check_fact_grain(df).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(_labelled(failed.select(F.lit(c.column).alias("column_name"), "failures"), table, c.kind))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, column_name string, test string, failures bigint")
-    return _union(parts)
+    numbered = dict(enumerate(checks))
+    comparing = {i: c for i, c in numbered.items() if _key_value(c) is not None}
+    parts = [_key_failures(tables, comparing)] if comparing else []
+    for table in dict.fromkeys(c.table for c in checks):
+        alone = {i: c for i, c in numbered.items() if c.table == table and i not in comparing}
+        if alone:
+            parts.append(_row_failures(tables[table], alone))
+    names = spark.createDataFrame(
+        [(i, c.table, c.column, c.kind) for i, c in numbered.items()], "id int, table_name string, column_name string, test string"
+    )
+    if parts:
+        # One row for each check on either side.
+        names = names.join(F.broadcast(_union(parts)), "id", "left")
+    else:
+        names = names.withColumn("failures", F.lit(0))
+    return names.select("table_name", "column_name", "test", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))

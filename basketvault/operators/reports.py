@@ -8,7 +8,7 @@ and test orders never count. Ratios divide as doubles and give NULL on a zero di
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketvault.functions.metrics import ratio
@@ -45,26 +45,32 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
     return left.join(right, cond, "left").select(left["*"], *[right[c] for c in right.columns if c not in keys])
 
 
+def _distinct(column: Column | str) -> Column:
+    """The number of distinct non-NULL values of a column that can only take a few in one group: an order's or a
+    customer's products, at most the catalogue. Several such counts share one pass, where ``count_distinct`` would copy every
+    row once for each."""
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def rpt_order_overview(fact: DataFrame) -> DataFrame:
     """Per (order, user): basket size, breadth across products, aisles and departments, and
     reorder share."""
-    lines = reported_lines(fact)
-    keys = ["order_id", "user_id"]
-    numbers = lines.groupBy(*keys).agg(
+    g = reported_lines(fact).groupBy("order_id", "user_id").agg(
+        F.min("eval_set").alias("eval_set"),
+        F.min("order_dow_name").alias("order_dow_name"),
         F.min("order_number").alias("order_number"),
         F.min("order_dow").alias("order_dow"),
         F.min("order_hour_of_day").alias("order_hour_of_day"),
         F.min("days_since_prior_order").alias("days_since_prior_order"),
         F.count(F.lit(1)).alias("product_line_count"),
-        F.count_distinct("product_id").alias("distinct_product_count"),
-        F.count_distinct("aisle_id").alias("distinct_aisle_count"),
-        F.count_distinct("department_id").alias("distinct_department_count"),
+        _distinct("product_id").alias("distinct_product_count"),
+        _distinct("aisle_id").alias("distinct_aisle_count"),
+        _distinct("department_id").alias("distinct_department_count"),
         F.max("basket_size").alias("basket_size"),
         _count_when(F.col("reordered") == 1).alias("reordered_line_count"),
         _count_when(F.col("reordered") == 0).alias("first_time_line_count"),
         F.avg("add_to_cart_order").alias("avg_add_to_cart_order"),
     )
-    g = join_on_keys(numbers, group_min_text(lines, keys, ["eval_set", "order_dow_name"]), keys)
     return g.select(
         F.col("order_id").cast("string").alias("order_row_key"), "order_id", "user_id", "eval_set", "order_number",
         "order_dow", "order_dow_name", "order_hour_of_day", "days_since_prior_order",
@@ -101,12 +107,12 @@ def rpt_customer_behavior(fact: DataFrame) -> DataFrame:
     )
     per_line = lines.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("user_product_line_count"),
-        F.count_distinct("product_id").alias("user_distinct_product_count"),
-        F.count_distinct("aisle_id").alias("user_distinct_aisle_count"),
-        F.count_distinct("department_id").alias("user_distinct_department_count"),
+        _distinct("product_id").alias("user_distinct_product_count"),
+        _distinct("aisle_id").alias("user_distinct_aisle_count"),
+        _distinct("department_id").alias("user_distinct_department_count"),
         _count_when(F.col("reordered") == 1).alias("reordered_line_count"),
         _count_when(F.col("reordered") == 0).alias("first_time_line_count"),
-        F.count_distinct(F.when(F.col("reordered") == 1, F.col("product_id"))).alias("_reordered_products"),
+        _distinct(F.when(F.col("reordered") == 1, F.col("product_id"))).alias("_reordered_products"),
     )
     j = per_order.join(per_line, "user_id")
     orders, gap = F.col("total_orders"), F.col("avg_days_since_prior_order")
@@ -216,38 +222,36 @@ def basket_pairs(fact: DataFrame) -> DataFrame:
     return a.join(b, "order_id").filter(F.col("product_id_a") < F.col("product_id_b"))
 
 
-def product_order_stats(fact: DataFrame) -> DataFrame:
-    """Per product of reported lines: distinct orders holding it, and its names (minimum)."""
-    lines = reported_lines(fact).filter(F.col("product_id").isNotNull())
-    counts = basket_products(fact).groupBy("product_id").agg(F.count(F.lit(1)).alias("order_count"))
-    ids = lines.groupBy("product_id").agg(F.min("aisle_id").alias("aisle_id"), F.min("department_id").alias("department_id"))
-    names = group_min_text(lines, ["product_id"], ["product_name", "aisle", "department"])
-    return counts.join(ids, "product_id").join(names, "product_id").select(
-        "product_id", "order_count", "product_name", "aisle_id", "aisle", "department_id", "department"
+def baskets(fact: DataFrame) -> DataFrame:
+    """Each reported order with its distinct ``products`` in ascending order, at most the catalogue, and its ``users``."""
+    return reported_lines(fact).filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_set("product_id")).alias("products"), F.collect_set("user_id").alias("users")
     )
 
 
-def pair_counts(fact: DataFrame) -> DataFrame:
-    """Per co-bought pair a < b: distinct orders holding both and distinct non-NULL users of
-    those orders, in one aggregate.
+def pair_counts(orders: DataFrame) -> DataFrame:
+    """Per co-bought pair a < b of ``baskets``: orders holding both, and distinct users of those orders.
 
-    Each basket row carries its order's users before the self-join, which matches on the
-    order and (NULL-safely) the user, so an order listed under two users yields its pairs
-    once per user. One representative user per order (the smallest, or NULL when it has
-    none) carries the order count, so orders are counted once without a distinct count.
+    Pairs are spelt out where the basket lies, so lines aren't joined with themselves. An order listed under several users
+    gives its pairs once for each; the first of them, or none, carries the order count.
     """
-    lines = reported_lines(fact)
-    order_users = lines.select("order_id", "user_id").distinct()
-    representative = order_users.groupBy("order_id").agg(F.min("user_id").alias("_rep"))
-    order_users = order_users.join(representative, "order_id").select(
-        "order_id", "user_id", F.col("user_id").eqNullSafe(F.col("_rep")).alias("_counts_order")
+    pairs = (
+        orders.select("products", F.posexplode_outer("users").alias("_nth", "user_id"))
+        .select("_nth", "user_id", "products", F.posexplode("products").alias("_at", "product_id_a"))
+        .select("_nth", "user_id", "product_id_a", F.explode(F.slice("products", F.col("_at") + 2, F.size("products"))).alias("product_id_b"))
     )
-    items = basket_products(fact).join(order_users, "order_id")
-    a = items.select("order_id", "user_id", "_counts_order", F.col("product_id").alias("product_id_a"))
-    b = items.select(F.col("order_id").alias("_o"), F.col("user_id").alias("_u"), F.col("product_id").alias("product_id_b"))
-    cond = (a["order_id"] == b["_o"]) & a["user_id"].eqNullSafe(b["_u"]) & (a["product_id_a"] < b["product_id_b"])
-    return a.join(b, cond).groupBy("product_id_a", "product_id_b").agg(
-        F.count_if("_counts_order").alias("pair_order_count"), F.count_distinct("user_id").alias("pair_user_count")
+    return pairs.groupBy("product_id_a", "product_id_b").agg(
+        F.count_if(F.coalesce("_nth", F.lit(0)) == 0).alias("pair_order_count"), F.count_distinct("user_id").alias("pair_user_count")
+    )
+
+
+def product_order_stats(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product of reported lines: the ``orders`` (baskets) that hold it, and its ids and names (minimum)."""
+    names = ["aisle_id", "department_id", "product_name", "aisle", "department"]
+    lines = reported_lines(fact).filter(F.col("product_id").isNotNull())
+    counts = orders.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("order_count"))
+    return counts.join(group_min_text(lines, ["product_id"], names), "product_id").select(
+        "product_id", "order_count", "product_name", "aisle_id", "aisle", "department_id", "department"
     )
 
 
@@ -255,16 +259,18 @@ def rpt_product_affinity(fact: DataFrame) -> DataFrame:
     """Market-basket statistics for every pair of products bought together.
 
     ``N`` counts distinct reported orders, single-item ones included; it is a scalar subquery,
-    not a cross join. Pairs are aggregated on ids alone and names are attached afterwards.
-    There is no minimum support and no top-k.
+    not a cross join. Baskets are gathered once and give the pairs, the orders of each product and N; names
+    are attached to the finished counts. There is no minimum support and no top-k.
     """
-    lines = reported_lines(fact)
-    total = lines.agg(F.count_distinct("order_id")).scalar()
-    counted = pair_counts(fact)
-    stats = product_order_stats(fact)
+    from basketvault.plans.store import workspace_root
+
+    workspace_root(fact.sparkSession)
+    orders = baskets(fact).checkpoint()
+    total = orders.agg(F.count(F.lit(1))).scalar()
+    stats = product_order_stats(fact, orders)
     side_a = stats.select([F.col(c).alias(f"{c}_a") for c in stats.columns])
     side_b = stats.select([F.col(c).alias(f"{c}_b") for c in stats.columns])
-    j = counted.join(side_a, "product_id_a").join(side_b, "product_id_b")
+    j = pair_counts(orders).join(side_a, "product_id_a").join(side_b, "product_id_b")
     nab, na, nb = F.col("pair_order_count").cast("double"), F.col("order_count_a"), F.col("order_count_b")
     return j.select(
         F.concat_ws("|", F.col("product_id_a").cast("string"), F.col("product_id_b").cast("string")).alias("product_pair_key"),
@@ -295,19 +301,26 @@ def product_reorder_metrics(fact: DataFrame) -> DataFrame:
     """Per (product, aisle, department): volume and reorder metrics, before ranking."""
     lines = reported_lines(fact)
     keys = ["product_id", "aisle_id", "department_id"]
+    # Counted apart: several distinct counts in one aggregate would copy every row once for each of them.
+    orders = lines.groupBy(*keys).agg(F.count_distinct("order_id").alias("product_order_count"))
+    users = (
+        lines.filter(F.col("user_id").isNotNull())
+        .groupBy(*keys, "user_id").agg(F.max(F.coalesce(F.col("reordered") == 1, F.lit(False))).alias("_again"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("product_user_count"), F.count_if("_again").alias("_reordering_users"))
+    )
     numbers = lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("product_line_count"),
-        F.count_distinct("order_id").alias("product_order_count"),
-        F.count_distinct("user_id").alias("product_user_count"),
         _count_when(F.col("reordered") == 1).alias("reordered_line_count"),
         _count_when(F.col("reordered") == 0).alias("first_time_line_count"),
         _count_when(F.col("add_to_cart_order") == 1).alias("first_cart_line_count"),
-        F.count_distinct(F.when(F.col("reordered") == 1, F.col("user_id"))).alias("_reordering_users"),
         F.avg("add_to_cart_order").alias("avg_add_to_cart_order"),
         F.avg("basket_size").cast("double").alias("avg_basket_size"),
         F.avg("days_since_prior_order").alias("avg_days_since_prior_order"),
     )
-    g = join_on_keys(numbers, group_min_text(lines, keys, ["product_name", "aisle", "department"]), keys)
+    g = numbers
+    for part in (orders, users, group_min_text(lines, keys, ["product_name", "aisle", "department"])):
+        g = join_on_keys(g, part, keys)
+    g = g.fillna(0, ["product_user_count", "_reordering_users"])
     lines_n, orders_n, users_n = F.col("product_line_count"), F.col("product_order_count"), F.col("product_user_count")
     rate = ratio(F.col("reordered_line_count"), lines_n)
     return g.select(

@@ -1,23 +1,23 @@
 """Building the marts from a stored vault.
 
-The core layer (five dimensions and the line fact) is rebuilt from the vault and stored; the
-reports read only the stored fact. Storing the fact cuts the lineage, so every report scans
-one Parquet table instead of recomputing the vault joins.
+``MARTS`` says what each dimension, the line fact and each report is made of. ``stored`` returns marts as they
+are kept and builds those that are missing, or older than a vault table below them, with what they read. Storing
+the fact cuts the lineage, so every report scans one Parquet table instead of recomputing the vault joins.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-from typing import Callable
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketvault.operators import marts, reports
-from basketvault.plans.loading import vault_tables
+from basketvault.plans.model import VAULT
 from basketvault.plans.store import Warehouse
 
-CORE_TABLES = ["dim_aisles", "dim_departments", "dim_products", "dim_orders", "dim_users", "fct_order_products"]
-
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "rpt_order_overview": reports.rpt_order_overview,
     "rpt_customer_behavior": reports.rpt_customer_behavior,
@@ -26,58 +26,96 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "rpt_product_reorder_ranking": reports.rpt_product_reorder_ranking,
 }
 
+# The function that makes each mart, and the vault tables and marts it takes, in its order.
+MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "dim_aisles": (marts.dim_aisles, ("hub_aisle", "sat_aisle_details")),
+    "dim_departments": (marts.dim_departments, ("hub_department", "sat_department_details")),
+    "dim_products": (
+        marts.dim_products,
+        ("hub_product", "sat_product_details", "link_product_aisle", "link_product_department", "dim_aisles", "dim_departments"),
+    ),
+    "dim_orders": (marts.dim_orders, ("hub_order", "sat_order_details", "link_order_user", "hub_user")),
+    "dim_users": (marts.dim_users, ("hub_user", "link_order_user", "dim_orders")),
+    "fct_order_products": (
+        marts.fct_order_products, ("link_order_product", "sat_order_product_details", "dim_orders", "dim_products")
+    ),
+    **{name: (report, ("fct_order_products",)) for name, report in REPORTS.items()},
+}
+CORE_TABLES = [name for name in MARTS if name not in REPORTS]
+
+
+def vault_inputs(name: str) -> set[str]:
+    """The vault tables that a mart is made of, directly or through other marts."""
+    return {name} if name in VAULT else set().union(*map(vault_inputs, MARTS[name][1]))
+
+
+def frames(
+    names: Iterable[str], vault: Callable[[str], DataFrame], keep: Callable[[str, Callable[[], DataFrame]], DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The named marts over the tables that ``vault`` gives by name.
+
+    ``keep`` gets a mart's name and what computes it; it returns the mart to use, so that later ones build on stored rows.
+    """
+    found: dict[str, DataFrame] = {}
+
+    def get(name: str) -> DataFrame:
+        if name not in found:
+            make, inputs = MARTS.get(name, (None, ()))
+            compute = lambda: make(*map(get, inputs))
+            found[name] = vault(name) if make is None else keep(name, compute) if keep else compute()
+        return found[name]
+
+    return {name: get(name) for name in names}
+
+
+def core_frames(vault: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six core tables over vault tables, not stored."""
+    return frames(CORE_TABLES, vault.__getitem__)
 
-def core_frames(vault: dict[str, DataFrame], store: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The six core tables from vault tables; ``store`` writes each one and returns it read
-    back, so later tables build on stored dimensions."""
-    keep = store or (lambda name, df: df)
-    out: dict[str, DataFrame] = {}
-    out["dim_aisles"] = keep("dim_aisles", marts.dim_aisles(vault["hub_aisle"], vault["sat_aisle_details"]))
-    out["dim_departments"] = keep(
-        "dim_departments", marts.dim_departments(vault["hub_department"], vault["sat_department_details"])
-    )
-    out["dim_products"] = keep(
-        "dim_products",
-        marts.dim_products(
-            vault["hub_product"], vault["sat_product_details"], vault["link_product_aisle"],
-            vault["link_product_department"], out["dim_aisles"], out["dim_departments"],
-        ),
-    )
-    out["dim_orders"] = keep(
-        "dim_orders",
-        marts.dim_orders(vault["hub_order"], vault["sat_order_details"], vault["link_order_user"], vault["hub_user"]),
-    )
-    out["dim_users"] = keep("dim_users", marts.dim_users(vault["hub_user"], vault["link_order_user"], out["dim_orders"]))
-    out["fct_order_products"] = keep(
-        "fct_order_products",
-        marts.fct_order_products(
-            vault["link_order_product"], vault["sat_order_product_details"], out["dim_orders"], out["dim_products"]
-        ),
-    )
-    return out
-
-
-def vault_state(warehouse: Warehouse) -> str:
-    """A digest of the batches loaded so far; marts built for one state are current until
-    another batch lands."""
-    return hashlib.sha1("|".join(warehouse.loaded_batches()).encode()).hexdigest()[:16]
+
+def stored(warehouse: Warehouse, names: Iterable[str], rebuild: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The named marts as stored; those that ``rebuild`` names, or that the vault has outgrown, are built first."""
+    parts: dict[str, str] = {}
+
+    def state(name: str) -> str:
+        tables = sorted(vault_inputs(name))
+        for table in tables:
+            if table not in parts:
+                parts[table] = ",".join(warehouse.part_paths(table))
+        return hashlib.sha1("|".join(parts[t] for t in tables).encode()).hexdigest()[:16]
+
+    def keep(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        current = None if name in rebuild else warehouse.mart(name, state(name))
+        return warehouse.write_mart(name, compute(), state(name)) if current is None else current
+
+    return frames(names, lambda table: warehouse.vault_table_or_empty(table, VAULT[table].schema()), keep)
 
 
 def build_core(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Rebuild and store the six core tables from the stored vault."""
-    frames = core_frames(vault_tables(warehouse), warehouse.write_mart)
-    warehouse.write_mart(f"_core_state_{vault_state(warehouse)}", frames["dim_aisles"].limit(0))
-    return frames
+    return stored(warehouse, CORE_TABLES, rebuild=CORE_TABLES)
+
 
+def build_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """Rebuild and store one report from the stored fact."""
+    return stored(warehouse, [name], rebuild=[name])[name]
 
-def current_core(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The stored core tables, rebuilt first if the vault changed since they were built."""
-    if warehouse.mart(f"_core_state_{vault_state(warehouse)}") is None:
-        return build_core(warehouse)
-    return {name: warehouse.mart(name) for name in CORE_TABLES}
 
+def as_of(warehouse: Warehouse, date: dt.date, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named marts as they would have been built at the end of ``date`` (UTC), whatever was loaded since.
 
-def build_report(warehouse: Warehouse, name: str, fact: DataFrame | None = None) -> DataFrame:
-    """Rebuild and store one report from the stored fact."""
-    fact = fact if fact is not None else current_core(warehouse)["fct_order_products"]
-    return warehouse.write_mart(name, REPORTS[name](fact))
+    Vault rows are never changed and keep the time of the delivery that first brought them, so the vault of a past
+    day is its rows up to then. What is built is stored apart from the current marts, and used again while the vault stays as it is.
+    """
+    end = F.to_timestamp(F.lit(f"{date + dt.timedelta(days=1)}T00:00:00Z"))
+    past = Warehouse(warehouse.spark, f"{warehouse.root}/as-of/{date}")
+    state = hashlib.sha1("|".join(p for t in VAULT for p in warehouse.part_paths(t)).encode()).hexdigest()[:16]
+
+    def vault(table: str) -> DataFrame:
+        return warehouse.vault_table_or_empty(table, VAULT[table].schema()).filter(F.col("load_timestamp") < end)
+
+    def keep(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        current = past.mart(name, state)
+        return past.write_mart(name, compute(), state) if current is None else current
+
+    return frames(names, vault, keep)

@@ -9,15 +9,19 @@ version, and return it.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketvault.functions import hashing
-from basketvault.operators import analytics, customers, marts, prediction, quality, reports, validation
+from basketvault.operators import analytics, audit, customers, marts, prediction, quality, reports, validation
 from basketvault.operators import vault as vault_ops
 from basketvault.operators.staging import LoadContext, stage, stage_deliveries
 from basketvault.plans import build, daily, deliveries, flows
-from basketvault.plans.loading import load_base, load_batch, staged_base
+from basketvault.plans.loading import load_base, load_batch, staged_base, vault_tables
 from basketvault.plans.model import STAGES, VAULT
 from basketvault.plans.store import Warehouse, folder_key, root_lock, workspace_root
 from basketvault.plans.workspace import BASE_CONTEXT, base_warehouse, fresh_warehouse
@@ -126,41 +130,40 @@ def sat_order_product_details(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -- core marts ------------------------------------------------------------------------------
 
-def core_warehouse(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dict[str, DataFrame]]:
-    """The base warehouse with its core marts current."""
-    warehouse = base_warehouse(spark, source_dir)
+def stored_marts(spark: SparkSession, source_dir: str, names: Iterable[str], rebuild: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The named marts, up to date with the files in ``source_dir``. Only the vault tables below them are
+    loaded, and only what changed, or ``rebuild`` names, is built."""
+    warehouse = base_warehouse(spark, source_dir, set().union(*map(build.vault_inputs, names)))
     with root_lock(warehouse.root):
-        core = build.current_core(warehouse)
-    return warehouse, core
+        return build.stored(warehouse, names, rebuild)
 
 
-def core_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A stored core table, rebuilt with the whole core layer whenever the vault changed."""
-    return core_warehouse(spark, source_dir)[1][name]
+def stored_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return stored_marts(spark, source_dir, [name])[name]
 
 
 def dim_aisles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_table(spark, source_dir, "dim_aisles")
+    return stored_mart(spark, source_dir, "dim_aisles")
 
 
 def dim_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_table(spark, source_dir, "dim_departments")
+    return stored_mart(spark, source_dir, "dim_departments")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_table(spark, source_dir, "dim_products")
+    return stored_mart(spark, source_dir, "dim_products")
 
 
 def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_table(spark, source_dir, "dim_orders")
+    return stored_mart(spark, source_dir, "dim_orders")
 
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_table(spark, source_dir, "dim_users")
+    return stored_mart(spark, source_dir, "dim_users")
 
 
 def fct_order_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_table(spark, source_dir, "fct_order_products")
+    return stored_mart(spark, source_dir, "fct_order_products")
 
 
 # -- reports ---------------------------------------------------------------------------------
@@ -172,8 +175,7 @@ def department_demand_by_hour(spark: SparkSession, source_dir: str) -> DataFrame
 
 def report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Rebuild one report from the stored fact, store it and return it."""
-    warehouse, core = core_warehouse(spark, source_dir)
-    return build.build_report(warehouse, name, core["fct_order_products"])
+    return stored_marts(spark, source_dir, [name], rebuild=[name])[name]
 
 
 def rpt_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,7 +201,7 @@ def rpt_product_reorder_ranking(spark: SparkSession, source_dir: str) -> DataFra
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each reported basket's unordered product pairs, from the stored fact."""
 
-    return reports.basket_pairs(core_table(spark, source_dir, "fct_order_products"))
+    return reports.basket_pairs(stored_mart(spark, source_dir, "fct_order_products"))
 
 
 # -- checks ----------------------------------------------------------------------------------
@@ -222,7 +224,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact hash keys with no row in the dimension they point to."""
-    core = core_warehouse(spark, source_dir)[1]
+    core = stored_marts(spark, source_dir, build.CORE_TABLES)
     refs = [
         ("hk_order", core["dim_orders"], "hk_order"),
         ("hk_product", core["dim_products"], "hk_product"),
@@ -250,23 +252,23 @@ def check_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_order_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_order_overview(rpt_order_overview(spark, source_dir))
+    return quality.check_order_overview(stored_mart(spark, source_dir, "rpt_order_overview"))
 
 
 def check_customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_customer_behavior(rpt_customer_behavior(spark, source_dir))
+    return quality.check_customer_behavior(stored_mart(spark, source_dir, "rpt_customer_behavior"))
 
 
 def check_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_cohort(rpt_department_reorder_cohort(spark, source_dir))
+    return quality.check_cohort(stored_mart(spark, source_dir, "rpt_department_reorder_cohort"))
 
 
 def check_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_affinity(rpt_product_affinity(spark, source_dir))
+    return quality.check_affinity(stored_mart(spark, source_dir, "rpt_product_affinity"))
 
 
 def check_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_ranking(rpt_product_reorder_ranking(spark, source_dir))
+    return quality.check_ranking(stored_mart(spark, source_dir, "rpt_product_reorder_ranking"))
 
 
 # -- later deliveries ------------------------------------------------------------------------
@@ -283,25 +285,92 @@ def order_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.vault_table_or_empty("sat_order_details", VAULT["sat_order_details"].schema())
 
 
-def delivered_core(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def delivered_marts(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """The named marts after every later delivery."""
     warehouse = deliveries.delivered_warehouse(spark, source_dir)
     with root_lock(warehouse.root):
-        return build.current_core(warehouse)
+        return list(build.stored(warehouse, names).values())
 
 
 def current_products_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after every product delivery."""
-    return delivered_core(spark, source_dir)["dim_products"]
+    return delivered_marts(spark, source_dir, "dim_products")[0]
 
 
 def current_orders_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order dimension after every order delivery."""
-    return delivered_core(spark, source_dir)["dim_orders"]
+    return delivered_marts(spark, source_dir, "dim_orders")[0]
 
 
 def fct_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line fact rebuilt after every product and order delivery."""
-    return delivered_core(spark, source_dir)["fct_order_products"]
+    return delivered_marts(spark, source_dir, "fct_order_products")[0]
+
+
+#: The month ends that ``marts_as_of`` reports.
+MONTH_ENDS = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31), dt.date(2024, 4, 30)]
+
+
+def marts_as_of(spark: SparkSession, source_dir: str, dates: Sequence[dt.date] = MONTH_ENDS, name: str = "rpt_product_reorder_ranking") -> DataFrame:
+    """A mart (the product reorder ranking by default) as it stood at the end of each date, by ``as_of_date``."""
+    warehouse = deliveries.delivered_warehouse(spark, source_dir)
+    with root_lock(warehouse.root):
+        past = [build.as_of(warehouse, d, [name])[name].select(F.lit(d).alias("as_of_date"), "*") for d in dates]
+    return reduce(DataFrame.unionByName, past)
+
+
+def raw_deliveries(spark: SparkSession, source_dir: str, base: str, updates: str) -> DataFrame:
+    """All rows of a base table and its later deliveries, each with its batch_date and received_at."""
+    first = read_source(spark, source_dir, base).withColumns({
+        "batch_date": BASE_CONTEXT.event_date(), "received_at": BASE_CONTEXT.load_time()
+    })
+    later = read_source(spark, source_dir, updates)
+    return first.unionByName(later.withColumn("received_at", F.col("received_at").cast("timestamp")))
+
+
+def product_placement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every aisle and department each product was ever linked to, and which of them is current."""
+    products, aisles, departments = delivered_marts(spark, source_dir, "dim_products", "dim_aisles", "dim_departments")
+    vault = vault_tables(deliveries.delivered_warehouse(spark, source_dir))
+    raw = raw_deliveries(spark, source_dir, "products", "product_updates")
+    parts = [
+        audit.placements(vault[f"link_product_{kind}"], products, parents, audit.hashed_ids(raw, f"{kind}_id", f"hk_{kind}"), kind)
+        for kind, parents in (("aisle", aisles), ("department", departments))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def outdated_mart_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products and orders whose current mart values differ from what the source last delivered."""
+    products, orders = delivered_marts(spark, source_dir, "dim_products", "dim_orders")
+    raw = raw_deliveries(spark, source_dir, "products", "product_updates")
+    for kind in ("aisle", "department"):
+        # By the link's own id: the dimension shows none for an unknown aisle or department.
+        products = products.drop(f"{kind}_id").join(audit.hashed_ids(raw, f"{kind}_id", f"hk_{kind}"), f"hk_{kind}", "left")
+    found = [
+        ("product", audit.outdated_values(products, raw, "product_id", ["product_name", "aisle_id", "department_id"])),
+        ("order", audit.outdated_values(
+            orders, raw_deliveries(spark, source_dir, "shop_orders", "order_updates"), "order_id", ["user_id", *marts.ORDER_ATTRIBUTES]
+        )),
+    ]
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(entity).alias("entity"), "*") for entity, rows in found])
+
+
+def vault_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vault table after every delivery, compared with all that was ever delivered to it, and its orphans."""
+    stored = vault_tables(deliveries.delivered_warehouse(spark, source_dir))
+    staged = staged_base(spark, source_dir, BASE_CONTEXT)
+    for updates, (label, view, _) in deliveries.DELIVERY_KINDS.items():
+        later = stage_deliveries(read_source(spark, source_dir, updates), label)
+        staged[view] = staged[view].drop("hashkey").unionByName(later)
+    rows = []
+    for name, spec in VAULT.items():
+        counts = audit.reconcile(stored[name], spec.new_rows(staged, None), spec.key_columns)
+        parents = {hk: stored[parent] for hk, parent in spec.parents().items()}
+        orphans = audit.orphan_count(stored[name], parents) if parents else spark.range(1).select(F.lit(0).cast("long").alias("orphan_rows"))
+        # One row on either side.
+        rows.append(counts.select(F.lit(name).alias("table_name"), "*", orphans.scalar().alias("orphan_rows")))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def daily_vault_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,11 +440,10 @@ def vault_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the eleven mart tables from the stored vault and report their row counts."""
+    """Rebuild the eleven mart tables from the stored vault and report their rows and failed checks."""
     warehouse = base_warehouse(spark, source_dir)
     with root_lock(warehouse.root):
-        sizes, _ = flows.mart_flow(warehouse)
-    return sizes
+        return flows.mart_flow(warehouse)
 
 
 def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,6 +459,21 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
         return flows.check_suite(warehouse, source_dir)
 
 
+def core_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every check of the dimensions and the line fact, as stored; no other layer is checked."""
+    return flows.layer_checks(stored_marts(spark, source_dir, build.CORE_TABLES), "core")
+
+
+def report_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every check of the five reports, as stored; no other layer is checked."""
+    return flows.layer_checks(stored_marts(spark, source_dir, build.REPORTS), "reports")
+
+
+def reorder_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose delivered reorder flag disagrees with the customer's own orders."""
+    return audit.wrong_reorder_flags(fct_order_products(spark, source_dir))
+
+
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violating rows per (table, rule) of the raw base tables, read with declared schemas."""
     return validation.validate_sources(spark, source_dir)
@@ -481,12 +564,12 @@ def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_affine_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, the ten partners with the highest lift among pairs bought together 20 times or more."""
-    return analytics.top_affine_products(rpt_product_affinity(spark, source_dir), 20, 10)
+    return analytics.top_affine_products(stored_mart(spark, source_dir, "rpt_product_affinity"), 20, 10)
 
 
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers clustered by k-means on their behaviour metrics."""
-    return analytics.customer_clusters(rpt_customer_behavior(spark, source_dir))
+    return analytics.customer_clusters(stored_mart(spark, source_dir, "rpt_customer_behavior"))
 
 
 def reorder_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -535,9 +618,7 @@ def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a new version of the order dimension and read back the current version."""
-    warehouse, core = core_warehouse(spark, source_dir)
-    warehouse.write_mart("dim_orders", core["dim_orders"])
-    return warehouse.mart("dim_orders")
+    return stored_marts(spark, source_dir, ["dim_orders"], rebuild=["dim_orders"])["dim_orders"]
 
 
 def sink_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ class VaultSpec:
             )
         return T.StructType(cols)
 
+    def parents(self) -> dict[str, str]:
+        """The hash columns that point to another vault table, and that table."""
+        hashes = {"hub": [], "link": list(self.hubs), "sat": [self.hk]}[self.kind]
+        return {hk: hk.removeprefix("hk_") if hk.startswith("hk_link_") else f"hub_{hk.removeprefix('hk_')}" for hk in hashes}
+
     def new_rows(self, stages: Mapping[str, DataFrame], existing: DataFrame | None) -> DataFrame:
         """Rows this table lacks, from the staged sources of one or more batches."""
         inputs = [stages[s] for s in self.sources]

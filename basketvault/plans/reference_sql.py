@@ -557,22 +557,109 @@ STAGING_FLOW_SQL = " UNION ALL ".join([
 # each hash appears once.
 VAULT_FLOW_SQL = f"SELECT table_name, row_count, 0::BIGINT AS failed_checks FROM ({VAULT_REPLAY_SQL})"
 
-MART_FLOW_SQL = "SELECT * FROM (" + _with(" UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {cte}"
-    for name, cte in (
-        ("dim_aisles", "d_aisles"), ("dim_departments", "d_departments"), ("dim_products", "d_products"),
-        ("dim_orders", "d_orders"), ("dim_users", "d_users"), ("fct_order_products", "fact"),
+
+def _av_sql(model: str, source: str, column: str, allowed: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'accepted_values' AS test, count(DISTINCT {column}) AS failures "
+        f"FROM {source} WHERE {column} NOT IN ({allowed})"
     )
-)) + ") UNION ALL " + " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({stmt})"
-    for name, stmt in (
-        ("rpt_order_overview", RPT_ORDER_OVERVIEW_SQL), ("rpt_customer_behavior", RPT_CUSTOMER_BEHAVIOR_SQL),
-        ("rpt_department_reorder_cohort", RPT_DEPARTMENT_REORDER_COHORT_SQL),
-        ("rpt_product_affinity", RPT_PRODUCT_AFFINITY_SQL),
-        ("rpt_product_reorder_ranking", RPT_PRODUCT_REORDER_RANKING_SQL),
+
+
+def _rel_sql(model: str, source: str, column: str, parent: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'relationships' AS test, count(*) AS failures "
+        f"FROM {source} WHERE {column} NOT IN (SELECT {column} FROM {parent} WHERE {column} IS NOT NULL)"
     )
+
+
+def _rows_sql(model: str, name: str, statement: str) -> str:
+    return f"SELECT '{model}' AS model, '' AS column_name, '{name}' AS test, count(*) AS failures FROM ({statement})"
+
+
+_CORE_CTES = {
+    "dim_aisles": "d_aisles", "dim_departments": "d_departments", "dim_products": "d_products", "dim_orders": "d_orders",
+    "dim_users": "d_users", "fct_order_products": "fact",
+}
+_CORE_REQUIRED = {
+    "dim_aisles": ["hk_aisle", "aisle_id", "aisle"],
+    "dim_departments": ["hk_department", "department_id", "department"],
+    "dim_products": [
+        "hk_product", "product_id", "product_name", "hk_aisle", "aisle_id", "aisle", "hk_department", "department_id", "department",
+    ],
+    "dim_orders": _DIM_ORDER_REQUIRED,
+    "dim_users": ["hk_user", "user_id", "total_orders", "first_order_number", "latest_order_number"],
+    "fct_order_products": [
+        "hk_link_order_product", "hk_order", "hk_product", "hk_user", "hk_aisle", "hk_department", "order_id", "user_id",
+        "product_id", "aisle_id", "department_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
+        "add_to_cart_order", "reordered", "is_reordered", "basket_size",
+    ],
+}
+_ALLOWED = {
+    "eval_set": "'prior', 'train', 'test'", "order_dow": "0, 1, 2, 3, 4, 5, 6", "order_hour_of_day": ", ".join(map(str, range(24))),
+}
+_HASH_PARENTS = {
+    "hk_order": "d_orders", "hk_product": "d_products", "hk_user": "d_users", "hk_aisle": "d_aisles", "hk_department": "d_departments",
+}
+CORE_CHECKS_SQL = "SELECT * FROM (" + _with(" UNION ALL ".join([
+    *[_nn_sql(t, _CORE_CTES[t], c) for t, columns in _CORE_REQUIRED.items() for c in columns],
+    *[_un_sql(t, _CORE_CTES[t], c) for t, columns in _CORE_REQUIRED.items() if t != "fct_order_products" for c in columns[:2]],
+    _un_sql("fct_order_products", "fact", "hk_link_order_product"),
+    *[_rel_sql("dim_products", "d_products", c, _HASH_PARENTS[c]) for c in ("hk_aisle", "hk_department")],
+    _rel_sql("dim_orders", "d_orders", "hk_user", "d_users"),
+    *[_rel_sql("fct_order_products", "fact", c, parent) for c, parent in _HASH_PARENTS.items()],
+    *[_av_sql("dim_orders", "d_orders", c, allowed) for c, allowed in _ALLOWED.items()],
+    *[_av_sql("fct_order_products", "fact", c, allowed) for c, allowed in (_ALLOWED | {"reordered": "0, 1"}).items()],
+])) + ") UNION ALL " + " UNION ALL ".join([
+    _rows_sql("fct_order_products", "check_fact_grain", CHECK_FACT_GRAIN_SQL),
+    _rows_sql("fct_order_products", "check_fact_metrics", CHECK_FACT_METRICS_SQL),
+    _rows_sql("dim_orders", "check_dim_orders", CHECK_DIM_ORDERS_SQL),
+    _rows_sql("dim_users", "check_dim_users", CHECK_DIM_USERS_SQL),
+])
+
+# Per report: its SQL, mandatory columns, unique columns, and the check of its rows.
+_REPORT_RULES = {
+    "rpt_order_overview": (
+        RPT_ORDER_OVERVIEW_SQL, "order_row_key order_id user_id product_line_count basket_size reorder_rate", "order_row_key order_id",
+        "check_order_overview", CHECK_ORDER_OVERVIEW_SQL,
+    ),
+    "rpt_customer_behavior": (
+        RPT_CUSTOMER_BEHAVIOR_SQL, "user_id total_orders avg_basket_size repeat_purchase_rate new_product_rate", "user_id",
+        "check_customer_behavior", CHECK_CUSTOMER_BEHAVIOR_SQL,
+    ),
+    "rpt_department_reorder_cohort": (
+        RPT_DEPARTMENT_REORDER_COHORT_SQL,
+        "cohort_row_key department_id department first_department_order_number orders_since_first_department_order "
+        "cohort_user_count active_user_count active_user_retention_rate",
+        "cohort_row_key", "check_cohort", CHECK_COHORT_SQL,
+    ),
+    "rpt_product_affinity": (
+        RPT_PRODUCT_AFFINITY_SQL,
+        "product_pair_key product_id_a product_name_a product_id_b product_name_b pair_order_count support_rate "
+        "confidence_a_to_b confidence_b_to_a lift",
+        "product_pair_key", "check_affinity", CHECK_AFFINITY_SQL,
+    ),
+    "rpt_product_reorder_ranking": (
+        RPT_PRODUCT_REORDER_RANKING_SQL,
+        "product_id product_name department_id department product_order_count product_line_count reorder_rate "
+        "avg_add_to_cart_order weighted_reorder_score weighted_reorder_rank_overall",
+        "product_id", "check_ranking", CHECK_RANKING_SQL,
+    ),
+}
+REPORT_CHECKS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (WITH r AS MATERIALIZED ({statement}) " + " UNION ALL ".join([
+        *[_nn_sql(name, "r", c) for c in required.split()], *[_un_sql(name, "r", c) for c in unique.split()],
+    ]) + ") UNION ALL " + _rows_sql(name, rule, violations)
+    for name, (statement, required, unique, rule, violations) in _REPORT_RULES.items()
 )
 
+MART_FLOW_SQL = "SELECT table_name, row_count, failed_checks FROM (SELECT * FROM (" + _with(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {cte}" for name, cte in _CORE_CTES.items()
+)) + ") UNION ALL " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rules[0]})" for name, rules in _REPORT_RULES.items()
+) + f""") JOIN (
+  SELECT model AS table_name, count(*) FILTER (WHERE failures > 0) AS failed_checks
+  FROM ({CORE_CHECKS_SQL} UNION ALL {REPORT_CHECKS_SQL}) GROUP BY model) USING (table_name)"""
+
 
 def _rule(table: str, rule: str, where: str) -> str:
     return f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS violating_rows FROM {table} WHERE {where}"
@@ -771,3 +858,76 @@ SOURCE_QUARANTINE_SQL = "SELECT *, count(*) AS row_count FROM (" + " UNION ALL "
     }),
     _broken_lines("order_products_prior"), _broken_lines("order_products_train"),
 ]) + ") WHERE len(broken_rules) > 0 GROUP BY ALL"
+
+REORDER_FLAG_AUDIT_SQL = _with("""
+, held AS (SELECT DISTINCT user_id, hk_product, order_id, order_number FROM fact WHERE user_id IS NOT NULL AND order_number IS NOT NULL),
+judged AS (
+  SELECT f.hk_link_order_product, f.order_id, f.user_id, f.product_id, f.reordered,
+         (SELECT count(*) FROM held h WHERE h.user_id = f.user_id AND h.hk_product = f.hk_product AND h.order_number < f.order_number) AS n
+  FROM fact f WHERE f.user_id IS NOT NULL AND f.order_number IS NOT NULL)
+SELECT hk_link_order_product, order_id, user_id, product_id, reordered, (n > 0)::BIGINT AS expected_reordered, n AS earlier_order_count
+FROM judged WHERE reordered IS DISTINCT FROM (n > 0)::BIGINT
+""")
+
+MARTS_AS_OF_SQL = " UNION ALL ".join(
+    f"SELECT DATE '{date}' AS as_of_date, * FROM ("
+    + RPT_PRODUCT_REORDER_RANKING_SQL.replace(_VAULT_CTES.strip(), _DELIVERED_CTES.strip())
+    .replace("FROM product_updates", f"FROM product_updates WHERE CAST(received_at AS TIMESTAMP) < DATE '{date}' + 1")
+    .replace("FROM order_updates", f"FROM order_updates WHERE CAST(received_at AS TIMESTAMP) < DATE '{date}' + 1") + ")"
+    for date in ("2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30")
+)
+
+
+def _placements(kind: str) -> str:
+    return f"""
+SELECT p.product_id, p.product_name, '{kind}' AS placement, i.{kind}_id AS placement_id, n.{kind} AS placement_name, l.load_timestamp,
+       l.hk_link_product_{kind} IN (SELECT hk_link_product_{kind} FROM cur_product_{kind}) AS is_current
+FROM v_link_product_{kind} l JOIN d_products p USING (hk_product)
+JOIN (SELECT DISTINCT {kind}_id, {_hash(f'{kind}_id')} AS hk FROM p_all WHERE {kind}_id IS NOT NULL) i ON i.hk = l.hk_{kind}
+LEFT JOIN {kind}s n ON n.{kind}_id = i.{kind}_id"""
+
+
+PRODUCT_PLACEMENT_HISTORY_SQL = _with(_placements("aisle") + " UNION ALL " + _placements("department"), delivered=True)
+
+
+def _outdated(entity: str, raw: str, mart: str, columns: list[str]) -> str:
+    key = f"{entity}_id"
+    flags = ", ".join(f"bool_or(NOT EXISTS (SELECT 1 FROM {entity}_last l WHERE l.{key} = m.{key} AND l.{c} IS NOT DISTINCT FROM m.{c})) AS {c}" for c in columns)
+    names = ", ".join(f"CASE WHEN {c} THEN '{c}' END" for c in sorted(columns))
+    return f"""{entity}_last AS (SELECT * FROM {raw} QUALIFY rank() OVER (PARTITION BY {key} ORDER BY ef DESC, lt DESC) = 1),
+{entity}_flags AS (SELECT m.{key}, {flags} FROM {mart} m GROUP BY m.{key}),
+{entity}_found AS (
+  SELECT '{entity}' AS entity, f.{key} AS record_id, list_filter([{names}], lambda x: x IS NOT NULL) AS outdated_columns,
+         (SELECT max(lt) FROM {entity}_last l WHERE l.{key} = f.{key}) AS last_received_at
+  FROM {entity}_flags f)"""
+
+
+OUTDATED_MART_VALUES_SQL = _with(f"""
+, placed AS (
+  SELECT p.hk_product, p.product_id, p.product_name, a.aisle_id, d.department_id FROM d_products p
+  LEFT JOIN (SELECT DISTINCT aisle_id, {_hash('aisle_id')} AS hk FROM p_all WHERE aisle_id IS NOT NULL) a ON a.hk = p.hk_aisle
+  LEFT JOIN (SELECT DISTINCT department_id, {_hash('department_id')} AS hk FROM p_all WHERE department_id IS NOT NULL) d ON d.hk = p.hk_department),
+{_outdated("product", "p_all", "placed", ["product_name", "aisle_id", "department_id"])},
+{_outdated("order", "o_all", "d_orders", ["user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"])}
+SELECT * FROM (SELECT * FROM product_found UNION ALL SELECT * FROM order_found) WHERE len(outdated_columns) > 0
+""", delivered=True)
+
+
+def _orphans(table: str, cte: str, parents: dict[str, str]) -> str:
+    missing = " OR ".join(f"{hk} NOT IN (SELECT {hk} FROM {parent})" for hk, parent in parents.items()) or "false"
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS row_count, 0::BIGINT AS missing_rows, 0::BIGINT AS unexpected_rows, "
+        f"0::BIGINT AS repeated_rows, count(*) FILTER (WHERE {missing}) AS orphan_rows FROM {cte}"
+    )
+
+
+# A vault loaded without loss holds exactly what was delivered, so only orphans are counted here.
+VAULT_AUDIT_SQL = _with(" UNION ALL ".join([
+    *[_orphans(f"hub_{hub}", f"v_hub_{hub}", {}) for hub in ("aisle", "department", "product", "order", "user")],
+    *[
+        _orphans(f"link_{a}_{b}", f"v_link_{a}_{b}", {f"hk_{a}": f"v_hub_{a}", f"hk_{b}": f"v_hub_{b}"})
+        for a, b in (("order", "user"), ("order", "product"), ("product", "aisle"), ("product", "department"))
+    ],
+    *[_orphans(f"sat_{sat}_details", f"v_sat_{sat}", {f"hk_{sat}": f"v_hub_{sat}"}) for sat in ("aisle", "department", "product", "order")],
+    _orphans("sat_order_product_details", "v_sat_line", {"hk_link_order_product": "v_link_order_product"}),
+]), delivered=True)

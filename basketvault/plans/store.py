@@ -224,9 +224,10 @@ class Warehouse:
         self.fs.mkdirs(f"{self.root}/vault/_batches/{batch}")
 
     # -- marts ---------------------------------------------------------------------------
-    def write_mart(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version of a mart table and return it, read back from storage."""
-        path = f"{self.root}/marts/{name}/{_new_attempt()}"
+    def write_mart(self, name: str, df: DataFrame, state: str = "") -> DataFrame:
+        """Write a new version of a mart table and return it, read back from storage. ``state`` names what
+        it was built from."""
+        path = f"{self.root}/marts/{name}/{_new_attempt()}{state and '-' + state}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -239,10 +240,11 @@ class Warehouse:
         rows = self.spark.read.schema(df.schema).parquet(path)
         return tuple(rows.filter(F.col(flag) == value).select(*columns) for value in (True, False))
 
-    def mart(self, name: str) -> DataFrame | None:
-        """The newest committed version of a mart table."""
+    def mart(self, name: str, state: str | None = None) -> DataFrame | None:
+        """The newest committed version of a mart table; None if it was built from another ``state``."""
         base = f"{self.root}/marts/{name}"
         for version in reversed(self.fs.list_dirs(base)):
             if self.fs.exists(f"{base}/{version}/_SUCCESS"):
-                return self.spark.read.parquet(f"{base}/{version}")
+                current = state is None or version.endswith(f"-{state}")
+                return self.spark.read.parquet(f"{base}/{version}") if current else None
         return None

@@ -24,9 +24,9 @@ def duplicated_product(spark, tmp_path_factory):
 
 def test_check_suite_covers_every_declared_check(spark, clean):
     rows = jobs.check_suite(spark, clean).collect()
-    assert Counter(r["layer"] for r in rows) == {"staging": 12, "vault": 46, "core": 75, "reports": 45, "row_rules": 9}
+    assert Counter(r["layer"] for r in rows) == {"staging": 12, "vault": 46, "core": 79, "reports": 50}
     failing = {(r["layer"], r["table_name"], r["column_name"], r["test"]) for r in rows if r["failures"]}
-    assert not [f for f in failing if f[0] in ("staging", "vault", "row_rules")]
+    assert not [f for f in failing if f[0] in ("staging", "vault") or f[3].startswith("check_")]
 
 
 def test_check_suite_sees_a_duplicate(spark, duplicated_product):
@@ -35,6 +35,16 @@ def test_check_suite_sees_a_duplicate(spark, duplicated_product):
     assert bad[("stg_products", "product_id", "unique")] == 1
 
 
+def test_mart_flow_counts_a_planted_fault(spark, tmp_path):
+    # Made up: an order placed at hour 24.
+    order = (*GOLDEN["shop_orders"][0][:5], 24, None)
+    folder = write_tables(spark, str(tmp_path), golden_tables(shop_orders=[order, *GOLDEN["shop_orders"][1:]]))
+    failed = {r["table_name"]: r["failed_checks"] for r in jobs.mart_flow(spark, folder).collect()}
+    before = {r["table_name"]: r["failed_checks"] for r in jobs.mart_flow(spark, write_tables(spark, str(tmp_path / "clean"), golden_tables())).collect()}
+    # The hour's accepted values and the order's row rule.
+    assert failed["dim_orders"] == before["dim_orders"] + 2 and failed["dim_users"] == before["dim_users"]
+
+
 def test_full_build_builds_everything_on_clean_data(spark, clean):
     rows = jobs.full_build(spark, clean).collect()
     assert {r["status"] for r in rows} == {"built"}
