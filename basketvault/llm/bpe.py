@@ -12,21 +12,23 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from basketvault.llm.common import small_batches
+from basketvault.llm.common import small_batches, stored
 
 #: Most words that the table holds: about 20 MB in a task.
 TABLE_WORDS = 200_000
 #: Words above this length are encoded where they occur, which bounds the table's bytes.
 TABLE_WORD_CHARS = 64
+_IDS = pa.list_(pa.int32())
 #: Unicode's White_Space, which Java's ``\s`` covers only in part.
 _SPACES = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
@@ -53,7 +55,20 @@ def split_pattern(vocabulary: str) -> str:
     return f"{special}|{split}" if special else split
 
 
-def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WORDS) -> dict[str, list[int]]:
+@dataclass
+class WordTable:
+    """Words and their token ids."""
+
+    words: list[str]
+    ids: pa.ListArray
+
+    @cached_property
+    def places(self) -> dict[str, int]:
+        """Where each word stands; made once in each worker."""
+        return {word: i for i, word in enumerate(self.words)}
+
+
+def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WORDS) -> WordTable:
     """The ids of the most frequent distinct words: as many levels of frequency as fit whole.
 
     A level is a quarter of a doubling of the count, so choosing them takes a few hundred
@@ -64,75 +79,81 @@ def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WOR
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
         .where((F.col("n") > 1) & (F.length("word") <= TABLE_WORD_CHARS))
-        .withColumn("level", F.floor(F.log2("n") * 4).cast("int"))
+        .select("word", F.floor(F.log2("n") * 4).cast("int").alias("level"))
     )
-    words = words.persist()
-    try:
-        levels = words.groupBy("level").count().orderBy(F.desc("level")).collect()
-        held, least = 0, None
-        for level in levels:
-            held += level["count"]
-            if held > max_words:
-                break
-            least = level["level"]
-        if least is None:
-            return {}
-        frequent = [row["word"] for row in words.where(F.col("level") >= least).select("word").toLocalIterator()]
-    finally:
-        words.unpersist()
-    return dict(zip(frequent, _ids(Tokenizer.from_str(vocabulary), frequent), strict=True))
-
-
-def _ids(tokenizer: Tokenizer, words: list[str], at_once: int = 2000) -> list[list[int]]:
+    words = stored(words)
+    levels = words.groupBy("level").count().orderBy(F.desc("level")).collect()
+    held, least = 0, None
+    for level in levels:
+        held += level["count"]
+        if held > max_words:
+            break
+        least = level["level"]
+    if least is None:
+        return WordTable([], pa.array([], _IDS))
+    frequent = [row["word"] for row in words.where(F.col("level") >= least).select("word").collect()]
+    return WordTable(frequent, _ids(Tokenizer.from_str(vocabulary), frequent))
+
+
+def _ids(tokenizer: Tokenizer, words: list[str], at_once: int = 2000) -> pa.ListArray:
     """Token ids of each word; the library's results are large, so only a few are held at once."""
-    return [
-        encoded.ids
-        for at in range(0, len(words), at_once)
-        for encoded in tokenizer.encode_batch(words[at : at + at_once], add_special_tokens=False)
-    ]
+    parts = [pa.array([], _IDS)]
+    for at in range(0, len(words), at_once):
+        encoded = tokenizer.encode_batch(words[at : at + at_once], add_special_tokens=False)
+        parts.append(pa.array([word.ids for word in encoded], _IDS))
+    return pa.concat_arrays(parts)
 
 
-def encode(
-    documents: DataFrame, vocabulary: str, keep: list[str] | None = None, max_words: int = TABLE_WORDS
-) -> DataFrame:
-    """``documents`` (or its columns ``keep``) with the token ids of each text in ``ids`` (array of int).
+def encode(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WORDS) -> DataFrame:
+    """``documents`` with the token ids of each text in ``ids`` (array of int).
 
     The ids equal those of the tokenizers library without added special tokens; special tokens
     written in a text count as such. A null or empty text gets an empty array. An existing
     column ``ids`` is replaced; repeated rows stay as they are.
     """
-    table = word_table(documents, vocabulary, max_words)
-    kept = [c for c in keep or documents.columns if c != "ids"]
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(split_pattern(vocabulary)), F.lit(0))
-    split = small_batches(documents).select(F.struct(*kept).alias("document"), words.alias("words"))
-    schema = T.StructType([split.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return split.mapInArrow(_encoder(vocabulary, table), schema).select("document.*", "ids")
-
-
-def _encoder(vocabulary: str, table: dict[str, list[int]]) -> Callable:
-    known = pa.array(list(table), pa.string())
-    known_ids = pa.array(list(table.values()), pa.list_(pa.int32()))
+    kept = [c for c in documents.columns if c != "ids"]
+    row = T.StructType([documents.schema[c] for c in kept])
+    schema = T.StructType([T.StructField("row", row), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return encode_into(documents, vocabulary, kept, lambda encoded: encoded, schema, max_words).select("row.*", "ids")
+
+
+def encode_into(
+    documents: DataFrame,
+    vocabulary: str,
+    keep: list[str],
+    finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: T.StructType | str,
+    max_words: int = TABLE_WORDS,
+) -> DataFrame:
+    """What ``finish`` makes of the encoded documents, in the worker that encodes them.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        for batch in batches:
-            words = batch.column(1)
-            distinct = words.flatten().dictionary_encode()
-            place = pc.index_in(distinct.dictionary, value_set=known)
-            rare = pc.is_null(place)
-            extra = pa.array(_ids(tokenizer, distinct.dictionary.filter(rare).to_pylist()), pa.list_(pa.int32()))
-            # Ids of the batch's distinct words: from the table, or encoded just now.
-            place = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            place[rare.to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(extra))
-            ids = pa.concat_arrays([known_ids, extra]).take(pa.array(place))
-            by_word = ids.take(distinct.indices)
-            # Word offsets of each text become id offsets.
-            bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-            id_bounds = by_word.offsets.to_numpy()[bounds]
-            joined = pa.ListArray.from_arrays(pa.array(id_bounds - id_bounds[0], pa.int32()), by_word.flatten())
-            yield pa.RecordBatch.from_arrays([batch.column(0), joined], ["document", "ids"])
-
-    return run
+    ``finish`` gets batches with ``row`` (a struct of the columns ``keep``) and ``ids`` as in ``encode``, and gives
+    batches of ``schema``. Ids that are only looked at never leave the worker, and a task needs no second one.
+    """
+    table = documents.sparkSession.sparkContext.broadcast(word_table(documents, vocabulary, max_words))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(split_pattern(vocabulary)), F.lit(0))
+    split = small_batches(documents).select(F.struct(*keep).alias("row"), words.alias("words"))
+    return split.mapInArrow(lambda batches: finish(_encoded(batches, vocabulary, table.value)), schema)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str, table: WordTable) -> Iterator[pa.RecordBatch]:
+    tokenizer, places = Tokenizer.from_str(vocabulary), table.places
+    for batch in batches:
+        words = batch.column(1)
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        place = np.fromiter((places.get(word, -1) for word in distinct), np.int64, len(distinct))
+        known, rare = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+        # Ids of the batch's distinct words: from the table, then those encoded just now.
+        ids = pa.concat_arrays([table.ids.take(pa.array(place[known])), _ids(tokenizer, [distinct[i] for i in rare])])
+        order = np.empty(len(distinct), np.int64)
+        order[np.concatenate([known, rare])] = np.arange(len(distinct))
+        by_word = ids.take(pa.array(order[found.indices.to_numpy()]))
+        # Word offsets of each text become id offsets.
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        id_bounds = by_word.offsets.to_numpy()[bounds]
+        joined = pa.ListArray.from_arrays(pa.array(id_bounds - id_bounds[0], pa.int32()), by_word.flatten())
+        yield pa.RecordBatch.from_arrays([batch.column(0), joined], ["row", "ids"])
 
 
 def piece_bytes(vocabulary: str) -> list[bytes]:

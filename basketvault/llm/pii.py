@@ -23,14 +23,18 @@ from basketvault.llm.common import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # No match begins inside a run of digits; saying so keeps long runs from being read once for each digit.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 TRIGGER = r"(?:[0-9@]|[(\[]at[)\]])"
 #: Characters of a window, and how far apart windows begin.
 WINDOW, STRIDE = 64, 32
+#: Characters whose tags are decoded at once.
+PART = 4096
 #: Windows that the tagger is trained on at most.
 SAMPLE_WINDOWS = 3000
 CODES, EMBEDDING, HIDDEN = 97, 12, 16
@@ -42,20 +46,32 @@ LEAST_PROBABILITY, LEAST_CHARS = 0.9, 7
 def _valid(kind: str, match: str) -> bool:
     digits = re.sub("[^0-9]", "", match)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match.split(".")))
     if kind == "card":
         doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits[:20]))]
         return 16 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
-    return kind == "email" or 8 <= len(digits) <= 15
+    return 8 <= len(digits) <= 15
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """The matches of ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+``, found from their at-signs: a long word
+    without one would be read once for each letter."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > done and text[start - 1] in _LOCAL_PART:
+            start -= 1
+        host = _HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+            done = host.end()
+        at = text.find("@", max(done, at + 1))
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the rules' matches in characters, by kind, then start."""
-    return [
-        (order, m.start(), m.end())
-        for order, kind in enumerate(KINDS)
-        for m in _PATTERNS[kind].finditer(text)
-        if _valid(kind, m[0])
+    return [(0, *span) for span in _emails(text)] + [
+        (KINDS.index(kind), m.start(), m.end()) for kind, pattern in _PATTERNS.items() for m in pattern.finditer(text) if _valid(kind, m[0])
     ]
 
 
@@ -262,14 +278,23 @@ def train(documents: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -> Tagger
 def learnt_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """(kind, start, end) of the spans that the tagger finds in each text."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    parts = [(i, start, _codes(text[start:end])) for i, text in enumerate(texts) for start, end in stretches(text)]
+    parts = []
+    for i, text in enumerate(texts):
+        for start, end in stretches(text):
+            # A long stretch is read in parts that see a window of what surrounds them; a span belongs to the part it begins in.
+            for own in range(start, end, PART):
+                seen = max(start, own - WINDOW)
+                parts.append((i, seen, _codes(text[seen : min(end, own + PART + WINDOW)]), own))
     parts.sort(key=lambda part: len(part[2]))
-    # Stretches of like length together, so that little is padded.
-    for at in range(0, len(parts), 64):
-        group = parts[at : at + 64]
-        length = -(-max(len(codes) for _, _, codes in group) // STRIDE) * STRIDE + STRIDE
+    at = 0
+    while at < len(parts):
+        # Parts of like length together, so that little is padded.
+        longest = 2 * len(parts[at][2]) + WINDOW
+        group = [part for part in parts[at : at + 64] if len(part[2]) <= longest]
+        at += len(group)
+        length = -(-max(len(codes) for _, _, codes, _ in group) // STRIDE) * STRIDE + STRIDE
         padded = np.zeros((len(group), length), np.int64)
-        for row, (_, _, codes) in zip(padded, group, strict=True):
+        for row, (_, _, codes, _) in zip(padded, group, strict=True):
             row[: len(codes)] = codes
         scores = np.zeros((len(group), length, len(KINDS) + 1))
         times = np.zeros(length)
@@ -278,11 +303,11 @@ def learnt_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
             times[begin : begin + WINDOW] += 1
         scores /= times[:, None]
         likely = np.exp(scores - _sum_exp(scores, 2)[..., None])
-        for (text, start, codes), path, chances in zip(group, best_paths(scores, tagger.weights["follow"]), likely, strict=True):
+        for (text, start, codes, own), path, chances in zip(group, best_paths(scores, tagger.weights["follow"]), likely, strict=True):
             path = path[: len(codes)]
             cuts = np.flatnonzero(np.diff(path, prepend=-1, append=-1))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if path[a] and b - a >= LEAST_CHARS and chances[a:b, path[a]].mean() >= LEAST_PROBABILITY:
+                if path[a] and own <= start + a < own + PART and b - a >= LEAST_CHARS and chances[a:b, path[a]].mean() >= LEAST_PROBABILITY:
                     found[text].append((int(path[a]) - 1, start + int(a), start + int(b)))
     return found
 
@@ -292,7 +317,7 @@ def find(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     All spans of the rules are there; the tagger adds those that overlap none of them. They are
     sorted by kind in the order of KINDS, then by start. Null and empty texts have none, and an
-    existing column ``spans`` is replaced.
+    existing column ``spans`` is replaced. Repeated rows each get their spans.
     """
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int, learnt: boolean>>")

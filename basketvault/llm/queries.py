@@ -108,15 +108,15 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             lists = batch.column("ids")
             columns = {
-                "doc_id": batch.column("doc_id"),
+                "doc_id": batch.column("row").field("doc_id"),
                 "n_tokens": lists.value_lengths().cast(pa.int64()),
                 "ids_sha256": [_sha256(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists],
                 "decoded_sha256": [_sha256(text.encode()) for text in decoded(lists)],
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary, keep=["doc_id"])
-    return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return bpe.encode_into(read_table(spark, folder, "documents"), vocabulary, ["doc_id"], digests, schema)
 
 
 def _sha256(data: bytes) -> str:

@@ -96,13 +96,21 @@ def _spelt(items: list) -> set[str] | None:
     return strings
 
 
+def telling(choice: frozenset[str], most: int = 2) -> frozenset[str]:
+    """The trigrams of ``choice`` worth looking up: those with the fewest of the commonest letters. Any part of what a
+    match must hold still finds every match."""
+    return frozenset(sorted(choice, key=lambda t: (sum(letter in "etaoinsrhl" for letter in t), t))[:most])
+
+
 def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """row_id, row_hash and ``wanted``, a bit for each rule (in order) that the text may match.
 
     Rules without a query aren't looked up, and texts that match no query have no row.
     """
-    queries = {i: trigram_query(rule.pattern) for i, rule in enumerate(rules)}
+    queries = {i: [frozenset(map(telling, clause)) for clause in trigram_query(rule.pattern)] for i, rule in enumerate(rules)}
     trigrams = sorted({t for query in queries.values() for clause in query for choice in clause for t in choice})
+    if len(trigrams) > 63:
+        raise ValueError("these rules need more than 63 trigrams; look for secrets with fewer rules at a time")
     bit = {t: 1 << i for i, t in enumerate(trigrams)}
     text = F.lower("text")
     held = F.array_compact(F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(bit[t])) for t in trigrams)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketvault.llm.common import id_key, stored, text_hash
+from basketvault.llm.mixing import words_of
 
 #: Added to the bytes of a text: the cost of storing any row.
 ROW_BYTES = 16
@@ -72,13 +73,12 @@ def shard(documents: DataFrame, shards: int) -> DataFrame:
     sorts first. Texts that agree in a 64-bit hash count as one group.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    blanks = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit(" ")), F.lit("\n")))
     rows = stored(
         documents.select(
             id_key().alias("row_id"),
             text_hash().alias("row_hash"),
             (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-            (blanks + 1).cast("long").alias("tokens"),
+            words_of().cast("long").alias("tokens"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
         )
     )

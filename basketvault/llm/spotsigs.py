@@ -8,6 +8,8 @@ apart without being compared. All of it is built-in Spark functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ ANCHORS = (
 CHAIN = 2
 #: Rows that one range of ids holds on average while neighbours are looked up.
 RANGE_ROWS = 5_000
+#: Ranges at most; beyond that, each holds more rows.
+MAX_RANGES = 10_000
 
 
 def with_signatures(texts: DataFrame, text: str, column: str) -> DataFrame:
@@ -68,6 +72,53 @@ def fingerprint(signatures: str) -> Column:
     return F.md5(F.array_join(F.col(signatures).cast("array<string>"), ",").cast("binary"))
 
 
+def similar(signed: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of different fingerprints whose signature sets are at least ``least`` alike: fingerprint_a <
+    fingerprint_b and their ``likeness``.
+
+    ``signed`` has ``signatures``, as from ``with_signatures``; texts with equal sets share a fingerprint and count once. Sets
+    are dealt into partitions by length, so wide that alike ones lie in the same or in neighbouring ones. Within
+    these, two sets can only be alike if they share one of their rarest signatures, which are joined;
+    the pairs found are compared in full.
+    """
+    sets = stored(signed.select(fingerprint("signatures").alias("set"), "signatures").dropDuplicates(["set"]))
+    entries = sets.select("set", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    counts = entries.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Signatures of one set alone join nothing, but they take their places among the rarest.
+    by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "signature")))
+    rarest = F.slice("ordered", 1, (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int"))
+    length = F.floor(F.log(F.col("size").cast("double")) / (-math.log(least) * (1 + 1e-9)))
+    keys = (
+        entries.join(counts, "signature", "left").groupBy("set", "size").agg(by_rarity.alias("ordered"))
+        .select("set", "size", length.alias("part"), F.explode(rarest).alias("rare")).where("rare.n > 1")
+        .select("set", "size", "part", "rare.signature")
+    )
+    shorter = keys.select(F.col("set").alias("other"), F.col("size").alias("other_size"), "part", "signature")
+    shorter = shorter.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("part", F.col("part") + F.col("up"))
+    fits = F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9
+    found = keys.join(shorter, ["part", "signature"]).where(fits & ((F.col("up") == 1) | (F.col("set") < F.col("other"))))
+    pairs = found.select(F.least("set", "other").alias("fingerprint_a"), F.greatest("set", "other").alias("fingerprint_b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(f"fingerprint_{side}"), F.col("signatures").alias(f"signatures_{side}")), f"fingerprint_{side}")
+    alike = likeness(F.col("signatures_a"), F.col("signatures_b"), least)
+    return pairs.select("fingerprint_a", "fingerprint_b", alike.alias("likeness")).where(F.col("likeness") >= least)
+
+
+def _place(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` the value reaches. They are looked up block by block."""
+    size = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[i : i + size] for i in range(0, len(cuts), size)]
+    if not blocks:
+        return F.lit(0)
+
+    def reached(values: Column) -> Column:
+        return F.size(F.filter(values, lambda cut: cut <= value))
+
+    block = reached(F.array(*[F.lit(b[0]) for b in blocks]))
+    within = reached(F.element_at(F.array(*[F.array(*map(F.lit, b)) for b in blocks]), F.greatest(block, F.lit(1))))
+    return F.when(block == 0, 0).otherwise((block - 1) * size + within)
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """Every row as doc_id, text and signatures, with those of the next row by falling doc_id.
 
@@ -78,10 +129,10 @@ def with_next(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         "doc_id", id_key().alias("row_id"), text_hash().alias("row_hash"), F.coalesce("text", F.lit("")).alias("text")
     )
-    least, greatest, count = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    ranges = max(1, (count or 0) // RANGE_ROWS)
-    width = max(1, ((greatest or 0) - (least or 0) + ranges) // ranges)
-    place = F.coalesce(F.floor((F.col("doc_id") - F.lit(least or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    ranges = min(max(1, documents.count() // RANGE_ROWS), MAX_RANGES)
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = rows.agg(F.percentile_approx("row_id", shares, 10 * ranges)).first()[0] if shares else []
+    place = _place(F.col("row_id"), sorted(set(cuts or [])))
     heads = (
         rows.groupBy(place.alias("range"))
         .agg(F.max(F.struct("row_id", "row_hash")).alias("head"))
@@ -109,7 +160,7 @@ def with_next(documents: DataFrame) -> DataFrame:
 def compare_edited(documents: DataFrame) -> DataFrame:
     """How the fingerprints of each document bear a change: doc_id, text, edited (the text with its
     last third replaced by the beginning of the next document), signatures, edited_signatures,
-    near_edited and near_next (Jaccard)."""
+    near_edited and near_next (Jaccard). A null text is empty; repeated rows follow each other."""
     characters = F.length("text")
     third = F.floor(characters / 3).cast("int")
     edited = F.concat(F.substring("text", 1, characters - third), F.substring("next_text", 1, third))

@@ -183,7 +183,8 @@ def segments(weights: list[float], gaps: list[float]) -> list[tuple[float, int,
                 break
             else:
                 before, first = runs[below][0], runs[below][2]
-                below, runs = runs[below][4], runs[:below]
+                joined, below = below, runs[below][4]
+                del runs[joined:]
         runs.append((before, after, first, at, below))
     return [(after - before, first, last) for before, after, first, last, _ in runs]
 
@@ -239,7 +240,8 @@ def passages(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
         return pd.DataFrame(judged, columns=["score", "passages"])
 
     kept = [c for c in documents.columns if c not in ("score", "passages")]
-    return documents.select(*kept, scan("text").alias("_scan")).select(*kept, "_scan.score", "_scan.passages")
+    scanned = documents.select(F.struct(*kept).alias("row"), scan("text").alias("found"))
+    return scanned.select("row.*", "found.score", "found.passages")
 
 
 def score(
