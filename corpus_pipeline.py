@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before kept and ``folder``
-holds the raw tables. ``run`` writes every stage's result to the shared folder and reads it again, so a
+holds the raw tables. Null texts count as empty, and repeated rows as copies, of which one stays. ``run`` writes every stage's result to the shared folder and reads it again, so a
 lost executor never costs more than the stage it worked on.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketvault.llm import bpe, exact_dedup, mixing, quality, simhash
 from basketvault.llm.common import read_table
@@ -23,8 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     judge = quality.classifier(docs, read_table(spark, folder, "labels"), 4, 2)
     if judge is None:
         return docs
-    scored = docs.withColumn("_quality", quality.probability(judge)("text"))
-    return scored.where(F.col("_quality") >= THRESHOLD).select(*docs.columns)
+    return docs.where(quality.probability(judge)("text") >= THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
