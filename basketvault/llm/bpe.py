@@ -13,7 +13,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from basketvault.llm.common import small_batches, stored
 TABLE_WORDS = 200_000
 #: Words above this length are encoded where they occur, which bounds the table's bytes.
 TABLE_WORD_CHARS = 64
+#: Running words that a worker looks up at once.
+BATCH_WORDS = 200_000
 _IDS = pa.list_(pa.int32())
 #: Unicode's White_Space, which Java's ``\s`` covers only in part.
 _SPACES = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -95,6 +97,12 @@ def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WOR
     return WordTable(frequent, _ids(Tokenizer.from_str(vocabulary), frequent))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    """One for all tasks of a worker: each takes tens of megabytes."""
+    return Tokenizer.from_str(vocabulary)
+
+
 def _ids(tokenizer: Tokenizer, words: list[str], at_once: int = 2000) -> pa.ListArray:
     """Token ids of each word; the library's results are large, so only a few are held at once."""
     parts = [pa.array([], _IDS)]
@@ -137,8 +145,8 @@ def encode_into(
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str, table: WordTable) -> Iterator[pa.RecordBatch]:
-    tokenizer, places = Tokenizer.from_str(vocabulary), table.places
-    for batch in batches:
+    tokenizer, places = _tokenizer(vocabulary), table.places
+    for batch in (part for whole in batches for part in _parts(whole)):
         words = batch.column(1)
         found = words.flatten().dictionary_encode()
         distinct = found.dictionary.to_pylist()
@@ -154,6 +162,18 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str, table: WordTabl
         id_bounds = by_word.offsets.to_numpy()[bounds]
         joined = pa.ListArray.from_arrays(pa.array(id_bounds - id_bounds[0], pa.int32()), by_word.flatten())
         yield pa.RecordBatch.from_arrays([batch.column(0), joined], ["row", "ids"])
+        # What a batch took is given back before the next one arrives.
+        pa.default_memory_pool().release_unused()
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about BATCH_WORDS words; a longer text is a part of its own."""
+    ends = batch.column(1).offsets.to_numpy()
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + BATCH_WORDS, side="right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
 
 
 def piece_bytes(vocabulary: str) -> list[bytes]:
