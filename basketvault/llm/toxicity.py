@@ -25,18 +25,14 @@ from basketvault.llm.words import Words, pieces
 SAMPLE_ROWS = 20_000
 #: Bytes of a stem. Stems carry the weight of inflected forms that are too rare to be known.
 STEM_BYTES = 4
-#: A term's weight is the lower end of its log-odds, this many standard errors down, so that
-#: neither rare terms nor chance make a text toxic ...
+#: Weights are log-odds moved this many standard errors towards zero, so that neither rare terms nor
+#: chance make a text toxic or clean.
 ERRORS = 1.0
-#: ... and it only has one if it is this much more common in toxic text. Otherwise a language or
-#: topic with a few more toxic texts than others would count as toxic itself.
-LEAST_RATIO = 32.0
-#: Part of the toxic texts, and number of them, that a term must be in. A few copies of one toxic
-#: text share thousands of harmless words.
-LEAST_SHARE, LEAST_TEXTS = 0.01, 3
-#: Strength of the prior in texts (half a text at least for any term), and what each unweighted
-#: word costs a passage.
-PRIOR_TEXTS, GAP = 20.0, 0.25
+#: Labelled texts that a term must be in. Fewer say nothing of other texts.
+LEAST_TEXTS = 3
+#: Strength of the prior in texts (a quarter of a text at least for any term), and what each word
+#: costs a passage, so that words which are only slightly more common in toxic text don't add up.
+PRIOR_TEXTS, LEAST_PRIOR, COST = 20.0, 0.25, 0.75
 #: Passages are reported if clean text would hold one like it less often than this; a document that
 #: clean text matches this often scores one half.
 CHANCE = 0.001
@@ -51,25 +47,23 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class Lexicon:
     """Weights of terms, sorted by hash, and what runs of them to expect in clean text: ``rate``
-    for each word, of which a part exp(-decay * x) scores x above the least weight."""
+    for each word, of which a part exp(-decay * x) scores x or more. Texts differ in how many they
+    hold, so unlikely ones are ``spread`` times as many, in logarithms, as chance alone would make."""
 
     terms: np.ndarray
     weights: np.ndarray
     rate: float = 1.0
     decay: float = 1.0
+    spread: float = 1.0
 
     def expected(self, score: float, words: int) -> float:
         """Runs of at least ``score`` that clean text of ``words`` words holds on average."""
-        return max(words * self.rate * math.exp(-min(self.decay * (score - self.least), 600)), 1e-300)
-
-    @property
-    def least(self) -> float:
-        return float(self.weights.min(initial=100.0))
+        return max(words * self.rate * math.exp(-min(self.decay * score, 600)), 1e-300)
 
     def weigh(self, words: Words) -> np.ndarray:
         """The weight of each word, its stem's if the word has none, and zero if neither has."""
         found = [self._of(terms) for terms in _terms(words)]
-        return np.where(found[0] > 0, found[0], found[1])
+        return np.where(found[0] != 0, found[0], found[1])
 
     def _of(self, terms: np.ndarray) -> np.ndarray:
         if not len(self.terms):
@@ -101,9 +95,8 @@ def learn(documents: DataFrame, sample: DataFrame) -> Lexicon:
     # A term counts once for each text: words repeat within a text, which says nothing new.
     by_label = [F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0)) for label in (1, 0)]
     counts = counts.groupBy("total", "term").agg(by_label[0].alias("toxic"), by_label[1].alias("clean"))
-    texts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
-    least = max(LEAST_TEXTS, math.ceil(LEAST_SHARE * texts.get(1, 0)))
-    rows = counts.where(F.col("total") | (F.col("toxic") >= least)).toPandas()
+    texts = sample.count()
+    rows = counts.where(F.col("total") | (F.col("toxic") + F.col("clean") >= LEAST_TEXTS)).toPandas()
     totals = rows[rows["total"]]
     n_toxic, n_clean = (float(totals[c].sum()) for c in ("toxic", "clean"))
     rows = rows[~rows["total"]]
@@ -111,7 +104,7 @@ def learn(documents: DataFrame, sample: DataFrame) -> Lexicon:
     order = np.argsort(terms)
     terms = terms[order]
     toxic, clean = (rows[c].to_numpy(float)[order] for c in ("toxic", "clean"))
-    if not len(terms) or not n_clean:
+    if not len(terms) or not n_toxic or not n_clean:
         return Lexicon(np.empty(0, np.uint64), np.empty(0))
 
     def corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,22 +118,26 @@ def learn(documents: DataFrame, sample: DataFrame) -> Lexicon:
                     known = terms[at] == found
                     by_text = np.unique(words.row[known] * len(terms) + at[known])
                     seen[:-1] += np.bincount(by_text % len(terms), minlength=len(terms))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["at", "n"])
-
-    prior = documents.select("text").mapInArrow(corpus_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
-    prior = prior.orderBy("at").toPandas()["n"].to_numpy(float)
-    # The prior is as strong as PRIOR_TEXTS texts with the corpus's share of each term. Totals are
-    # terms, not texts, so that long texts, which hold more of everything, don't stand out.
-    prior = np.maximum(PRIOR_TEXTS * prior[:-1] / max(prior[-1], 1), 0.5)
-    prior_terms = PRIOR_TEXTS * (n_toxic + n_clean) / sum(texts.values())
-    odds = [
-        np.log((n + prior) / np.maximum(total + prior_terms - n - prior, 1))
-        for n, total in ((toxic, n_toxic), (clean, n_clean))
-    ]
-    errors = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    weights = odds[0] - odds[1] - ERRORS * errors
-    telling = (odds[0] - odds[1] >= math.log(LEAST_RATIO)) & (weights > GAP)
-    return Lexicon(terms[telling], weights[telling])
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["at", "n"])
+
+    found = documents.select("text").mapInArrow(corpus_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    found = found.toPandas()
+    corpus = np.zeros(len(terms) + 1)
+    corpus[found["at"]] = found["n"]
+    # The prior is as strong as PRIOR_TEXTS texts with the corpus's share of each term, dealt to both
+    # labels by their size: a term that neither holds then has no weight. Totals are terms, not texts,
+    # so that long texts, which hold more of everything, don't stand out.
+    prior = np.maximum(PRIOR_TEXTS * corpus[:-1] / max(corpus[-1], 1), LEAST_PRIOR)
+    odds, variance = [], np.zeros(len(terms))
+    for n, total in ((toxic, n_toxic), (clean, n_clean)):
+        part = 2 * total / (n_toxic + n_clean)
+        n, total = n + part * prior, total + part * PRIOR_TEXTS * (n_toxic + n_clean) / texts
+        odds.append(np.log(n / np.maximum(total - n, 1)))
+        variance += 1 / n
+    ratio = odds[0] - odds[1]
+    weights = np.sign(ratio) * np.maximum(np.abs(ratio) - ERRORS * np.sqrt(variance), 0)
+    return Lexicon(terms[weights != 0], weights[weights != 0])
 
 
 def calibrate(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
@@ -152,7 +149,7 @@ def calibrate(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, lengths = zip(*_runs(batch.column(0), lexicon), strict=True)
-            above = [score - lexicon.least for runs in found for score, _, _ in runs]
+            above = [score for runs in found for score, _, _ in runs]
             columns = [[sum(lengths)], [len(above)], [float(sum(above))]]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["words", "runs", "above"])
 
@@ -160,7 +157,16 @@ def calibrate(lexicon: Lexicon, clean: DataFrame) -> Lexicon:
     words, count, above = totals.agg(F.sum("words"), F.sum("runs"), F.sum("above")).first()
     # One run that scores one more is added, so that none found doesn't mean none possible.
     count, above = (count or 0) + 1, (above or 0.0) + 1
-    return replace(lexicon, rate=count / max(words or 0, 1), decay=count / above)
+    lexicon = replace(lexicon, rate=count / max(words or 0, 1), decay=count / above)
+
+    def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [chance([score for score, _, _ in runs], n, lexicon) for runs, n in _runs(batch.column(0), lexicon)]
+            yield pa.RecordBatch.from_arrays([pa.array([-math.log(max(one, 1e-300)) for one in found])], ["surprise"])
+
+    # If chance alone were at work, the chances' negative logarithms would be 1 on average.
+    surprise = clean.select("text").mapInArrow(surprises, "surprise double").agg(F.avg("surprise")).first()[0]
+    return replace(lexicon, spread=max(1.0, surprise or 0.0))
 
 
 def segments(weights: list[float], gaps: list[float]) -> list[tuple[float, int, int]]:
@@ -191,35 +197,43 @@ def segments(weights: list[float], gaps: list[float]) -> list[tuple[float, int,
 
 def _runs(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[list[tuple[float, int, int]], int]]:
     """Of each text its maximal-scoring runs (score, first word, end) and its number of words."""
-    hits: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
-    lengths = np.zeros(len(texts), np.int64)
+    hits: list[list[tuple[int, float, float]]] = [[] for _ in range(len(texts))]  # place, score, cost before it
+    lengths, owed = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for words in pieces(texts):
         rows, first, counts = np.unique(words.row, return_index=True, return_counts=True)
-        begins = np.zeros(len(texts), np.int64)
-        begins[rows] = first
-        weights = lexicon.weigh(words)
-        for at in np.flatnonzero(weights).tolist():
-            row = words.row[at]
-            hits[row].append((int(lengths[row] + at - begins[row]), float(weights[at])))
-        lengths[rows] += counts
+        scores = lexicon.weigh(words) - COST
+        costs = np.concatenate([[0.0], np.cumsum(np.maximum(-scores, 0))])
+        for row, begin, count in zip(rows.tolist(), first.tolist(), counts.tolist(), strict=True):
+            at = begin + np.flatnonzero(scores[begin : begin + count] > 0)
+            paid = np.concatenate([[costs[begin] - owed[row]], costs[at]])
+            places = lengths[row] + at - begin
+            hits[row].extend(zip(places.tolist(), scores[at].tolist(), np.diff(paid).tolist(), strict=True))
+            owed[row] = costs[begin + count] - paid[-1]
+            lengths[row] += count
     for found, length in zip(hits, lengths.tolist(), strict=True):
-        places = [place for place, _ in found]
-        gaps = [GAP * (b - a - 1) for a, b in zip([-1, *places], places, strict=False)]
-        runs = segments([weight for _, weight in found], gaps)
-        yield [(score, places[first], places[last] + 1) for score, first, last in runs], length
+        runs = segments([score for _, score, _ in found], [cost for _, _, cost in found])
+        yield [(score, found[first][0], found[last][0] + 1) for score, first, last in runs], length
 
 
 def chance(scores: list[float], words: int, lexicon: Lexicon) -> float:
     """How likely clean text of ``words`` words holds as much: the least over k of the Poisson
-    chance of k runs that reach the k-th best score."""
+    chance of k runs that reach the k-th best score, where more than expected do."""
     least = 1.0
     for k, score in enumerate(sorted(scores, reverse=True), 1):
         expected = lexicon.expected(score, words)
-        fewer = sum(math.exp(i * math.log(expected) - expected - math.lgamma(i + 1)) for i in range(k))
-        least = min(least, max(0.0, 1 - fewer))
+        if k == 1:
+            least = -math.expm1(-expected)
+        elif k > expected:
+            term = more = math.exp(k * math.log(expected) - expected - math.lgamma(k + 1))
+            above = k
+            while term > more * 1e-9:
+                above += 1
+                term *= expected / above
+                more += term
+            least = min(least, more)
         if least < 1e-9:
             break
-    return least
+    return least ** (1 / lexicon.spread)
 
 
 def passages(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
