@@ -596,6 +596,11 @@ def product_replenishment(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.replenishment(lines, orders)
 
 
+def product_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that at least 1% of customers take up after another one, to time offers by."""
+    return customers.product_sequences(fct_order_products(spark, source_dir), 100)
+
+
 def customer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products for each customer that they never bought, learnt from what similar customers buy."""
     lines, orders, _ = reorder_inputs(spark, source_dir)

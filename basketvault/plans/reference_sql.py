@@ -823,6 +823,17 @@ SELECT user_id, product_id, n AS order_count, CASE WHEN n > 1 THEN (day - first_
 FROM last_buy
 """)
 
+PRODUCT_SEQUENCES_SQL = _with("""
+, taken AS (
+  SELECT user_id, product_id, min(order_number) AS since FROM rl
+  WHERE user_id IS NOT NULL AND order_number IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+buyers AS (SELECT product_id, count(*) AS n FROM taken GROUP BY product_id)
+SELECT a.product_id AS first_product_id, b.product_id AS next_product_id, count(*) FILTER (WHERE a.since < b.since) AS customer_count,
+       count(*) AS both_count, customer_count / any_value(buyers.n) AS confidence, customer_count / count(*) AS lead_share
+FROM taken a JOIN taken b ON a.user_id = b.user_id AND a.product_id <> b.product_id JOIN buyers ON buyers.product_id = a.product_id
+GROUP BY a.product_id, b.product_id HAVING 100 * customer_count >= (SELECT count(DISTINCT user_id) FROM taken)
+""")
+
 
 def _broken(table: str, record: str, product: str, rules: dict[str, str]) -> str:
     names = ", ".join(f"CASE WHEN {condition} THEN '{rule}' END" for rule, condition in sorted(rules.items()))

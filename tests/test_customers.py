@@ -40,6 +40,17 @@ def test_reorder_model_ranks_unseen_customers_well(spark, sf001):
     assert found["auc"] > 0.7
 
 
+def test_sequences_count_first_purchases(spark):
+    # Customer 1 takes up 10, then 20; 2 both at once; 3 takes up 20, then 10, and buys 20 again; the others buy neither.
+    rows = [(1, 1, 10), (1, 2, 20), (1, 2, 20), (1, 3, 10), (2, 1, 10), (2, 1, 20), (3, 1, 20), (3, 4, 10), (3, 5, 20)]
+    rows += [(user, 1, 30 + user) for user in range(4, 9)] + [(None, 1, 10), (4, None, 20), (5, 2, None)]
+    fact = spark.createDataFrame([(*row, "prior") for row in rows] + [(1, 9, 50, "test")], "user_id long, order_number int, product_id long, eval_set string")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in customers.product_sequences(fact, one_in=8).collect()}
+    assert found == {(10, 20): (1, 3, 1 / 3, 1 / 3), (20, 10): (1, 3, 1 / 3, 1 / 3)}
+    assert customers.product_sequences(fact, one_in=7).count() == 0
+    assert customers.product_sequences(fact.limit(0)).count() == 0
+
+
 def test_recommendations_follow_similar_customers(spark):
     # Two tastes: even customers buy products 0-19, odd ones 20-39, each all but three of them.
     random = np.random.default_rng(1)
