@@ -103,30 +103,28 @@ def telling(choice: frozenset[str], most: int = 2) -> frozenset[str]:
 
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """row_id, row_hash and ``wanted``, a bit for each rule (in order) that the text may match.
+    """row_id, row_hash and ``wanted``, the numbers of the rules that the text may match.
 
     Rules without a query aren't looked up, and texts that match no query have no row.
     """
     queries = {i: [frozenset(map(telling, clause)) for clause in trigram_query(rule.pattern)] for i, rule in enumerate(rules)}
     trigrams = sorted({t for query in queries.values() for clause in query for choice in clause for t in choice})
-    if len(trigrams) > 63:
-        raise ValueError("these rules need more than 63 trigrams; look for secrets with fewer rules at a time")
-    bit = {t: 1 << i for i, t in enumerate(trigrams)}
+    number = {t: i for i, t in enumerate(trigrams)}
     text = F.lower("text")
-    held = F.array_compact(F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(bit[t])) for t in trigrams)))
+    held = F.array_compact(F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(number[t])) for t in trigrams)))
     postings = documents.select(id_key().alias("row_id"), text_hash().alias("row_hash"), F.explode(held).alias("trigram"))
-    found = postings.groupBy("row_id", "row_hash").agg(F.bit_or("trigram").alias("held"))
+    found = postings.groupBy("row_id", "row_hash").agg(F.collect_set("trigram").alias("held"))
 
     def holds(choice: frozenset[str]) -> Column:
-        mask = sum(bit[t] for t in choice)
-        return F.col("held").bitwiseAND(F.lit(mask)) == mask
+        return reduce(and_, (F.array_contains("held", number[t]) for t in sorted(choice)))
 
     matched = [
-        F.when(reduce(and_, (reduce(or_, map(holds, clause)) for clause in query)), 1 << i).otherwise(0)
+        F.when(reduce(and_, (reduce(or_, map(holds, clause)) for clause in query)), F.lit(i))
         for i, query in queries.items()
         if query
     ]
-    return found.select("row_id", "row_hash", sum(matched, F.lit(0)).alias("wanted")).where("wanted > 0")
+    wanted = F.array_compact(F.array(*matched)).alias("wanted")
+    return found.select("row_id", "row_hash", wanted).where(F.size("wanted") > 0)
 
 
 def _matches(rule: Rule, order: int) -> Column:
@@ -167,7 +165,7 @@ def find(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES
     if indexed:
         texts = texts.join(small_side(stored(candidates(documents, rules)), 1_000_000), ["row_id", "row_hash"], "left")
     spans = [
-        F.when(F.col("wanted").bitwiseAND(F.lit(1 << i)) != 0, _matches(rule, i)).otherwise(F.array())
+        F.when(F.array_contains("wanted", i), _matches(rule, i)).otherwise(F.array())
         if i in indexed
         else _matches(rule, i)
         for i, rule in enumerate(rules)
