@@ -28,3 +28,8 @@ def loaded(spark, folder):
 def test_placement_history_loads_no_orders(spark, folder):
     assert jobs.product_placement_history(spark, folder).count() == 10
     assert loaded(spark, folder) == CATALOGUE | PRODUCTS
+
+
+def test_current_products_load_no_orders(spark, folder):
+    assert jobs.current_products_after_batches(spark, folder).count() == 5
+    assert loaded(spark, folder) == CATALOGUE | PRODUCTS
