@@ -33,3 +33,8 @@ def test_placement_history_loads_no_orders(spark, folder):
 def test_current_products_load_no_orders(spark, folder):
     assert jobs.current_products_after_batches(spark, folder).count() == 5
     assert loaded(spark, folder) == CATALOGUE | PRODUCTS
+
+
+def test_latest_link_loads_products_only(spark, folder):
+    assert jobs.latest_link(spark, folder).count() == 5
+    assert loaded(spark, folder) == PRODUCTS | {"hub_aisle", "sat_aisle_details"}
