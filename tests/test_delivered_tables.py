@@ -12,6 +12,7 @@ from fixture_tables import golden_tables, write_tables
 
 CATALOGUE = {"hub_aisle", "sat_aisle_details", "hub_department", "sat_department_details"}
 PRODUCTS = {"hub_product", "link_product_aisle", "link_product_department", "sat_product_details"}
+ORDERS = {"hub_order", "hub_user", "link_order_user", "sat_order_details"}
 
 
 @pytest.fixture
@@ -38,3 +39,8 @@ def test_current_products_load_no_orders(spark, folder):
 def test_latest_link_loads_products_only(spark, folder):
     assert jobs.latest_link(spark, folder).count() == 5
     assert loaded(spark, folder) == PRODUCTS | {"hub_aisle", "sat_aisle_details"}
+
+
+def test_latest_satellite_loads_orders_only(spark, folder):
+    assert jobs.latest_satellite(spark, folder).count() == 9
+    assert loaded(spark, folder) == ORDERS | {"hub_aisle", "sat_aisle_details"}
