@@ -44,3 +44,9 @@ def test_latest_link_loads_products_only(spark, folder):
 def test_latest_satellite_loads_orders_only(spark, folder):
     assert jobs.latest_satellite(spark, folder).count() == 9
     assert loaded(spark, folder) == ORDERS | {"hub_aisle", "sat_aisle_details"}
+
+
+@pytest.mark.parametrize(("job", "rows", "tables"), [(jobs.order_batch_load, 9, ORDERS), (jobs.product_batch_load, 5, PRODUCTS)])
+def test_batch_loads_keep_to_their_tables(spark, folder, job, rows, tables):
+    assert job(spark, folder).count() == rows
+    assert loaded(spark, folder) == tables | {"hub_aisle", "sat_aisle_details"}
