@@ -50,3 +50,8 @@ def test_latest_satellite_loads_orders_only(spark, folder):
 def test_batch_loads_keep_to_their_tables(spark, folder, job, rows, tables):
     assert job(spark, folder).count() == rows
     assert loaded(spark, folder) == tables | {"hub_aisle", "sat_aisle_details"}
+
+
+def test_product_history_loads_products_only(spark, folder):
+    assert jobs.product_history(spark, folder).count() == 5
+    assert loaded(spark, folder) == PRODUCTS | {"hub_aisle", "sat_aisle_details"}
