@@ -55,3 +55,8 @@ def test_batch_loads_keep_to_their_tables(spark, folder, job, rows, tables):
 def test_product_history_loads_products_only(spark, folder):
     assert jobs.product_history(spark, folder).count() == 5
     assert loaded(spark, folder) == PRODUCTS | {"hub_aisle", "sat_aisle_details"}
+
+
+def test_current_orders_load_no_lines(spark, folder):
+    assert jobs.current_orders_after_batches(spark, folder).count() == 9
+    assert loaded(spark, folder) == ORDERS | {"hub_aisle", "sat_aisle_details"}
