@@ -47,3 +47,10 @@ def test_hashes_and_keys_give_the_same_rows(warehouse, name):
 def test_stored_tables_show_declared_columns_only(warehouse):
     for name, spec in VAULT.items():
         assert warehouse.vault_table_or_empty(name, spec.schema()).columns == spec.schema().fieldNames()
+
+
+def test_files_leave_out_hashes_that_readers_make_again(spark, warehouse):
+    tables = {name: (warehouse.part_paths(name), build.vault_frame(warehouse, name), spec.hk) for name, spec in VAULT.items()}
+    for name, (paths, shown, hk) in tables.items():
+        assert spark.read.parquet(*paths).where(f"{hk} IS NOT NULL").isEmpty(), name
+        assert shown.where(f"{hk} IS NULL OR length({hk}) <> 32").isEmpty() and not shown.isEmpty(), name
