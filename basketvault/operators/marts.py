@@ -6,7 +6,8 @@
 survive with NULL attributes. ``record_source`` always comes from the driving hub or link.
 
 Links and satellites of orders and lines may come with the business keys that their hashes are made of. Joins then
-run on these numbers, which take a fraction of the room in a shuffle, and the hashes are made again at the end.
+run on these numbers, which take a fraction of the room in a shuffle, and the hashes are made again at the end. All tables
+of orders and lines are then dealt out by order once, into tasks whose share fits memory, and joined where they lie.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketvault.functions.hashing import hash_key
+from basketvault.functions.hashing import hash_diff, hash_key
 from basketvault.functions.metrics import weekday_name
-from basketvault.operators.vault import ORDER_OF_CURRENCY, last_by, latest_link, latest_satellite
+from basketvault.operators.vault import ORDER_OF_CURRENCY, dealt, last_by, latest_link, latest_satellite, tasks_for
 
 ORDER_ATTRIBUTES = ["eval_set", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
 
@@ -36,8 +37,13 @@ def _hash_again(df: DataFrame, *hks: str) -> dict[str, Column]:
     return {hk: F.when(F.col(hk).isNotNull(), hash_key(df, [hk])) for hk in hks}
 
 
-def _current(sat: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """The current ``payload`` of each parent and when it was loaded, as ``sat_load_timestamp``."""
+def _current(sat: DataFrame, keys: list[str], payload: list[str], tasks: int | None = None) -> DataFrame:
+    """The current ``payload`` of each parent and when it was loaded, as ``sat_load_timestamp``. With ``tasks``, rows are
+    dealt out by the first key."""
+    if tasks:
+        # The digest of the payload is made again behind the shuffle, where it would take more room than all the rest.
+        sat = dealt(sat.select(*keys, *payload, "effective_from", "load_timestamp"), tasks, keys[:1])
+        sat = sat.withColumn("hashdiff", hash_diff(sat, payload))
     # Digests sort alike as bytes, in half the room.
     latest = last_by(sat.withColumn("hashdiff", F.unhex("hashdiff")), keys, ORDER_OF_CURRENCY, payload)
     return latest.select(*keys, *payload, F.col("load_timestamp").alias("sat_load_timestamp"))
@@ -104,13 +110,15 @@ def dim_orders(hub_order: DataFrame, sat_order_details: DataFrame, link_order_us
     repaired.
     """
     keyed = _keyed(["order_id"], sat_order_details, link_order_user) and _keyed(["user_id"], link_order_user)
+    tasks = tasks_for(sat_order_details) if keyed else None
     if keyed:
         hub_order, sat_order_details = (_ids_for_hashes(t, "order_id") for t in (hub_order, sat_order_details))
         link_order_user, hub_user = _ids_for_hashes(link_order_user, "order_id", "user_id"), _ids_for_hashes(hub_user, "user_id")
     users = link_order_user.select("hk_order", "hk_user").join(hub_user.select("hk_user", "user_id"), "hk_user", "left")
     orders = (
-        hub_order.join(_current(sat_order_details, ["hk_order"], ORDER_ATTRIBUTES), "hk_order", "left")
-        .join(users, "hk_order", "left")
+        dealt(hub_order, tasks, ["hk_order"])
+        .join(_current(sat_order_details, ["hk_order"], ORDER_ATTRIBUTES, tasks), "hk_order", "left")
+        .join(dealt(users, tasks, ["hk_order"]), "hk_order", "left")
         .select(
             "hk_order", "order_id", "hk_user", "user_id", "eval_set", "order_number", "order_dow",
             weekday_name(F.col("order_dow")).alias("order_dow_name"), "order_hour_of_day",
@@ -127,6 +135,10 @@ def dim_users(hub_user: DataFrame, link_order_user: DataFrame, orders: DataFrame
     Each of the user's order links meets every order-dimension row of that order, so an order
     listed twice counts once in ``total_orders`` and twice in the mean gap.
     """
+    keyed = _keyed(["order_id", "user_id"], link_order_user)
+    if keyed:
+        link_order_user, orders = _ids_for_hashes(link_order_user, "order_id", "user_id"), _ids_for_hashes(orders, "order_id")
+        hub_user = _ids_for_hashes(hub_user, "user_id")
     per_user = (
         link_order_user.select("hk_user", "hk_order")
         .join(orders.select("hk_order", "order_number", "days_since_prior_order"), "hk_order", "left")
@@ -138,11 +150,12 @@ def dim_users(hub_user: DataFrame, link_order_user: DataFrame, orders: DataFrame
             F.avg("days_since_prior_order").alias("avg_days_since_prior_order"),
         )
     )
-    return hub_user.join(per_user, "hk_user", "left").select(
+    users = hub_user.join(per_user, "hk_user", "left").select(
         "hk_user", "user_id", F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
         "first_order_number", "latest_order_number", "avg_days_since_prior_order", "record_source",
         F.col("load_timestamp").alias("hub_load_timestamp"),
     )
+    return users.withColumns(_hash_again(users, "hk_user")) if keyed else users
 
 
 FACT_COLUMNS = [

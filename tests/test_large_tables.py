@@ -6,9 +6,10 @@ import os
 
 import pytest
 
-from basketvault.plans import loading
+from basketvault.plans import build, loading
 from basketvault.plans.model import VAULT
 from basketvault.plans.store import Warehouse
+from basketvault.plans.workspace import base_warehouse
 from fixture_tables import GOLDEN, golden_tables, write_tables
 
 
@@ -30,3 +31,15 @@ def test_large_batches_are_not_sorted_before_the_shuffle(spark, tmp_path, raw, m
     loading.load_table(Warehouse(spark, os.path.join(tmp_path, "vault")), table, stages, "first")
     above, below = plan_of(appended[0]).split("Exchange hashpartitioning")
     assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+
+
+def over_stored_orders(spark, raw, name):
+    """A mart that is not stored, over the stored dimensions."""
+    warehouse = base_warehouse(spark, raw)
+    make, inputs = build.MARTS[name]
+    return make(*[build.stored(warehouse, [n])[n] if n in build.MARTS else build.vault_frame(warehouse, n) for n in inputs])
+
+
+def test_customers_are_counted_by_number(raw, spark):
+    _, below = plan_of(over_stored_orders(spark, raw, "dim_users")).split("Exchange", 1)
+    assert "md5" not in below
