@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -40,6 +41,11 @@ def over_stored_orders(spark, raw, name):
     return make(*[build.stored(warehouse, [n])[n] if n in build.MARTS else build.vault_frame(warehouse, n) for n in inputs])
 
 
+def test_lines_are_shuffled_once_for_the_fact(raw, spark):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(over_stored_orders(spark, raw, "fct_order_products")))
+    assert [re.sub(r"#\d+L?", "", k) for k in keys if "hk_order" in k] in (["hk_order"], ["hk_order"] * 2)
+
+
 def test_customers_are_counted_by_number(raw, spark):
     _, below = plan_of(over_stored_orders(spark, raw, "dim_users")).split("Exchange", 1)
     assert "md5" not in below
