@@ -343,8 +343,13 @@ def classifier(
             yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["vector", "label"])
 
     # Sorted, so that the fit doesn't depend on the order in which tasks end.
-    rows = sample.mapInArrow(pool, "vector array<float>, label int").orderBy("label", "vector").toPandas()
-    network = fit(np.stack(rows["vector"].to_list()).astype(float), rows["label"].to_numpy(float))
+    rows = sample.mapInArrow(pool, "vector array<float>, label int").orderBy("label", "vector").toArrow()
+    truth = rows.column("label").to_numpy().astype(float)
+    # One array for all rows: an object for each would take the driver several times the room.
+    inputs = rows.column("vector").combine_chunks().flatten().to_numpy().astype(float).reshape(len(truth), 2 * DIMENSIONS)
+    del rows
+    pa.default_memory_pool().release_unused()
+    network = fit(inputs, truth)
     return lambda texts: network.probabilities(pooled(pa.array(texts, pa.string()), shared.value))
 
 
