@@ -61,20 +61,21 @@ def split_pattern(vocabulary: str) -> str:
 class WordTable:
     """Words and their token ids."""
 
-    words: list[str]
+    words: pa.StringArray
     ids: pa.ListArray
 
     @cached_property
     def places(self) -> dict[str, int]:
         """Where each word stands; made once in each worker."""
-        return {word: i for i, word in enumerate(self.words)}
+        return {word: i for i, word in enumerate(self.words.to_pylist())}
 
 
 def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WORDS) -> WordTable:
     """The ids of the most frequent distinct words: as many levels of frequency as fit whole.
 
     A level is a quarter of a doubling of the count, so choosing them takes a few hundred
-    numbers, and no more than ``max_words`` words reach the driver.
+    numbers, and no more than ``max_words`` words reach the driver. Tasks encode them: the driver needs
+    neither the tokenizer nor an object for each word, which take more room there than all other stages of a corpus.
     """
     words = (
         documents.select(F.explode(F.regexp_extract_all("text", F.lit(split_pattern(vocabulary)), F.lit(0))).alias("word"))
@@ -92,9 +93,15 @@ def word_table(documents: DataFrame, vocabulary: str, max_words: int = TABLE_WOR
             break
         least = level["level"]
     if least is None:
-        return WordTable([], pa.array([], _IDS))
-    frequent = [row["word"] for row in words.where(F.col("level") >= least).select("word").collect()]
-    return WordTable(frequent, _ids(Tokenizer.from_str(vocabulary), frequent))
+        return WordTable(pa.array([], pa.string()), pa.array([], _IDS))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = _ids(_tokenizer(vocabulary), batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "ids"])
+
+    frequent = words.where(F.col("level") >= least).select("word").mapInArrow(encoded, "word string, ids array<int>").toArrow()
+    return WordTable(*(frequent.column(name).cast(kind).combine_chunks() for name, kind in (("word", pa.string()), ("ids", _IDS))))
 
 
 @lru_cache(maxsize=1)
