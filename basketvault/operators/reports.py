@@ -187,17 +187,19 @@ def department_demand_by_hour(fact: DataFrame) -> DataFrame:
     departments, weekdays and hours form groups of their own.
     """
     hour = ["order_dow", "order_dow_name", "order_hour_of_day"]
-    # One row per order and department first: counting orders then needs no second copy of the lines.
-    parts = reported_lines(fact).groupBy("order_id", "department_id", *hour).agg(
-        F.count(F.lit(1)).alias("lines"), F.min("department").alias("department")
-    )
-    sums = [F.countDistinct("order_id").alias("order_count"), F.sum("lines").alias("line_count")]
-    single = parts.groupBy("department_id", *hour).agg(F.min("department").alias("department"), *sums)
-    total = parts.groupBy(*hour).agg(*sums).withColumn("department_id", F.lit(None).cast("long"))
-    total = total.withColumn("department", F.lit(None).cast("string"))
+    lines = reported_lines(fact)
+
+    def demand(keys: list[str]) -> DataFrame:
+        # One row per order first, which leaves nothing distinct to count.
+        orders = lines.groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("lines"))
+        return orders.groupBy(*keys).agg(F.count("order_id").alias("order_count"), F.sum("lines").alias("line_count"))
+
+    single = ["department_id", *hour]
+    by_department = join_on_keys(demand(single), group_min_text(lines, single, ["department"]), single)
+    total = demand(hour).withColumns({"department_id": F.lit(None).cast("long"), "department": F.lit(None).cast("string")})
     columns = ["is_total", "department_id", "department", *hour, "order_count", "line_count"]
     return (
-        single.withColumn("is_total", F.lit(False))
+        by_department.withColumn("is_total", F.lit(False))
         .select(*columns)
         .union(total.withColumn("is_total", F.lit(True)).select(*columns))
     )
